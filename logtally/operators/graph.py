@@ -1,0 +1,127 @@
+"""Iterative graph algorithms on edge tables with non-null ``source`` and ``target`` columns.
+
+Each step is a join followed by an aggregation. A node with very many edges is absorbed by
+partial aggregation and by the skew handling of adaptive joins. Edges are stored once, and
+lineage is cut with reliable checkpoints, so a lost executor costs only the last few steps.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from logtally.sources.scratch import checkpoint, materialize
+
+_STEPS_PER_CHECKPOINT = 5
+
+
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """``node`` and ``score`` after a fixed number of PageRank iterations from equal scores.
+
+    A node passes ``damping`` of its score along its edges, in proportion to their ``weight``.
+    The rest, or all of it if the node has no edge, is spread evenly over all nodes.
+    """
+    flows = materialize(_score_flows(materialize(edges, "edges"), damping), "flows")
+    from_pool = flows.where("source IS NULL")
+    node_count = from_pool.where("target IS NOT NULL").count()
+    scores = from_pool.select(
+        F.col("target").alias("node"), (F.col("share") / node_count).alias("score")
+    )
+    leaves_node = F.col("node").eqNullSafe(F.col("source"))
+    receiver = F.col("target").alias("node")
+    received = F.sum(F.col("score") * F.col("share")).alias("score")
+    for iteration in range(1, iterations + 1):
+        scores = scores.join(flows, leaves_node).groupBy(receiver).agg(received)
+        if iteration % _STEPS_PER_CHECKPOINT == 0 and iteration < iterations:
+            scores = checkpoint(scores)
+    return scores.where("node IS NOT NULL")
+
+
+def _score_flows(edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that ``source`` gives ``target`` in one iteration.
+
+    The even spread is modelled as an extra node, the *pool*, named null. Its score is the amount
+    that every node gets in the next iteration. Whatever flows into a node also credits the pool
+    with the part that this node will spread, so an iteration needs no separate pass for totals.
+    """
+    nodes = checkpoint(
+        edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("outgoing"))
+    )
+    along_edges = edges.join(nodes, F.col("source") == F.col("node")).select(
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    )
+    from_pool = nodes.select(F.col("node").alias("target"), F.lit(1.0).alias("share"))
+    into_nodes = along_edges.unionByName(from_pool, allowMissingColumns=True)
+
+    spread_part = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping)
+    into_pool = (
+        into_nodes.join(nodes, F.col("target") == F.col("node"))
+        .groupBy("source")
+        .agg((F.sum(F.col("share") * spread_part) / nodes.count()).alias("share"))
+    )
+    return into_nodes.unionByName(into_pool, allowMissingColumns=True)
+
+
+def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``node`` and ``depth``, the fewest edges from a ``node`` of ``starts``, if reachable.
+
+    Breadth-first search without a depth limit. Each step follows only the edges that leave the
+    nodes reached in the step before.
+    """
+    edges = materialize(edges.select("source", "target").distinct(), "edges")
+    reached = starts.select("node", F.lit(0).alias("depth"))
+    depth = 0
+    while True:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            reached = (
+                reached.join(edges, F.expr(f"node = source AND depth = {depth}"), "left")
+                .selectExpr("stack(2, node, depth, target, depth + 1) AS (node, depth)")
+                .where("node IS NOT NULL")
+                .groupBy("node")
+                .agg(F.min("depth").alias("depth"))
+            )
+            depth += 1
+        reached = checkpoint(reached)
+        if reached.where(F.col("depth") == depth).isEmpty():
+            return reached
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node it is connected to, ignoring direction.
+
+    The smallest node of a component has no row of its own. Alternates the large-star and
+    small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
+    which roughly halve a chain each time and never add to the number of edges.
+    """
+    links = checkpoint(
+        edges.where("source <> target")
+        .selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+        .distinct()
+    )
+    while not _only_stars(links):
+        links = checkpoint(_small_star(_large_star(links)))
+    return links.selectExpr("high AS node", "low AS component")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to its smallest neighbour instead."""
+    joined = _with_lowest(links, F.col("low"), "left")
+    return joined.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    joined = _with_lowest(links, F.col("high"), "inner")
+    return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
+
+
+def _with_lowest(links: DataFrame, end: Column, how: str) -> DataFrame:
+    lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+    return links.join(lowest, end == F.col("node"), how)
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other link."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    tangled = ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS tangled"))
+    return tangled.where("tangled").isEmpty()
