@@ -40,7 +40,7 @@ def reload_date(
     and a ``ReconciliationError`` says so.
     """
     lines = read_logs(spark, log_folder).where(F.col("value").contains(f"[{date.day:02d}/"))
-    requests = clean_lines(lines.drop("file_name")).where(F.col("date") == date)
+    requests = clean_lines(lines.drop("file_name")).where(F.col("date") == date.isoformat())
     written = table.replace_partitions(requests)
     _reconcile(table.read(spark, [date]), written)
     return written

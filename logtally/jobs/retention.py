@@ -45,7 +45,7 @@ class RetentionPolicy:
         dates = sorted(filter(None, partitions_of(self._detail(), "date")))
         expired = [date for date in dates if (dates[-1] - date).days >= self._days]
         if expired:
-            self._summarize(self._detail().where(F.col("date") <= expired[-1]))
+            self._summarize(self._detail().where(F.col("date") <= expired[-1].isoformat()))
             self._drop_detail(expired)
         logger.info("%s: %d days summarized", self._detail_table, len(expired))
         return expired

@@ -1,62 +1,47 @@
 """Learn route templates, such as ``/news/sport/{year}/{slug}.html``, from the paths requested.
 
-A path's *outline* replaces each segment by its kind and extension, except the top folder. Paths
-with the same outline are compared position by position. A position that takes many different
-values is a parameter, and one that takes few is part of the route. Numbers need fewer values
-than words to count as a parameter, and a value that dominates its position, like ``index.html``
-among articles, stays a route of its own.
+A path's *outline* replaces each segment by its kind and extension. Paths with the same outline in
+the same site section are compared position by position. A position that takes many different
+values is a parameter, and one that takes few is part of the route. Numbers need fewer values than
+words to count as a parameter, and a plain word that stands out in its position, like
+``index.html`` among articles, stays a route of its own.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.urls import url_path
+from logtally.functions.urls import site_section, url_path
 from logtally.operators.ranking import count_hits, roll_up_hits, top_rows
-from logtally.sources.scratch import checkpoint
+from logtally.sources.scratch import materialize
 
-# The kinds of segment and their shapes; the first that fits applies, and else it is a slug.
+# The kinds of segment and their shapes. The first that fits applies.
 SEGMENT_KINDS = {
     "date": r"\d{4}-\d\d-\d\d",
-    "year": r"(?:19|20)\d\d",
-    "id": r"\d+",
-    "hash": r"(?=.*\d)[0-9a-fA-F-]{12,}",
+    "id": r"\d++",
+    "hash": r"(?=[a-fA-F-]*+\d)[0-9a-fA-F-]{12,}+",
+    "slug": r"[^/{][^/]*?",
 }
+_SEGMENT_END = r"(?=(?:\.[A-Za-z][A-Za-z0-9]{0,4})?(?:/|\z))"
+_YEAR = r"^(?:19|20)\d\d(?:\.|\z)"
 
+_MIN_SECTION_PATHS = 3
 _MIN_DISTINCT_NUMBERS = 3
-_DOMINANT_SHARE = 0.25
-_EXTENSION = r"(?<=.)\.[A-Za-z][A-Za-z0-9]{0,4}\z"
+# A word stands out with this share of its position's hits or paths, so at most 20 words do.
+_KEYWORD_SHARE = 0.1
+
+_FAMILY = ["section", "outline"]
+_POSITION = [*_FAMILY, "place"]
 
 
 def learn_routes(requests: DataFrame, min_distinct_slugs: int = 10) -> DataFrame:
     """Each distinct ``path`` (endpoint without query string) with its ``hits`` and ``template``."""
-    segments = checkpoint(_segments(count_hits(requests, _path())))
-    position = ["outline", "place"]
-    positions = (
-        segments.groupBy(*position, "segment", "kind")
-        .agg(F.sum("hits").alias("hits"))
-        .groupBy(*position)
-        .agg(
-            F.count("*").alias("distinct_values"),
-            F.sum("hits").alias("position_hits"),
-            F.expr("max(struct(hits, segment)) AS leader"),
-            F.expr("every(kind = 'year') AS only_years"),
-        )
-    )
-    is_slug = F.col("kind") == "slug"
-    varies = F.col("distinct_values") >= F.when(is_slug, min_distinct_slugs).otherwise(
-        _MIN_DISTINCT_NUMBERS
-    )
-    dominates = F.expr(
-        f"segment = leader.segment AND leader.hits >= {_DOMINANT_SHARE} * position_hits"
-    )
-    parameter = F.expr("'{' || if(only_years, 'year', family) || '}' || extension")
-    part = F.when(varies & ~(is_slug & dominates), parameter).otherwise(F.col("segment"))
-    parts = F.sort_array(F.collect_list(F.struct("place", part.alias("part"))))["part"]
-    return (
-        segments.join(positions, position)
-        .groupBy("path", "hits")
-        .agg(F.array_join(parts, "/").alias("template"))
-    )
+    paths = materialize(_outlined(count_hits(requests, _path())), "paths")
+    template = F.expr("""
+        array_join(zip_with(split(path, '/'), rules, (segment, rule) ->
+            if(array_contains(rule.keywords, segment), segment, nvl(rule.parameter, segment))), '/')
+    """)
+    ruled = paths.join(_rules(paths, min_distinct_slugs), _FAMILY)
+    return ruled.select("path", "hits", template.alias("template"))
 
 
 def route_catalogue(requests: DataFrame) -> DataFrame:
@@ -83,28 +68,43 @@ def _path() -> Column:
     return url_path(F.col("endpoint")).alias("path")
 
 
-def _segments(paths: DataFrame) -> DataFrame:
-    """One row per segment of each path, with its ``place`` and the path's ``outline``."""
+def _outlined(paths: DataFrame) -> DataFrame:
+    """Add ``outline`` and ``section``; a top folder with hardly any paths is not a section."""
+    outline = F.col("path")
+    for kind, shape in SEGMENT_KINDS.items():
+        outline = F.regexp_replace(outline, f"/{shape}{_SEGMENT_END}", f"/{{{kind}}}")
+    placed = paths.withColumn("folder", site_section(F.col("path")))
+    folders = placed.groupBy("folder").agg(F.count("*").alias("paths"))
+    section = F.when(F.col("paths") >= _MIN_SECTION_PATHS, F.col("folder")).otherwise("")
+    return placed.join(folders, "folder").select(
+        "path", "hits", section.alias("section"), outline.alias("outline")
+    )
 
-    def describe(segment: Column, place: Column) -> Column:
-        stem = F.regexp_replace(segment, _EXTENSION, "")
-        kinds = [F.when(stem.rlike(rf"^{shape}\z"), kind) for kind, shape in SEGMENT_KINDS.items()]
-        return F.struct(
-            place.alias("place"),
-            segment.alias("segment"),
-            F.coalesce(F.when(segment == "", ""), *kinds, F.lit("slug")).alias("kind"),
-            F.regexp_extract(segment, _EXTENSION, 0).alias("extension"),
-        )
 
-    # Whether 2019 is a year or an id shows only from the other values in its position.
-    outline = """
-        transform(parts, part -> CASE
-            WHEN part.place = 1 AND size(parts) > 2 AND part.kind = 'slug' THEN part.segment
-            ELSE '{' || replace(part.kind, 'year', 'id') || '}' || part.extension END)
-    """
+def _rules(paths: DataFrame, min_distinct_slugs: int) -> DataFrame:
+    """Per family of paths, a rule for each position: its ``parameter`` and its ``keywords``."""
+    segments = paths.selectExpr("*", "posexplode(split(path, '/')) AS (place, segment)")
+    values = roll_up_hits(segments, [*_POSITION, "segment"], "paths")
+    positions = values.groupBy(_POSITION).agg(
+        F.count("*").alias("distinct_values"),
+        F.sum("hits").alias("all_hits"),
+        F.sum("paths").alias("all_paths"),
+        F.every(F.col("segment").rlike(_YEAR)).alias("only_years"),
+    )
+    kind = F.expr("split_part(outline, '/', place + 1)")
+    enough = F.when(kind.startswith("{slug}"), min_distinct_slugs).otherwise(_MIN_DISTINCT_NUMBERS)
+    as_year = F.replace(kind, F.lit("{id}"), F.lit("{year}"))
+    name = F.when(F.col("only_years"), as_year).otherwise(kind)
+    parameters = positions.withColumn("parameter", F.when(F.col("distinct_values") >= enough, name))
+
+    share = F.expr("greatest(hits / all_hits, paths / all_paths)")
+    stands_out = (share > _KEYWORD_SHARE) & (share * F.col("distinct_values") >= 3)
+    keyword = F.when(stands_out & ~F.col("segment").rlike(r"\d"), F.col("segment"))
+    rule = F.struct("place", "parameter", "keywords")
     return (
-        paths.withColumn("parts", F.transform(F.split("path", "/"), describe))
-        .withColumn("outline", F.xxhash64(F.expr(outline)))
-        .select("path", "hits", "outline", F.inline("parts"))
-        .withColumn("family", F.expr("replace(kind, 'year', 'id')"))
+        values.join(parameters, _POSITION)
+        .groupBy(*_POSITION, "parameter")
+        .agg(F.collect_list(keyword).alias("keywords"))
+        .groupBy(_FAMILY)
+        .agg(F.sort_array(F.collect_list(rule)).alias("rules"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logtally.sources.scratch import checkpoint, materialize
 
 _STEPS_PER_CHECKPOINT = 5
+_POOL = -1
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -19,47 +20,52 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     A node passes ``damping`` of its score along its edges, in proportion to their ``weight``.
     The rest, or all of it if the node has no edge, is spread evenly over all nodes.
     """
-    flows = materialize(_score_flows(materialize(edges, "edges"), damping), "flows")
-    from_pool = flows.where("source IS NULL")
-    node_count = from_pool.where("target IS NOT NULL").count()
-    scores = from_pool.select(
-        F.col("target").alias("node"), (F.col("share") / node_count).alias("score")
+    edges = materialize(edges, "edges")
+    # Iterating over numbers is much cheaper than over names. Storing the nodes fixes their ids.
+    nodes = materialize(
+        edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("outgoing"))
+        .withColumn("id", F.monotonically_increasing_id()),
+        "nodes",
     )
-    leaves_node = F.col("node").eqNullSafe(F.col("source"))
-    receiver = F.col("target").alias("node")
+    even_share = 1 / max(nodes.count(), 1)
+    flows = materialize(_score_flows(edges, nodes, damping, even_share), "flows")
+
+    receiver = F.col("target").alias("id")
     received = F.sum(F.col("score") * F.col("share")).alias("score")
+    from_pool = flows.where(F.col("source") == _POOL)
+    scores = from_pool.select(receiver, (F.col("share") * even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        scores = scores.join(flows, leaves_node).groupBy(receiver).agg(received)
+        scores = scores.join(flows, F.expr("id = source")).groupBy(receiver).agg(received)
         if iteration % _STEPS_PER_CHECKPOINT == 0 and iteration < iterations:
             scores = checkpoint(scores)
-    return scores.where("node IS NOT NULL")
+    return scores.join(nodes, "id").select("node", "score")
 
 
-def _score_flows(edges: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of its score that ``source`` gives ``target`` in one iteration.
+def _score_flows(
+    edges: DataFrame, nodes: DataFrame, damping: float, even_share: float
+) -> DataFrame:
+    """The ``share`` of its score that the id ``source`` gives the id ``target`` per iteration.
 
-    The even spread is modelled as an extra node, the *pool*, named null. Its score is the amount
-    that every node gets in the next iteration. Whatever flows into a node also credits the pool
-    with the part that this node will spread, so an iteration needs no separate pass for totals.
+    The even spread is modelled as an extra node, the *pool*, whose score is the amount that every
+    node gets in the next iteration. Whatever flows into a node also credits the pool with the
+    part that this node will spread, so an iteration needs no separate pass for totals.
     """
-    nodes = checkpoint(
-        edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
-        .groupBy("node")
-        .agg(F.sum("weight").alias("outgoing"))
-    )
-    along_edges = edges.join(nodes, F.col("source") == F.col("node")).select(
-        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    spread = F.when(F.col("outgoing").isNull(), even_share).otherwise((1 - damping) * even_share)
+    receivers = nodes.select("node", "id", spread.alias("spread"))
+    along_edges = (
+        edges.join(nodes, F.expr("source = node"))
+        .selectExpr("id AS source", "target AS node", f"{damping}D * weight / outgoing AS share")
+        .join(receivers, "node")
     )
-    from_pool = nodes.select(F.col("node").alias("target"), F.lit(1.0).alias("share"))
-    into_nodes = along_edges.unionByName(from_pool, allowMissingColumns=True)
-
-    spread_part = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping)
-    into_pool = (
-        into_nodes.join(nodes, F.col("target") == F.col("node"))
-        .groupBy("source")
-        .agg((F.sum(F.col("share") * spread_part) / nodes.count()).alias("share"))
+    from_pool = receivers.withColumns({"source": F.lit(_POOL), "share": F.lit(1.0)})
+    return (
+        along_edges.unionByName(from_pool)
+        .selectExpr("source", f"stack(2, id, share, {_POOL}L, share * spread) AS (target, share)")
+        .groupBy("source", "target")
+        .agg(F.sum("share").alias("share"))
     )
-    return into_nodes.unionByName(into_pool, allowMissingColumns=True)
 
 
 def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def top_urls_by_period(requests: DataFrame, k: int = 10) -> DataFrame:
 
     Undated requests count only towards ``all``, whose ``period_start`` is null.
     """
-    starts = daily_hits(requests, "endpoint").withColumns(
+    starts = _hits_by_endpoint(requests).withColumns(
         {
             "week": week_start(F.col("date")),
             "month": F.trunc("date", "month"),
@@ -71,7 +71,7 @@ def top_urls_by_period(requests: DataFrame, k: int = 10) -> DataFrame:
 def rolling_top_urls(requests: DataFrame, days: int = 7, k: int = 10) -> DataFrame:
     """For each date that occurs, the top endpoints of the ``days`` calendar days ending on it."""
     dated = dated_requests(requests)
-    aged = daily_hits(dated, "endpoint").withColumn("age", F.explode(F.lit(list(range(days)))))
+    aged = _hits_by_endpoint(dated).withColumn("age", F.explode(F.lit(list(range(days)))))
     counts = sum_hits(aged, F.date_add("date", "age").alias("date"), "endpoint")
     occurring = dated.select("date").distinct()
     return top_ranked(counts, ["date"], k).join(occurring, "date")
@@ -116,3 +116,11 @@ def top_urls_of_top_hosts(requests: DataFrame, hosts: int = 3, urls: int = 3) ->
     )
     counts = count_hits(theirs, "date", "host", "host_hits", "endpoint")
     return top_rows(counts, ["date", "host"], urls)
+
+
+def _hits_by_endpoint(requests: DataFrame) -> DataFrame:
+    """Daily hits, partitioned so that copying them to longer periods needs no further shuffle.
+
+    An endpoint has at most one row per day by now, so no partition is hot.
+    """
+    return daily_hits(requests, "endpoint").repartition("endpoint")

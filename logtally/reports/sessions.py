@@ -1,10 +1,10 @@
 """Group each host's ``timed_requests`` into sessions that end after a silence."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import MINUTE, slot_start, to_clock
-from logtally.operators.timeline import number_runs, span_bounds
+from logtally.operators.timeline import number_runs
 
 SESSION_GAP = 30 * MINUTE
 
@@ -15,24 +15,20 @@ def host_sessions(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     Midnight ends nothing. A proxy's session can hold a large part of all requests, so no step
     gathers a session's requests: its endpoints are counted by a distinct aggregation.
     """
-    fragments = number_runs(session_fragments(requests, gap), ["host"], gap)
-    slot_endpoints = requests.select("host", _slot(gap), "endpoint").distinct()
-    endpoints = (
-        slot_endpoints.join(fragments, ["host", "slot"])
-        .groupBy("host", "run")
-        .agg(F.count_distinct("endpoint").alias("endpoints"))
+    session = Window.partitionBy("host", "run")
+    session_of_slot = number_runs(session_fragments(requests, gap), ["host"], gap).select(
+        "host",
+        "slot",
+        F.col("run").cast("int").alias("session_number"),
+        *[total.over(session).alias(name) for name, total in _totals().items()],
     )
     return (
-        _sum_runs(fragments)
-        .join(endpoints, ["host", "run"])
-        .select(
-            "host",
-            *session_clocks(),
-            F.col("run").cast("int").alias("session_number"),
-            "hits",
-            "endpoints",
-            "bytes",
-        )
+        requests.select("host", _slot(gap), "endpoint")
+        .distinct()
+        .join(session_of_slot, ["host", "slot"])
+        .groupBy("host", "session_number", *_totals())
+        .agg(F.count_distinct("endpoint").alias("endpoints"))
+        .select("host", *session_clocks(), "session_number", "hits", "endpoints", "bytes")
     )
 
 
@@ -52,7 +48,8 @@ def session_fragments(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
 def join_fragments(fragments: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Join fragments, or whole sessions, of a host that overlap or lie within ``gap`` seconds."""
-    return _sum_runs(number_runs(fragments, ["host"], gap)).drop("run")
+    runs = number_runs(fragments, ["host"], gap).groupBy("host", "run")
+    return runs.agg(*[total.alias(name) for name, total in _totals().items()]).drop("run")
 
 
 def session_clocks() -> list[Column]:
@@ -67,7 +64,11 @@ def _slot(gap: int) -> Column:
     return slot_start(F.col("second"), gap).alias("slot")
 
 
-def _sum_runs(fragments: DataFrame) -> DataFrame:
-    return fragments.groupBy("host", "run").agg(
-        *span_bounds(), F.sum("hits").alias("hits"), F.sum("bytes").alias("bytes")
-    )
+def _totals() -> dict[str, Column]:
+    """How the columns of fragments combine into those of their session."""
+    return {
+        "first": F.min("first"),
+        "last": F.max("last"),
+        "hits": F.sum("hits"),
+        "bytes": F.sum("bytes"),
+    }

@@ -10,7 +10,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logtally.sinks.tables import PartitionedTable
 from logtally.sources.filesystem import join_path
@@ -26,23 +26,30 @@ class StreamJob(ABC):
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process the stream ``rows`` every ``interval``, or else what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            rows.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", join_path(self.folder, "checkpoint"))
-            .trigger(**trigger)
-            .start()
-        )
+        checkpoint = join_path(self.folder, "checkpoint")
+        return self.writer(rows).trigger(**trigger).start(checkpointLocation=checkpoint)
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch. Spark repeats the last batch after a failure, so this is idempotent."""
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """What to do with the stream."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
 
-class DailyReportJob(StreamJob):
+class PerBatchJob(StreamJob):
+    """A stream that updates its tables with batch operations."""
+
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.foreachBatch(self.process)
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch. Spark repeats the last batch after a failure, so this is idempotent."""
+
+
+class DailyReportJob(PerBatchJob):
     """Keeps a report current whose days can be computed independently of each other.
 
     Each batch stores its own partial counts under its number. The report's days that it touched

@@ -1,22 +1,18 @@
 """Streams that store clean requests."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from logtally.operators.cleaning import clean_lines, fill_missing, with_date
 from logtally.operators.parsing import audited_lines
-from logtally.sinks.tables import BatchTable
+from logtally.sinks.tables import BatchTable, PartitionedTable
 from logtally.sources.filesystem import join_path
-from logtally.sources.scratch import cached
 from logtally.sources.tables import REQUESTS_SCHEMA
-from logtally.streaming.base import StreamJob
-
-ROUTES = ("on_time", "late", "undated")
+from logtally.streaming.base import PerBatchJob, StreamJob
 
 
-class CleanRequests(StreamJob):
+class CleanRequests(PerBatchJob):
     """Appends the clean requests of a stream of log lines to a table, each line exactly once."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -51,7 +47,7 @@ class CleanRequests(StreamJob):
 
 
 class LateRequests(StreamJob):
-    """Stores requests in three tables, by whether they came in time for their day's report.
+    """Stores requests in three folders, by whether they came in time for their day's report.
 
     A request is ``late`` if its line arrived more than ``grace_days`` after its date, ``undated``
     if it has no date, and else ``on_time``. Only the line itself decides, not its batch.
@@ -60,31 +56,34 @@ class LateRequests(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 2) -> None:
         super().__init__(spark, folder)
         self._grace_days = grace_days
-        schema = f"line_id bigint, {REQUESTS_SCHEMA}, arrival_date date, delay_days int"
-        self._tables = {route: BatchTable(join_path(folder, route), schema) for route in ROUTES}
+        self._requests = PartitionedTable(
+            join_path(folder, "requests"),
+            f"line_id bigint, {REQUESTS_SCHEMA}, arrival_date date, delay_days int, route string",
+            ("route",),
+        )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrival_date = F.col("arrived_at").cast("date")
-        delay = F.datediff(arrival_date, "date")
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        arrival_date = F.col("arrived_at").cast("date").alias("arrival_date")
+        requests = clean_lines(rows.select("line_id", arrival_date, "value"))
+        delay = F.datediff("arrival_date", "date")
         route = (
             F.when(delay.isNull(), "undated")
             .when(delay > self._grace_days, "late")
             .otherwise("on_time")
         )
-        routing = {"arrival_date": arrival_date, "delay_days": delay, "route": route}
-        with cached(clean_lines(batch).withColumns(routing)) as requests:
-            for name, table in self._tables.items():
-                table.write_batch(requests.where(F.col("route") == name), batch_id)
+        routed = requests.withColumns({"delay_days": delay, "route": route})
+        # The file sink logs the files of each batch, which makes appending exactly-once.
+        writer = routed.writeStream.format("parquet").partitionBy("route")
+        return writer.option("path", self._requests.path)
 
-    def requests(self, route: str) -> DataFrame:
-        """The stored requests of one route."""
-        return self._tables[route].read(self.spark).drop("batch_id")
+    def requests(self) -> DataFrame:
+        """The stored requests. Those of the ``late`` route are the corrections to closed days."""
+        return self._requests.read(self.spark)
 
     def result(self) -> DataFrame:
         """Per ``arrival_date`` and ``route``, the number of requests and their longest delay."""
-        routes = [self.requests(route).withColumn("route", F.lit(route)) for route in ROUTES]
         return (
-            reduce(DataFrame.unionByName, routes)
+            self.requests()
             .groupBy("arrival_date", "route")
             .agg(F.count("*").alias("requests"), F.max("delay_days").alias("max_delay_days"))
         )

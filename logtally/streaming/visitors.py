@@ -13,10 +13,10 @@ from logtally.reports.sessions import SESSION_GAP, join_fragments, session_clock
 from logtally.sinks.tables import UpsertTable, partitions_of
 from logtally.sources.filesystem import join_path
 from logtally.sources.scratch import cached, materialize
-from logtally.streaming.base import StreamJob
+from logtally.streaming.base import PerBatchJob
 
 
-class NewHosts(StreamJob):
+class NewHosts(PerBatchJob):
     """A register of the hosts in a stream of log lines that are not among the ``known`` ones.
 
     Args:
@@ -71,7 +71,7 @@ class NewHosts(StreamJob):
         )
 
 
-class HostSessions(StreamJob):
+class HostSessions(PerBatchJob):
     """Each host's sessions from a stream of split fields; late requests extend and join them.
 
     Sessions are stored under the day on which they end. Open sessions, however long, are thus in
@@ -102,7 +102,7 @@ class HostSessions(StreamJob):
         days = self._days_in_reach(fragments)
         joined = join_fragments(self._stored(days).unionByName(fragments), self._gap)
         # A row without a host makes sure that a day is rewritten even if all its sessions left it.
-        dates = F.explode(F.lit(days).cast("array<date>")).alias("date")
+        dates = F.explode(F.lit(list(map(str, days))).cast("array<date>")).alias("date")
         placeholders = self.spark.range(1, numPartitions=1).select(dates)
         return _with_end_date(joined).unionByName(placeholders, allowMissingColumns=True)
 
