@@ -35,9 +35,9 @@ HOSTS = (
 ).split()
 ENDPOINTS = (
     "/ / /a/ /a/ /A/ //a?x=1 /a/index.html /a/index.html/ /a/b.html /a/b.html?q=/x/ /b/ /c.html "
-    '/index.html /x.PNG /x.toolong /É.html /\U0001f600.html /￮.html /a,"b"\\c /#top ? * '
+    '/index.html /x.PNG /x.toolong /É.html /\U0001f600.html /\uffee.html /a,"b"\\c /#top ? * '
     "http://other.example/a/ 404"
-).split() + ["/no break/", "/" + "deep/" * 40]
+).split() + ["/no\u00a0break/", "/" + "deep/" * 40]
 ODD_TIMES = [
     "30/Feb/2024:10:00:00 -0500",
     "00/Mar/2024:10:00:00 -0500",
@@ -141,7 +141,8 @@ def _log_fields(dice):
     rows = []
     for host in HOSTS:
         count = 700 if host == HOSTS[0] else 60
-        for seconds in accumulate(dice.choices(SILENCES, k=count), initial=5 * 86400 + 70_000):
+        evening = dice.choice([-3, 5]) * 86400 + 70_000
+        for seconds in accumulate(dice.choices(SILENCES, k=count), initial=evening):
             status = dice.choice([200, 200, 200, 304, 404, 503])
             size = dice.choice([None, 0, 10, 2**33])
             method = dice.choice(["GET"] * 8 + ["POST", "get"])
