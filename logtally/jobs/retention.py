@@ -55,8 +55,8 @@ class RetentionPolicy:
         detail = self._detail().selectExpr(
             "date", "'detail' AS tier", "1 AS hits", "content_size AS bytes"
         )
-        summaries = self._summaries.read(self._spark)
-        both = detail.unionByName(summaries.selectExpr("date", "'summary' AS tier", "hits", "bytes"))
+        summaries = self._summaries.read(self._spark).withColumn("tier", F.lit("summary"))
+        both = detail.unionByName(summaries.select(detail.columns))
         return both.groupBy("date", "tier").agg(
             F.count("*").alias("stored_rows"),
             F.sum("hits").alias("hits"),

@@ -30,7 +30,7 @@ _VARIANCE_FLOOR = 1e-3
 
 
 def score_host_days(requests: DataFrame) -> DataFrame:
-    """``date``, ``host``, ``hits``, ``score`` and ``reason`` for each host day in ``timed_requests``.
+    """``hits``, ``score`` and ``reason`` for each ``date`` and ``host`` in ``timed_requests``.
 
     A day is expected to resemble the host's other days, and the average day to the extent that
     the host has few others. A proxy that is busy every day is therefore normal, while a reader

@@ -51,7 +51,10 @@ def cluster_hosts(requests: DataFrame, clusters: int = 5, max_starts: int = 4) -
 
 def _standardized_point(profiles: DataFrame) -> tuple[Column, int]:
     """A profile's point, and the sum of the squared distances of all points from their mean."""
-    moments = [F.expr(f"struct(avg({c}), stddev_pop({c}), min({c}) < max({c}))") for c in _COORDINATES]
+    moments = [
+        F.struct(F.avg(values), F.stddev_pop(values), F.min(values) < F.max(values))
+        for values in map(F.expr, _COORDINATES)
+    ]
     hosts, *measured = profiles.agg(F.count("*"), *moments).first()
     coordinates = [
         (F.expr(coordinate) - mean) / deviation

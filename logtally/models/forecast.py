@@ -55,10 +55,10 @@ def forecast_sections(daily: DataFrame, last_known: datetime.date, days: int = 7
     known = daily.where(F.col("date") <= last_known)
     totals = dict(sum_hits(known, "date").collect())
     targets = [last_known + datetime.timedelta(ahead) for ahead in range(1, days + 1)]
-    weights = [row for target in targets for row in _weights(totals, last_known, target)]
-    weight_table = daily.sparkSession.createDataFrame(pa.Table.from_pylist(weights, _WEIGHTS_SCHEMA))
+    rows = [row for target in targets for row in _weights(totals, last_known, target)]
+    weights = daily.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _WEIGHTS_SCHEMA))
 
-    parts = known.join(weight_table, "date").selectExpr("target", "section", "hits * weight AS part")
+    parts = known.join(weights, "date").selectExpr("target", "section", "hits * weight AS part")
     every_pair = known.select("section").distinct().withColumn("target", F.explode(F.lit(targets)))
     return (
         parts.unionByName(every_pair.withColumn("part", F.lit(0.0)))
@@ -83,11 +83,13 @@ def backtest_sections(requests: DataFrame, days: int = 7) -> Backtest:
     )
     training_hits = sum_hits(daily.where(F.col("date") <= last_known), "section")
     mean = F.col("hits") / max((last_known - first).days + 1, 1)
-    errors = [F.sum(F.abs(F.col("actual_hits") - guess)) for guess in (F.col("forecast_hits"), mean)]
-    error, mean_error = forecasts.join(training_hits, "section").agg(*errors).first()
-    backtest = Backtest(forecasts, error or 0.0, mean_error or 0.0)
-    logger.info("Absolute error %.1f, against %.1f for the mean", backtest.error, backtest.mean_error)
-    return backtest
+    errors = forecasts.join(training_hits, "section").agg(
+        F.sum(F.abs(F.col("actual_hits") - F.col("forecast_hits"))).alias("error"),
+        F.sum(F.abs(F.col("actual_hits") - mean)).alias("mean_error"),
+    )
+    error, mean_error = errors.fillna(0).first()
+    logger.info("Summed absolute error %.1f, against %.1f for the mean", error, mean_error)
+    return Backtest(forecasts, error, mean_error)
 
 
 def _weights(

@@ -1,14 +1,17 @@
 """Iterative graph algorithms on edge tables with non-null ``source`` and ``target`` columns.
 
 Each step is a join followed by an aggregation. A node with very many edges is absorbed by
-partial aggregation and by the skew handling of adaptive joins. Edges are stored once, and
-lineage is cut with reliable checkpoints, so a lost executor costs only the last few steps.
+partial aggregation and by the skew handling of adaptive joins. Lineage is cut every few steps
+in the shared folder, so a lost executor costs only the work since then.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.sources.scratch import checkpoint, materialize
+from logtally.sources.filesystem import join_path
+from logtally.sources.scratch import checkpoint, load_table, materialize, save_table, scratch_folder
 
 _STEPS_PER_CHECKPOINT = 5
 _POOL = -1
@@ -71,25 +74,38 @@ def _score_flows(
 def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``node`` and ``depth``, the fewest edges from a ``node`` of ``starts``, if reachable.
 
-    Breadth-first search without a depth limit. Each step follows only the edges that leave the
-    nodes reached in the step before.
+    Breadth-first search without a depth limit. Every few steps the nodes reached so far are set
+    aside and the edges into them are dropped, so a long thin tail costs only its own edges.
     """
-    edges = materialize(edges.select("source", "target").distinct(), "edges")
-    reached = starts.select("node", F.lit(0).alias("depth"))
-    depth = 0
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            reached = (
-                reached.join(edges, F.expr(f"node = source AND depth = {depth}"), "left")
-                .selectExpr("stack(2, node, depth, target, depth + 1) AS (node, depth)")
-                .where("node IS NOT NULL")
-                .groupBy("node")
-                .agg(F.min("depth").alias("depth"))
-            )
-            depth += 1
-        reached = checkpoint(reached)
-        if reached.where(F.col("depth") == depth).isEmpty():
-            return reached
+    folder = scratch_folder(edges.sparkSession, "depths")
+    edges = edges.select("source", "target").distinct()
+    frontier = starts.select("node", F.lit(0).alias("depth"))
+    for first_depth in itertools.count(0, _STEPS_PER_CHECKPOINT):
+        edges = materialize(edges, "edges")
+        depths = range(first_depth, first_depth + _STEPS_PER_CHECKPOINT)
+        reached = save_table(
+            _search(frontier, edges, depths).withColumn("open", F.col("depth") == depths.stop),
+            join_path(folder, f"first_depth={first_depth}"),
+        )
+        frontier = reached.where("open").drop("open")
+        if frontier.isEmpty():
+            break
+        edges = edges.join(reached, F.expr("target = node"), "left_anti")
+    stored = load_table(edges.sparkSession, folder, reached.schema)
+    return stored.where("NOT open").select("node", "depth")
+
+
+def _search(reached: DataFrame, edges: DataFrame, depths: range) -> DataFrame:
+    """For each depth in turn, add the nodes one edge beyond the nodes of that depth."""
+    for depth in depths:
+        reached = (
+            reached.join(edges, F.expr(f"node = source AND depth = {depth}"), "left")
+            .selectExpr("stack(2, node, depth, target, depth + 1) AS (node, depth)")
+            .where("node IS NOT NULL")
+            .groupBy("node")
+            .agg(F.min("depth").alias("depth"))
+        )
+    return reached
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

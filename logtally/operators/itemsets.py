@@ -15,9 +15,14 @@ def frequent_sets(
 ) -> DataFrame:
     """The sets of two or three items that enough baskets contain.
 
-    Rare items are removed before a basket is assembled. At most ``mean basket size / min_support``
-    items are frequent, which bounds even a basket that holds every item. Equal baskets are then
-    handled once, with a weight, and a triple is counted only if its three pairs are frequent.
+    The result is exact, yet no basket is expanded into all its combinations:
+
+    * Rare items are removed before a basket is assembled. At most ``mean basket size /
+      min_support`` items are frequent, which bounds even a basket that holds every item.
+    * Equal baskets are handled once, with a weight.
+    * The largest baskets propose no pairs. They are only checked for the pairs that the other
+      baskets bring close enough to the threshold.
+    * A triple is looked for only if its three pairs are frequent.
 
     Args:
         rows: One row per occurrence of an item; repeats within a basket do not matter.
@@ -32,41 +37,67 @@ def frequent_sets(
     members = materialize(rows.select(*basket, F.col(item).alias("item")).distinct(), "members")
     basket_count = members.select(*basket).distinct().count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * basket_count))
+    baskets = materialize(_weighted_baskets(members, basket, needed), "baskets")
+
+    max_size, set_aside = _size_limit(baskets, needed // 2)
+    is_large = F.size("items") > max_size
+    proposals = _starts(baskets.where(~is_large)).withColumn("item_2", F.explode("later"))
+    promising = materialize(_heavy(proposals, 2, needed - set_aside), "promising")
+    in_large = _extend(_starts(baskets.where(is_large)), promising, 2).drop("later")
+    pairs = materialize(_heavy(promising.unionByName(in_large), 2, needed), "pairs")
+
+    triples = _heavy(_extend(_extend(_starts(baskets), pairs, 2), pairs, 3), 3, needed)
+    return (
+        triples.unionByName(pairs, allowMissingColumns=True)
+        .withColumnRenamed("weight", "baskets")
+        .withColumn("support", F.col("baskets") / basket_count)
+    )
 
+
+def _weighted_baskets(members: DataFrame, basket: Sequence[str], needed: int) -> DataFrame:
+    """Each distinct sorted list of frequent ``items``, and its ``weight`` in baskets."""
     frequent_items = members.groupBy("item").count().where(F.col("count") >= needed)
-    baskets = materialize(
+    return (
         members.join(frequent_items, "item", "left_semi")
         .groupBy(*basket)
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .where("size(items) > 1")
         .groupBy("items")
-        .agg(F.count("*").alias("weight")),
-        "baskets",
-    )
-    suffixes = baskets.selectExpr("*", "posexplode(items) AS (place, item_1)").selectExpr(
-        "weight", "item_1", "slice(items, place + 2, size(items)) AS later"
+        .agg(F.count("*").alias("weight"))
     )
 
-    def frequent(candidates: DataFrame, *items: str) -> DataFrame:
-        counts = candidates.groupBy(*items).agg(F.sum("weight").alias("baskets"))
-        return counts.where(F.col("baskets") >= needed)
 
-    pairs = materialize(
-        frequent(suffixes.withColumn("item_2", F.explode("later")), "item_1", "item_2"), "pairs"
+def _size_limit(baskets: DataFrame, allowance: int) -> tuple[int, int]:
+    """The smallest size that at most ``allowance`` baskets exceed, and how many do."""
+    sizes = baskets.groupBy(F.size("items")).agg(F.sum("weight")).collect()
+    larger = 0
+    for size, count in sorted(sizes, reverse=True):
+        if larger + count > allowance:
+            return size, larger
+        larger += count
+    return 0, larger
+
+
+def _starts(baskets: DataFrame) -> DataFrame:
+    """Each item of each basket as ``item_1``, with the ``later`` items that could follow it."""
+    return baskets.selectExpr("*", "posexplode(items) AS (place, item_1)").selectExpr(
+        "weight", "item_1", "slice(items, place + 2, size(items)) AS later"
     )
-    partners = pairs.groupBy("item_1").agg(F.collect_list("item_2").alias("partners"))
 
-    def extend(candidates: DataFrame, last: str, new: str) -> DataFrame:
-        return (
-            candidates.join(partners.withColumnRenamed("item_1", last), last)
-            .withColumn("later", F.array_intersect("later", "partners"))
-            .drop("partners")
-            .withColumn(new, F.explode("later"))
-        )
 
-    triples = extend(extend(suffixes, "item_1", "item_2"), "item_2", "item_3")
+def _extend(sets: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """Grow ``sets`` to ``size`` by each later item that is in ``pairs`` with all items so far."""
+    last = f"item_{size - 1}"
+    partners = pairs.groupBy("item_1").agg(F.collect_list("item_2")).toDF(last, "partners")
     return (
-        frequent(triples, "item_1", "item_2", "item_3")
-        .unionByName(pairs, allowMissingColumns=True)
-        .withColumn("support", F.col("baskets") / basket_count)
+        sets.join(partners, last)
+        .withColumn("later", F.array_intersect("later", "partners"))
+        .drop("partners")
+        .withColumn(f"item_{size}", F.explode("later"))
     )
+
+
+def _heavy(sets: DataFrame, size: int, min_weight: int) -> DataFrame:
+    items = [f"item_{place}" for place in range(1, size + 1)]
+    totals = sets.groupBy(items).agg(F.sum("weight").alias("weight"))
+    return totals.where(F.col("weight") >= min_weight)

@@ -73,7 +73,8 @@ def misread_fields_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 MISREAD_FIELDS_AUDIT_SQL = rf"""
     WITH {LINE_TABLES},
     answers AS (
-        SELECT *, regexp_extract(value, '" (\d\d\d) (\d{{1,18}}|-)( |$)', ['code', 'size']) AS answer
+        SELECT *,
+            regexp_extract(value, '" (\d\d\d) (\d{{1,18}}|-)( |$)', ['code', 'size']) AS answer
         FROM requests
     )
     SELECT line_id, status, try_cast(answer.code AS INTEGER) AS logged_status, content_size,

@@ -108,7 +108,9 @@ FREQUENT_PAGE_SETS_SQL = f"""
             split_part(endpoint, '?', 1) AS page
         FROM request_archive WHERE date IS NOT NULL AND {IS_VIEW}
     ),
-    total AS (SELECT max(basket) AS n, greatest(2, (max(basket) + 199) // 200) AS needed FROM viewed),
+    total AS (
+        SELECT max(basket) AS n, greatest(2, (max(basket) + 199) // 200) AS needed FROM viewed
+    ),
     common AS (
         FROM viewed QUALIFY count(*) OVER (PARTITION BY page) >= (SELECT needed FROM total)
     ),

@@ -34,9 +34,10 @@ def write_csv_report(
 
     Without ``single_file``, a long report is written in parallel, to files in name order.
     """
-    ordered = (
-        report.repartition(1).sortWithinPartitions(*order) if single_file else report.orderBy(*order)
-    )
+    if single_file:
+        ordered = report.repartition(1).sortWithinPartitions(*order)
+    else:
+        ordered = report.orderBy(*order)
     ordered.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 

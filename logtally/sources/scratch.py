@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from logtally.sources.filesystem import escape_glob, join_path
 
@@ -43,7 +44,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return it; ``path`` must not exist yet."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    return load_table(rows.sparkSession, path, rows.schema)
+
+
+def load_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at exactly ``path``, whatever characters that holds."""
+    return spark.read.schema(schema).parquet(escape_glob(path))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.sources.filesystem import join_path
+from logtally.sources.filesystem import file_size, join_path
 
 LOG_LINES_SCHEMA = "line_id bigint, file_name string, arrived_at timestamp_ntz, value string"
 LOG_FIELDS_SCHEMA = (
@@ -16,10 +16,21 @@ REQUESTS_SCHEMA = (
 HOST_LABELS_SCHEMA = "host string, is_robot boolean, reviewed_on date"
 NETWORK_BLOCKS_SCHEMA = "cidr string, network string"
 
+_MEBIBYTE = 1024 * 1024
+
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines, each with its number, its file and the time it was collected."""
-    return _read(spark, data_dir, "log_lines", LOG_LINES_SCHEMA)
+    """Raw lines, each with its number, its file and the time it was collected.
+
+    Spark reads at least 4 MiB per task, and parsing costs far more than reading. So a table that
+    is one file, too small to occupy half of the cores, is spread over them all.
+    """
+    lines = _read(spark, data_dir, "log_lines", LOG_LINES_SCHEMA)
+    size = file_size(spark, _table_path(data_dir, "log_lines")) or 0
+    cores = spark.sparkContext.defaultParallelism
+    if _MEBIBYTE < size < 2 * _MEBIBYTE * cores:
+        return lines.repartition(cores, "line_id")
+    return lines
 
 
 def log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +54,8 @@ def network_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(join_path(data_dir, f"{name}.parquet"))
+    return spark.read.schema(schema).parquet(_table_path(data_dir, name))
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return join_path(data_dir, f"{name}.parquet")

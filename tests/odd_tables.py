@@ -1,6 +1,5 @@
 """Small tables full of awkward rows. Everything here is made up, and much is damaged on purpose."""
 
-import datetime
 import random
 from itertools import accumulate
 

@@ -2,8 +2,9 @@
 
 import datetime
 import gzip
+import io
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -107,7 +108,9 @@ def assert_matches_sql(result, data_dir, sql):
 def final_plan(result):
     """The physical plan as it was actually run."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager

@@ -25,7 +25,7 @@ def folder(tmp_path):
 
 
 def test_only_logs_directly_in_the_folder_are_read(spark, folder):
-    for name in ("x.log", "x.GZ", "x.gz.tmp", "_x.gz", ".x.gz", "old/x.gz", "k=v/x.gz", "d.gz/x.gz"):
+    for name in "x.log x.GZ x.gz.tmp _x.gz .x.gz old/x.gz k=v/x.gz d.gz/x.gz".split():
         write_log(folder / name, ["passed over"])
     counts = read_logs(spark, folder).groupBy("file_name").count()
     assert dict(counts.collect()) == {"a.gz": 5, "b c+d.gz": 2}

@@ -75,7 +75,8 @@ def test_visitors_of_a_crowd(crowd):
     assert estimates.daily_url_visitors(crowd).first().visitors == pytest.approx(654_003, rel=0.03)
     sketches = estimates.daily_visitor_sketches(crowd)
     assert len(sketches.first().sketch) < 17_000
-    assert estimates.rolling_visitors(sketches).first()[1:] == pytest.approx([654_003] * 3, rel=0.03)
+    _, *visitors = estimates.rolling_visitors(sketches).first()
+    assert visitors == pytest.approx([654_003] * 3, rel=0.03)
 
 
 def test_heavy_hosts_of_a_crowd(crowd):

@@ -75,7 +75,9 @@ def test_one_class_teaches_nothing(spark):
     requests = timed_frame(spark, [fields("a"), fields("b"), fields("c")])
     verdicts = [("a", True, day(0)), ("absent", False, day(0)), ("b", False, day(1))]
     scored = robots.score_robots(requests, frame(spark, verdicts, HOST_LABELS_SCHEMA))
-    assert bag(scored.scores) == bag([("a", "train", 0.5), ("b", "test", 0.5), ("c", "unlabeled", 0.5)])
+    assert bag(scored.scores) == bag(
+        [("a", "train", 0.5), ("b", "test", 0.5), ("c", "unlabeled", 0.5)]
+    )
     assert scored.model is None and scored.test_auc is None
 
 
@@ -175,8 +177,9 @@ def test_routes_are_learned_from_what_varies(spark):
         "/users/{hash}": [f"/users/{n}bcdef0123456789" for n in range(3)],
         "/archive/{date}/": [f"/archive/2024-03-0{n}/" for n in (1, 2, 3)],
         "/{slug}/setup.php": [f"/guess{n}/setup.php" for n in range(12)],
-        **{path: [path] for path in ("/", "/help/faq", "/help/terms", "/help/404", "*", "", "/{x}")},
     }
+    for fixed in ("/", "/help/faq", "/help/terms", "/help/404", "*", "", "/{x}"):
+        expected[fixed] = [fixed]
     rows = [request(endpoint=endpoint) for paths in expected.values() for endpoint in paths]
     requests = requests_frame(spark, rows)
     catalogue = routes.route_catalogue(requests).select("template", "paths")

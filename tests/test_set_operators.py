@@ -16,7 +16,8 @@ def random_sets(count, elements):
     """Sets in which low elements are far more common than high ones."""
     dice = random.Random(0)
     weights = [1 / (rank + 1) for rank in range(elements)]
-    return [set(dice.choices(range(elements), weights, k=dice.randint(1, 14))) for _ in range(count)]
+    sizes = (dice.randint(1, 14) for _ in range(count))
+    return [set(dice.choices(range(elements), weights, k=size)) for size in sizes]
 
 
 def members(spark, sets):
