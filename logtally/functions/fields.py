@@ -19,6 +19,7 @@ ANY_OFFSET_TIME_PATTERN = rf"\[({CLOCK_SHAPE} [-+]\d\d\d\d)\]"
 REQUEST_PATTERN = r'"(\S++\s(?:\S++\s++\S*|\S+))"'
 STATUS_PATTERN = r"\s(\d{3})\s"
 SIZE_PATTERN = r"\s(\d++)\z"
+REFERRER_SITE_PATTERN = r'" \d{3} \S++ "(?i:https?)://([\w.-]++)[/:?#"]'
 
 
 def find_host(line: Column) -> Column:
@@ -47,6 +48,11 @@ def find_size(line: Column) -> Column:
     return _find_number(line, SIZE_PATTERN, "bigint")
 
 
+def find_referrer_site(line: Column) -> Column:
+    """The lower-cased host of the referrer that Combined Log Format adds after the size."""
+    return F.lower(F.regexp_extract(line, REFERRER_SITE_PATTERN, 1))
+
+
 def _find_number(line: Column, pattern: str, data_type: str) -> Column:
     # A failing try_cast throws and catches an exception, which costs more than parsing the
     # whole line. Missing sizes are common, so no match must give null here and not ''.

@@ -19,10 +19,11 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PendingLoad:
-    """Files, by name and size, whose requests are stored but which are not recorded yet."""
+    """Files whose requests are stored but which are not recorded yet, and their lines."""
 
     batch_id: int
-    files: dict[str, int]
+    file_names: list[str]
+    lines: DataFrame
 
 
 class IncrementalLoader:
@@ -47,25 +48,28 @@ class IncrementalLoader:
     def run(self, run_date: datetime.date) -> int:
         """Load the files that are not recorded yet and return how many there were."""
         load = self.store_requests()
+        if load is None:
+            return 0
         self.record_files(load, run_date)
-        return len(load.files)
+        return len(load.file_names)
 
-    def store_requests(self) -> PendingLoad:
-        """The first half of a run: store the requests of the new files."""
+    def store_requests(self) -> PendingLoad | None:
+        """The first half of a run: store the requests of the new files, if there are any."""
         recorded = self._files.read(self._spark)
         new = list_logs(self._spark, self._log_folder).join(recorded, "file_name", "left_anti")
-        load = PendingLoad(self._next_batch_id(), dict(new.collect()))
-        if load.files:
-            self._requests.write_batch(clean_lines(self._lines(load)), load.batch_id)
+        sizes = dict(new.collect())
+        if not sizes:
+            return None
+        lines = read_listed_logs(self._spark, self._log_folder, sizes)
+        load = PendingLoad(self._next_batch_id(), list(sizes), lines)
+        self._requests.write_batch(clean_lines(lines), load.batch_id)
         return load
 
     def record_files(self, load: PendingLoad, run_date: datetime.date) -> None:
         """The second half of a run: record the files, which makes their requests count."""
-        if not load.files:
-            return
         # Adding the bare names also records the files that hold no line.
-        names = self._spark.createDataFrame(pa.table({"file_name": list(load.files)}))
-        ticks = self._lines(load).selectExpr("file_name", "1 AS lines")
+        names = self._spark.createDataFrame(pa.table({"file_name": load.file_names}))
+        ticks = load.lines.selectExpr("file_name", "1 AS lines")
         record = (
             ticks.unionByName(names.selectExpr("file_name", "0 AS lines"))
             .groupBy("file_name")
@@ -74,7 +78,7 @@ class IncrementalLoader:
         )
         # One file, so that a run's record appears whole or not at all.
         self._files.write_batch(record.repartition(1), load.batch_id)
-        logger.info("%s: %d new files loaded", self._log_folder, len(load.files))
+        logger.info("%s: %d new files loaded", self._log_folder, len(load.file_names))
 
     def requests(self) -> DataFrame:
         """The requests of all recorded files, each with its ``file_name``."""
@@ -91,6 +95,3 @@ class IncrementalLoader:
     def _next_batch_id(self) -> int:
         last = self._files.read(self._spark).agg(F.max("batch_id")).first()[0]
         return 0 if last is None else last + 1
-
-    def _lines(self, load: PendingLoad) -> DataFrame:
-        return read_listed_logs(self._spark, self._log_folder, load.files)

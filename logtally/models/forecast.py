@@ -107,7 +107,13 @@ def _weights(
     }
     if not relevance:
         return []
-    series = [(day.weekday(), totals.get(day, 0)) for day in history]
+    # A silent day counts as zero, but a wholly silent week means that there are no logs for it.
+    logged_weeks = {age // 7 for age, day in enumerate(history) if day in totals}
+    series = [
+        (day.weekday(), totals.get(day, 0))
+        for age, day in enumerate(history)
+        if age // 7 in logged_weeks
+    ]
     scale = _site_forecast(series, target.weekday()) / sum(relevance.values())
     return [
         {"date": day, "target": target, "weight": scale * weight / totals[day]}

@@ -13,6 +13,12 @@ def robot_host_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return robots.score_robots(requests, host_labels(spark, data_dir)).scores
 
 
+def human_traffic_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's visitors and hits, with the likely robots counted apart."""
+    requests = timed_requests(log_fields(spark, data_dir))
+    return robots.people_and_robots(requests, robot_host_classifier(spark, data_dir))
+
+
 def host_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's profile, and which of five behaviour types it has."""
     return clusters.cluster_hosts(request_archive(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators.ranking import daily_hits, dense_ranked, report_order
-from logtally.plans.shared_sql import line_tables, top_counts
+from logtally.plans.shared_sql import LINE_TABLES, line_tables, top_counts
 from logtally.reports import leaders, networks
 from logtally.sources.tables import log_lines, network_blocks, request_archive
 
@@ -91,6 +91,22 @@ TOP_HOSTS_PER_UTC_DAY_SQL = f"""
 """
 
 
+def top_referrers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's top ten referring sites, as far as servers log them."""
+    return leaders.top_referrers(log_lines(spark, data_dir))
+
+
+TOP_REFERRERS_PER_DAY_SQL = rf"""
+    WITH {LINE_TABLES},
+    referred AS (
+        SELECT date, host, lower(regexp_extract(
+            value, '" \d\d\d [^[:space:]]+ "(?i:https?)://([\w.-]+)[/:?#"]', 1)) AS site
+        FROM requests WHERE site <> ''
+    )
+    {top_counts("referred", "site", 10, "count(DISTINCT host) AS hosts")}
+"""
+
+
 def top_urls_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten endpoints per week, per month and overall."""
     return leaders.top_urls_by_period(request_archive(spark, data_dir))

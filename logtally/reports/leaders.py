@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import to_day, utc_second, week_start
+from logtally.functions.fields import find_referrer_site
 from logtally.functions.hosts import domain_of, host_name
 from logtally.functions.requests import is_not_found
 from logtally.functions.urls import canonical_path
-from logtally.operators.cleaning import dated_requests
+from logtally.operators.cleaning import clean_lines, dated_requests
 from logtally.operators.columns import join_null_safe, with_column_once
 from logtally.operators.parsing import complete_lines
 from logtally.operators.ranking import (
@@ -49,6 +50,15 @@ def top_hosts_by_utc_day(lines: DataFrame, k: int = 3) -> DataFrame:
     return top_rows(counts, ["utc_date"], k)
 
 
+def top_referrers(lines: DataFrame, k: int = 10) -> DataFrame:
+    """Each day's sites that referred the most hits, from the raw lines that log a referrer."""
+    line = F.col("value")
+    requests = clean_lines(lines.where(line.contains("://")), keep_line=True)
+    referred = with_column_once(requests, "site", find_referrer_site(line)).where("site <> ''")
+    per_host = count_hits(referred, "date", "site", "host")
+    return top_rows(roll_up_hits(per_host, ["date", "site"], "hosts"), ["date"], k)
+
+
 def top_urls_by_period(requests: DataFrame, k: int = 10) -> DataFrame:
     """The top endpoints of each ``week``, each ``month`` and of ``all`` time, with their rank.
 

@@ -8,10 +8,12 @@ from pyspark.sql.types import StructType
 
 from logtally.sources.filesystem import escape_glob
 
-# RFC 4180 quoting, which spreadsheets expect, and no trimming of values.
+# RFC 4180 quoting, which spreadsheets expect: no character but the quote is special, and values
+# are not trimmed.
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

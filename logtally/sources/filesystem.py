@@ -15,7 +15,7 @@ def join_path(folder: str, *names: str) -> str:
 
 def escape_glob(path: str) -> str:
     """``path`` in the form that Spark's readers take literally."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -6,14 +6,18 @@ nor ``.``. Other files and all subfolders, such as earlier reports, are passed o
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from logtally.functions.clock import to_clock
 from logtally.sources.filesystem import escape_glob, exists, join_path, uri_path
+from logtally.sources.streams import file_stream_reader
 
 _LOG_NAME = "[^_.]*.gz"
 # About a million lines. Below this, shuffling a file's lines cannot pay off.
 _MIN_BYTES_TO_SPREAD = 8 * 1024 * 1024
+_CHUNK_BITS = 6
 
 
 class NoLogsError(FileNotFoundError):
@@ -22,7 +26,8 @@ class NoLogsError(FileNotFoundError):
 
 def list_logs(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and compressed ``size`` of each log in ``folder``. No file is opened."""
-    return _scan(spark, folder, "binaryFile").select(_file_name(), F.col("length").alias("size"))
+    files = _scan(spark, spark.read.format("binaryFile"), folder)
+    return files.select(_file_name(), F.col("length").alias("size"))
 
 
 def read_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +39,7 @@ def read_logs(spark: SparkSession, folder: str) -> DataFrame:
     total, largest = list_logs(spark, folder).agg(F.sum("size"), F.max("size")).first()
     if total is None:
         raise NoLogsError(f"No *.gz log in {folder}")
-    return _lines(_scan(spark, folder, "text"), total, largest)
+    return _lines(_scan(spark, spark.read.format("text"), folder), total, largest)
 
 
 def read_listed_logs(spark: SparkSession, folder: str, sizes: Mapping[str, int]) -> DataFrame:
@@ -43,14 +48,29 @@ def read_listed_logs(spark: SparkSession, folder: str, sizes: Mapping[str, int])
     return _lines(text, sum(sizes.values()), max(sizes.values()))
 
 
-def _scan(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+def stream_logs(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
+    """The lines of each log as it appears in ``folder``, in the shape of ``stream_log_lines``.
+
+    ``arrived_at`` is when the file was written, in UTC. No collector has numbered the lines, so
+    ``line_id`` is null. ``options`` go to the file source, like ``maxBytesPerTrigger``.
+    """
+    text = _scan(spark, file_stream_reader(spark, options).format("text"), folder)
+    return text.select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        _file_name(),
+        to_clock(F.unix_seconds("_metadata.file_modification_time")).alias("arrived_at"),
+        "value",
+    )
+
+
+def _scan(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+) -> DataFrame:
     if not exists(spark, folder):
         raise NoLogsError(f"No folder {folder}")
     # A recursive lookup stops Spark from taking a subfolder named like `a=b` for a partition.
     # The filter on the path then leaves out the nested files before any is opened.
-    files = spark.read.load(
-        escape_glob(str(folder)), file_format, pathGlobFilter=_LOG_NAME, recursiveFileLookup=True
-    )
+    files = reader.load(escape_glob(folder), pathGlobFilter=_LOG_NAME, recursiveFileLookup=True)
     parent = F.regexp_extract("_metadata.file_path", "^[^:]+:(?://[^/]*+)?+(.*)/", 1)
     return files.where(parent == uri_path(spark, folder).rstrip("/"))
 
@@ -67,7 +87,10 @@ def _lines(text: DataFrame, total_bytes: int, largest_bytes: int) -> DataFrame:
     if largest_bytes <= fair_share:
         return text.select(columns)
     outsized = F.col("_metadata.file_size") > fair_share
-    spread = text.where(outsized).select(columns).repartition(cores)
+    # Dealing lines out by position needs no sort, unlike a plain repartition, and separates equal
+    # lines, unlike a hash. A retried task reads the same lines in the same order.
+    chunk = F.shiftright(F.monotonically_increasing_id(), _CHUNK_BITS)
+    spread = text.where(outsized).select(columns).repartition(cores, chunk)
     return text.where(~outsized).select(columns).unionByName(spread)
 
 

@@ -100,6 +100,7 @@ def _log_lines(dice):
         lambda text: text + " ",
         lambda text: text + "\u0085",
         lambda text: text + ' "http://other.example/" "agent 1.0"',
+        lambda text: text + ' "HTTPS://Other.Example:8443" "agent 1.0"',
         lambda text: text + ' "-" "-" 1234',
         lambda text: text + line(seconds=7),
         lambda text: text[: dice.randrange(len(text))],

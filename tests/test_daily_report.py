@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from logtally import cached_requests, read_logs, run_report
 from logtally.__main__ import main
 from logtally.jobs.daily_report import all_reports
 from logtally.jobs.delivery import deliver_logs
+from logtally.sinks.reports import read_csv_report, write_csv_report
 from logtally.sources import logs
-from tests.support import bag, day, line, rows_of, write_log
+from tests.support import bag, day, frame, line, rows_of, write_log
 
 UNDATED = line("u.example", time="30/Feb/2024:00:00:00 -0500")
 
@@ -86,6 +88,14 @@ def test_csv_report_is_one_ordered_file_that_keeps_awkward_text(spark, tmp_path)
     ]
 
 
+def test_any_short_text_survives_the_csv_format(spark, tmp_path):
+    alphabet = '\\",a#\0\ufeff\u2028'
+    texts = ["".join(text) for size in (1, 2, 3, 4) for text in product(alphabet, repeat=size)]
+    report = frame(spark, [(None, text) for text in texts], "date date, endpoint string")
+    write_csv_report(report, str(tmp_path / "report"), [F.col("endpoint")])
+    assert bag(read_csv_report(spark, str(tmp_path / "report"), report.schema)) == bag(report)
+
+
 def test_a_second_run_replaces_the_report(spark, folder):
     run_report(spark, folder, "hosts", 1, "csv")
     write_log(folder / "new.gz", [line("b.example")] * 3)

@@ -26,6 +26,7 @@ from tests.support import (
 
 QUERIES = [
     learning.robot_host_classifier,
+    learning.human_traffic_per_day,
     learning.host_behavior_clusters,
     learning.section_hits_forecast,
     learning.next_page_model,
@@ -81,6 +82,15 @@ def test_one_class_teaches_nothing(spark):
     assert scored.model is None and scored.test_auc is None
 
 
+def test_daily_traffic_is_split_by_score(spark):
+    rows = [fields("robot")] * 3 + [fields("person"), fields("unsure"), fields("person", 86400)]
+    scores = [("robot", 0.9), ("person", 0.1), ("unsure", 0.5)]
+    traffic = robots.people_and_robots(
+        timed_frame(spark, rows), frame(spark, scores, "host string, score double")
+    )
+    assert bag(traffic) == bag([(day(0), 2, 2, 1, 3), (day(1), 1, 1, 0, 0)])
+
+
 @pytest.mark.parametrize("data_dir", ["small_data", "large_data", "odd_data"], indirect=True)
 def test_clusters_are_tight_and_settled(spark, data_dir):
     hosts = learning.host_behavior_clusters(spark, data_dir).toPandas()
@@ -122,6 +132,12 @@ def test_forecast_learns_the_week_from_training_days_alone(spark):
     assert backtest.mean_error == pytest.approx(99 + 5 * sum(week) / 7)
 
 
+def test_a_reset_clock_does_not_drag_the_forecast_to_zero(spark):
+    rows = [request(days=days) for days in [-8000, *range(21), *range(21)]]
+    forecasts = forecast.backtest_sections(requests_frame(spark, rows)).forecasts
+    assert [row.forecast_hits for row in forecasts.collect()] == pytest.approx([2] * 7)
+
+
 def test_nothing_is_forecast_without_training_days(spark):
     assert forecast.backtest_sections(requests_frame(spark, [request()])).forecasts.isEmpty()
 

@@ -1,12 +1,16 @@
 """Streams, batch by batch, with a restart before each batch. The log lines are made up."""
 
+import calendar
 import itertools
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from logtally.jobs.delivery import deliver_logs
 from logtally.sinks.tables import BatchTable, PartitionedTable
+from logtally.sources.logs import stream_logs
 from logtally.sources.streams import stream_log_fields, stream_log_lines
 from logtally.streaming.alerts import ErrorAlerts, ScannerAlerts
 from logtally.streaming.ingest import CleanRequests, LateRequests
@@ -23,6 +27,7 @@ from tests.support import (
     line,
     request,
     requests_frame,
+    write_log,
 )
 
 DAY = 86400
@@ -81,6 +86,32 @@ def test_late_lines_change_an_earlier_days_leader(feed, tmp_path):
     assert untouched == set(tmp_path.glob(f"job/*/date={day(1)}/**/*.parquet"))
 
 
+def test_gzip_logs_can_be_streamed_as_they_land(spark, tmp_path):
+    logs = tmp_path / "logs"
+    job = DeduplicatedHits(spark, tmp_path / "job")
+    write_log(logs / "a b.gz", [line()])
+    query = job.start(stream_logs(spark, logs), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_log(logs / "old" / "nested.gz", [line()])
+        write_log(tmp_path / "copy.gz", [line()])
+        deliver_logs(spark, [tmp_path / "copy.gz"], logs)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(job.result()) == bag([(day(0), "a.example", 1, 1)])
+
+
+def test_a_log_arrives_when_its_file_was_written_however_long_ago(spark, tmp_path):
+    logs, job = tmp_path / "logs", LateRequests(spark, tmp_path / "job")
+    for days in (90, 3):
+        write_log(logs / f"{days}.gz", [line()])
+        written = calendar.timegm(at(days * DAY).timetuple())
+        os.utime(logs / f"{days}.gz", (written, written))
+        job.start(stream_logs(spark, logs)).awaitTermination()
+    assert bag(job.result()) == bag([(day(3), "late", 1, 3), (day(90), "late", 1, 90)])
+
+
 def test_a_request_trends_in_four_windows_even_across_midnight(feed):
     stream = feed(TrendingUrls, k=1)
     assert stream.fields([fields(endpoint="/a")]) == bag(
