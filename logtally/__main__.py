@@ -20,7 +20,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
 
-    spark = SparkSession.builder.appName("logtally").getOrCreate()
+    builder = SparkSession.builder.appName("logtally").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     if options.fetch:
         deliver_logs(spark, options.fetch, options.logs)
     output = "csv" if options.csv else "console"

@@ -1,7 +1,7 @@
 """Look at events in time order without bringing a busy key's events into one task.
 
-Time is cut into blocks, and windows are partitioned by key *and* block. The few events that a
-block needs from its neighbours are copied into it and marked ``borrowed``.
+Time is cut into blocks, and windows are partitioned by key *and* block. Only the few events near
+the ends of a block are brought together with those of other blocks.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import slot_start
+from logtally.functions.clock import MINUTE, slot_start
 
 
 def in_blocks(events: DataFrame, width: int, lookback: int) -> DataFrame:
@@ -35,29 +35,25 @@ def with_neighbours(events: DataFrame, key: str, order: Sequence[str], max_gap:
         max_gap: A neighbour more than this many seconds away is null.
 
     Returns:
-        ``key``, the ``order`` columns, and the two neighbours as structs of those columns.
+        ``events`` with the two neighbours as structs of the ``order`` columns.
     """
-    placed = events.select(
-        key, slot_start(F.col("second"), max_gap).alias("block"), F.struct(*order).alias("event")
-    )
-    ends = placed.groupBy(key, "block").agg(
-        F.min("event").alias("first"), F.max("event").alias("last")
-    )
-    lent = ends.selectExpr(
-        key, f"stack(2, block - {max_gap}, first, block + {max_gap}, last) AS (block, event)"
-    )
-    own_and_lent = placed.withColumn("borrowed", F.lit(False)).unionByName(
-        lent.withColumn("borrowed", F.lit(True))
-    )
-    in_order = Window.partitionBy(key, "block").orderBy(*[f"event.{name}" for name in order])
-    linked = own_and_lent.withColumns(
-        {"previous": F.lag("event").over(in_order), "next": F.lead("event").over(in_order)}
-    )
-    return linked.where("NOT borrowed").selectExpr(
-        key,
-        "event.*",
-        f"if(event.second - previous.second <= {max_gap}, previous, NULL) AS previous",
-        f"if(next.second - event.second <= {max_gap}, next, NULL) AS next",
+    event = F.struct(*order)
+    in_block = Window.partitionBy(key, "block").orderBy(*order)
+    neighbours = {"previous": F.lag(event).over(in_block), "next": F.lead(event).over(in_block)}
+    # The first and last event of each minute still lack a neighbour after the first window. They
+    # move to a common block, null, which so holds at most two rows per minute.
+    return (
+        events.withColumn("block", slot_start(F.col("second"), MINUTE))
+        .withColumns(neighbours)
+        .withColumn("block", F.expr("if(previous IS NULL OR next IS NULL, NULL, block)"))
+        .withColumns({name: F.coalesce(name, found) for name, found in neighbours.items()})
+        .withColumns(
+            {
+                name: F.expr(f"if(abs({name}.second - second) <= {max_gap}, {name}, NULL)")
+                for name in neighbours
+            }
+        )
+        .drop("block")
     )
 
 

@@ -95,11 +95,10 @@ def top_missing_urls(requests: DataFrame, k: int = 3) -> DataFrame:
 
 def top_hosts_by_bytes(requests: DataFrame, k: int = 3) -> DataFrame:
     """Each day's hosts with the most bytes, and their share; null on a day without bytes."""
-    total_bytes = F.sum("content_size")
     usage = requests.groupBy("date", "host").agg(
-        total_bytes.alias("bytes"), F.count("*").alias("hits")
+        F.sum("content_size").alias("bytes"), F.count("*").alias("hits")
     )
-    totals = requests.groupBy("date").agg(total_bytes.alias("day_bytes"))
+    totals = usage.groupBy("date").agg(F.sum("bytes").alias("day_bytes"))
     leaders = join_null_safe(top_rows(usage, ["date"], k, by="bytes"), totals, ["date"])
     return leaders.withColumn("share", F.try_divide("bytes", "day_bytes")).drop("day_bytes")
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from logtally.functions.clock import MINUTE
 from logtally.functions.requests import is_not_found, is_view
 from logtally.functions.urls import url_path
-from logtally.operators.graph import hop_distances, page_rank
+from logtally.graph.distances import hop_distances
+from logtally.graph.pagerank import page_rank
 from logtally.operators.ranking import count_hits
 from logtally.operators.timeline import in_blocks, with_neighbours
 from logtally.reports.sessions import SESSION_GAP
@@ -105,7 +106,7 @@ def broken_link_sources(requests: DataFrame, seconds: int = MINUTE) -> DataFrame
 def _linked_views(requests: DataFrame) -> DataFrame:
     """Views with their neighbours in the visit; equal views are one row with their ``hits``."""
     views = count_hits(page_views(requests), "host", "second", "page")
-    return with_neighbours(views, "host", ["second", "page", "hits"], SESSION_GAP)
+    return with_neighbours(views, "host", ["second", "page"], SESSION_GAP)
 
 
 def _move_edges(requests: DataFrame) -> DataFrame:

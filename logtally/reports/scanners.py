@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.requests import is_not_found
-from logtally.operators.graph import connected_components
+from logtally.graph.components import connected_components
 from logtally.sources.scratch import materialize
 
 

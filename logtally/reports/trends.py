@@ -18,8 +18,8 @@ def rank_movers(requests: DataFrame, k: int = 10) -> DataFrame:
     """
     check_top(k)
     dated = dated_requests(requests)
-    days = dated.select("date").distinct()
-    comparable = days.join(days.select(F.date_add("date", 1).alias("date")), "date")
+    days = dated.select("date").distinct().selectExpr("explode(array(date, date + 1)) AS date")
+    comparable = days.groupBy("date").count().where("count = 2").select("date")
     on_both_days = dense_ranked(daily_hits(dated, "endpoint"), ["date"]).selectExpr(
         "endpoint", "hits", "rank", "stack(2, date, true, date + 1, false) AS (date, today)"
     )

@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import pytest
 
-from logtally.operators.graph import connected_components, hop_distances, page_rank
+from logtally.graph.components import connected_components
+from logtally.graph.distances import hop_distances
+from logtally.graph.pagerank import page_rank
 from logtally.plans.visits import VIEW_TABLES, page_importance
 from tests.support import frame, sql_rows
 
@@ -62,6 +64,23 @@ def test_distances_follow_long_chains_and_shortcuts(spark, seed):
     assert sorted(map(tuple, found.collect())) == sorted(distances_by_hand(edges, 0).items())
 
 
+def test_distances_along_a_very_long_walk_with_detours(spark):
+    dice = random.Random(0)
+    walk = list(pairwise(range(1500)))
+    back = [(target, source) for source, target in walk[700:]]
+    skips = [(node, node + dice.randint(2, 9)) for node in dice.sample(range(1500), 60)]
+    island = list(permutations(range(2000, 2060), 2))
+    edges = walk + back + skips + island
+    found = hop_distances(edge_frame(spark, edges), frame(spark, [(0,)], "node int"))
+    assert sorted(map(tuple, found.collect())) == sorted(distances_by_hand(edges, 0).items())
+
+
+def test_distances_into_a_dense_cluster_behind_a_chain(spark):
+    edges = [*pairwise(range(24)), *permutations(range(23, 40), 2), *pairwise(range(39, 50))]
+    found = hop_distances(edge_frame(spark, edges), frame(spark, [(0,)], "node int"))
+    assert sorted(map(tuple, found.collect())) == sorted(distances_by_hand(edges, 0).items())
+
+
 def test_nothing_is_reached_without_a_start(spark):
     assert hop_distances(edge_frame(spark, [(1, 2)]), frame(spark, [], "node int")).isEmpty()
 
