@@ -1,12 +1,13 @@
 """Hand a finished report to people: on the console or as CSV."""
 
+import re
 from collections.abc import Sequence
 from typing import TextIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from logtally.sources.filesystem import escape_glob
+from logtally.sources.filesystem import escape_glob, file_names, folder_names
 
 # RFC 4180 quoting, which spreadsheets expect: no character but the quote is special, and values
 # are not trimmed.
@@ -17,6 +18,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# What Spark leaves in a CSV folder, also after a write that failed.
+_REPORT_ENTRY = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|__magic.*")
 
 
 def print_report(report: DataFrame, out: TextIO | None = None) -> None:
@@ -35,7 +38,11 @@ def write_csv_report(
     """Write ``report`` in ``order`` into the folder ``path``, replacing an earlier report.
 
     Without ``single_file``, a long report is written in parallel, to files in name order.
+
+    Raises:
+        FileExistsError: Something other than a report is at ``path``. It is left as it is.
     """
+    _check_replaceable(report.sparkSession, path)
     if single_file:
         ordered = report.repartition(1).sortWithinPartitions(*order)
     else:
@@ -46,3 +53,9 @@ def write_csv_report(
 def read_csv_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The rows that ``write_csv_report`` wrote."""
     return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(escape_glob(path), mode="FAILFAST")
+
+
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    for name in (*file_names(spark, path), *folder_names(spark, path)):
+        if not _REPORT_ENTRY.fullmatch(name):
+            raise FileExistsError(f"{path} is not an earlier report: it holds {name}")

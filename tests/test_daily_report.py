@@ -103,6 +103,13 @@ def test_a_second_run_replaces_the_report(spark, folder):
     assert bag(report) == bag([(None, "u.example", 1), (day(0), "b.example", 4)])
 
 
+def test_a_report_replaces_nothing_but_a_report(spark, folder):
+    for path in (folder, folder / "a.gz"):
+        with pytest.raises(FileExistsError):
+            write_csv_report(spark.range(1), str(path), [F.col("id")])
+    assert read_logs(spark, folder).count() == 7
+
+
 @pytest.mark.parametrize("arguments", [("hosts", 0), ("visitors", 3), ("hosts", 3, "pdf")])
 def test_arguments_are_checked_before_reading(spark, tmp_path, arguments):
     with pytest.raises(ValueError):
