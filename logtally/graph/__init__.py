@@ -1,6 +1,6 @@
 """Iterative algorithms on edge tables with non-null ``source`` and ``target`` columns.
 
 Each step is a join followed by an aggregation. A node with very many edges is absorbed by
-partial aggregation and by the skew handling of adaptive joins. Lineage is cut every few steps
-in the shared folder, so a lost executor costs only the work since then.
+partial aggregation and by joining through ``look_up``. Lineage is cut every few steps in the
+shared folder, so a lost executor costs only the work since then.
 """

@@ -1,8 +1,9 @@
 """Connected components."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.operators.joins import look_up
 from logtally.sources.scratch import checkpoint
 
 
@@ -25,19 +26,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to its smallest neighbour instead."""
-    joined = _with_lowest(links, F.col("low"), "left")
+    joined = _with_lowest(links, "low", "left")
     return joined.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    joined = _with_lowest(links, F.col("high"), "inner")
+    joined = _with_lowest(links, "high", "inner")
     return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
-def _with_lowest(links: DataFrame, end: Column, how: str) -> DataFrame:
-    lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    return links.join(lowest, end == F.col("node"), how)
+def _with_lowest(links: DataFrame, end: str, how: str) -> DataFrame:
+    lowest = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return look_up(links, lowest, [end], how)
 
 
 def _only_stars(links: DataFrame) -> bool:

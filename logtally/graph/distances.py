@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.graph.components import connected_components
+from logtally.operators.joins import look_up
 from logtally.sources.filesystem import join_path
 from logtally.sources.scratch import load_table, materialize, save_table, scratch_folder
 
@@ -23,40 +24,37 @@ def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     crawler's walk through numbered pages. There the search doubles its *stride*, the number of
     edges that one step covers, for as long as the table of paths that long stays small.
     """
-    spark = edges.sparkSession
-    folder = scratch_folder(spark, "depths")
-    paths = materialize(edges.selectExpr("source", "target", "1 AS length").distinct(), "paths")
-    frontier = starts.select("node", F.lit(0).alias("depth"))
+    folder = scratch_folder(edges.sparkSession, "depths")
+    # A path of length 0 from each node to itself carries it along once it has been reached.
+    with_loops = "stack(2, source, target, 1, target, target, 0) AS (source, target, length)"
+    paths = edges.selectExpr(with_loops).distinct()
+    found = starts.select("node", F.lit(0).alias("depth")).distinct()
     depth, stride = 0, 1
     while True:
-        depths = range(depth, depth + _STEPS_PER_CHECKPOINT * stride, stride)
-        depth = depths.stop
-        reached = save_table(
-            _search(frontier, paths, depths).withColumn("open", F.col("depth") == depth),
-            join_path(folder, f"up_to={depth}"),
-        )
-        frontier = reached.where("open").drop("open")
+        found = save_table(found, join_path(folder, f"up_to={depth}"))
+        frontier = found.where(F.col("depth") == depth)
         if frontier.isEmpty():
-            stored = load_table(spark, folder, reached.schema)
-            return stored.where("NOT open").select("node", "depth")
-        paths = materialize(paths.join(reached, F.expr("target = node"), "left_anti"), "paths")
+            return load_table(edges.sparkSession, folder, found.schema).select("node", "depth")
+
+        paths = materialize(paths.join(found, F.expr("target = node"), "left_anti"), "paths")
         if depth == _TAIL_DEPTH:
             paths = materialize(_connected_to(frontier, paths), "paths")
         if depth >= _TAIL_DEPTH and _is_thin(paths, stride):
             paths, stride = materialize(_doubled(paths, stride), "paths"), 2 * stride
 
+        found = frontier
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            found, depth = _step(found, paths, depth), depth + stride
+
 
-def _search(reached: DataFrame, paths: DataFrame, depths: range) -> DataFrame:
-    """For each depth in turn, add the ends of the paths that leave the nodes of that depth."""
-    for depth in depths:
-        reached = (
-            reached.join(paths, F.expr(f"node = source AND depth = {depth}"), "left")
-            .selectExpr("stack(2, node, depth, target, depth + length) AS (node, depth)")
-            .where("node IS NOT NULL")
-            .groupBy("node")
-            .agg(F.min("depth").alias("depth"))
-        )
-    return reached
+def _step(found: DataFrame, paths: DataFrame, depth: int) -> DataFrame:
+    """Add the ends of the paths that leave the nodes at ``depth``."""
+    return (
+        look_up(paths, found.withColumnRenamed("node", "source"), ["source"])
+        .where(f"depth = {depth} OR length = 0")
+        .groupBy(F.expr("target AS node"))
+        .agg(F.expr("min(depth + length) AS depth"))
+    )
 
 
 def _connected_to(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.operators.joins import look_up
 from logtally.sources.scratch import checkpoint, materialize
 
 _STEPS_PER_CHECKPOINT = 5
@@ -27,15 +28,16 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     even_share = 1 / max(nodes.count(), 1)
     flows = materialize(_score_flows(edges, nodes, damping, even_share), "flows")
 
-    receiver = F.col("target").alias("id")
+    # What a node receives in one iteration it has to give, as a source, in the next.
+    receiver = F.col("target").alias("source")
     received = F.sum(F.col("score") * F.col("share")).alias("score")
     from_pool = flows.where(F.col("source") == _POOL)
     scores = from_pool.select(receiver, (F.col("share") * even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        scores = scores.join(flows, F.expr("id = source")).groupBy(receiver).agg(received)
+        scores = look_up(flows, scores, ["source"]).groupBy(receiver).agg(received)
         if iteration % _STEPS_PER_CHECKPOINT == 0 and iteration < iterations:
             scores = checkpoint(scores)
-    return scores.join(nodes, "id").select("node", "score")
+    return scores.join(nodes, F.expr("source = id")).select("node", "score")
 
 
 def _score_flows(

@@ -6,6 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.operators.joins import look_up
 from logtally.sinks.tables import PartitionedTable, partitions_of
 
 logger = logging.getLogger(__name__)
@@ -77,7 +78,7 @@ class RetentionPolicy:
         totals = expired.groupBy("date", "endpoint", "status").agg(
             F.count("*").alias("hits"), F.sum("content_size").alias("bytes")
         )
-        self._summaries.replace_partitions(totals.join(stored_since, "date"))
+        self._summaries.replace_partitions(look_up(totals, stored_since, ["date"]))
 
     def _drop_detail(self, dates: list[datetime.date]) -> None:
         partitions = ", ".join(f"PARTITION (date = '{date}')" for date in dates)

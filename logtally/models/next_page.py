@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import to_day
+from logtally.operators.joins import look_up
 from logtally.operators.ranking import count_hits, sum_hits
 from logtally.reports.navigation import page_moves
 from logtally.sources.scratch import checkpoint, materialize
@@ -48,7 +49,7 @@ def guess_next_pages(moves: DataFrame, guesses: int = 3) -> DataFrame:
     popular = sum_hits(moves, "to_page").orderBy(F.desc("hits"), "to_page").take(spare)
 
     own = pairs.selectExpr("from_page", "to_page", "double(hits) AS score")
-    nearby = pages.join(_folder_scores(moves, spare), "folder").drop("folder")
+    nearby = look_up(pages, _folder_scores(moves, spare), ["folder"]).drop("folder")
     sitewide = pages.select(
         "from_page",
         F.posexplode(F.lit([row.to_page for row in popular]).cast("array<string>")),
@@ -81,8 +82,7 @@ def backtest_next_pages(requests: DataFrame, days: int = 7, guesses: int = 3) ->
         F.collect_list("next_page").alias("guessed")
     )
     tested, guessed = (
-        moves.where(is_test)
-        .join(per_page, "from_page")
+        look_up(moves.where(is_test), per_page, ["from_page"])
         .agg(F.sum("hits"), F.expr("sum(if(array_contains(guessed, to_page), hits, 0))"))
         .first()
     )
@@ -100,9 +100,6 @@ def _folder_scores(moves: DataFrame, keep: int) -> DataFrame:
     targets = sum_hits(moves, _folder(), "to_page")
     leaving = sum_hits(moves, _folder()).withColumnRenamed("hits", "leaving")
     most_first = Window.partitionBy("folder").orderBy(F.desc("hits"), "to_page")
-    return (
-        targets.withColumn("place", F.row_number().over(most_first))
-        .where(F.col("place") <= keep)
-        .join(leaving, "folder")
-        .selectExpr("folder", "to_page", f"hits / leaving * {_FOLDER_WEIGHT}D AS score")
-    )
+    best = targets.withColumn("place", F.row_number().over(most_first)).where(f"place <= {keep}")
+    score = F.col("hits") / F.col("leaving") * _FOLDER_WEIGHT
+    return best.join(leaving, "folder").select("folder", "to_page", score.alias("score"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.urls import site_section, url_path
+from logtally.operators.joins import look_up
 from logtally.operators.ranking import count_hits, roll_up_hits, top_rows
 from logtally.sources.scratch import materialize
 
@@ -40,7 +41,7 @@ def learn_routes(requests: DataFrame, min_distinct_slugs: int = 10) -> DataFrame
         array_join(zip_with(split(path, '/'), rules, (segment, rule) ->
             if(array_contains(rule.keywords, segment), segment, nvl(rule.parameter, segment))), '/')
     """)
-    ruled = paths.join(_rules(paths, min_distinct_slugs), _FAMILY)
+    ruled = look_up(paths, _rules(paths, min_distinct_slugs), _FAMILY)
     return ruled.select("path", "hits", template.alias("template"))
 
 
@@ -76,7 +77,7 @@ def _outlined(paths: DataFrame) -> DataFrame:
     placed = paths.withColumn("folder", site_section(F.col("path")))
     folders = placed.groupBy("folder").agg(F.count("*").alias("paths"))
     section = F.when(F.col("paths") >= _MIN_SECTION_PATHS, F.col("folder")).otherwise("")
-    return placed.join(folders, "folder").select(
+    return look_up(placed, folders, ["folder"]).select(
         "path", "hits", section.alias("section"), outline.alias("outline")
     )
 
@@ -102,7 +103,7 @@ def _rules(paths: DataFrame, min_distinct_slugs: int) -> DataFrame:
     keyword = F.when(stands_out & ~F.col("segment").rlike(r"\d"), F.col("segment"))
     rule = F.struct("place", "parameter", "keywords")
     return (
-        values.join(parameters, _POSITION)
+        look_up(values, parameters, _POSITION)
         .groupBy(*_POSITION, "parameter")
         .agg(F.collect_list(keyword).alias("keywords"))
         .groupBy(_FAMILY)

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.operators.joins import look_up
 from logtally.sources.scratch import materialize
 
 
@@ -58,7 +59,7 @@ def _weighted_baskets(members: DataFrame, basket: Sequence[str], needed: int) ->
     """Each distinct sorted list of frequent ``items``, and its ``weight`` in baskets."""
     frequent_items = members.groupBy("item").count().where(F.col("count") >= needed)
     return (
-        members.join(frequent_items, "item", "left_semi")
+        look_up(members, frequent_items, ["item"], "left_semi")
         .groupBy(*basket)
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .where("size(items) > 1")
@@ -90,7 +91,7 @@ def _extend(sets: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     last = f"item_{size - 1}"
     partners = pairs.groupBy("item_1").agg(F.collect_list("item_2")).toDF(last, "partners")
     return (
-        sets.join(partners, last)
+        look_up(sets, partners, [last])
         .withColumn("later", F.array_intersect("later", "partners"))
         .drop("partners")
         .withColumn(f"item_{size}", F.explode("later"))

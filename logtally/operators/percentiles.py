@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.operators.columns import join_null_safe
+from logtally.operators.joins import look_up
 
 _BAND_BITS = 16
 
@@ -37,7 +37,7 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Sequence[
         )
     )
     within_band = Window.partitionBy(key, "band").orderBy(value)
-    positioned = join_null_safe(
+    positioned = look_up(
         histogram.withColumn("through", F.sum("copies").over(within_band)), bands, [key, "band"]
     )
     position = F.col("below") + F.col("through")

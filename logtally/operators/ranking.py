@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.operators.columns import join_null_safe
+from logtally.operators.joins import look_up
 
 
 def check_top(k: int) -> None:
@@ -40,14 +40,14 @@ def roll_up_hits(counts: DataFrame, keys: Sequence[str], members: str) -> DataFr
 
 def dense_ranked(rows: DataFrame, within: Sequence[str], by: str = "hits") -> DataFrame:
     """Add ``rank``, the dense rank of ``by`` in descending order among rows of the same group."""
-    return join_null_safe(rows, _ranked_levels(rows, within, by), [*within, by])
+    return look_up(rows, _ranked_levels(rows, within, by), [*within, by])
 
 
 def top_ranked(rows: DataFrame, within: Sequence[str], k: int, by: str = "hits") -> DataFrame:
     """The rows of ``dense_ranked`` with a rank of ``k`` or better."""
     check_top(k)
     levels = _ranked_levels(rows, within, by).where(F.col("rank") <= k)
-    return join_null_safe(rows, levels, [*within, by])
+    return look_up(rows, levels, [*within, by])
 
 
 def top_rows(rows: DataFrame, within: Sequence[str], k: int, by: str = "hits") -> DataFrame:

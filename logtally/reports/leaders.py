@@ -14,7 +14,8 @@ from logtally.functions.hosts import domain_of, host_name
 from logtally.functions.requests import is_not_found
 from logtally.functions.urls import canonical_path
 from logtally.operators.cleaning import clean_lines, dated_requests
-from logtally.operators.columns import join_null_safe, with_column_once
+from logtally.operators.columns import with_column_once
+from logtally.operators.joins import look_up
 from logtally.operators.parsing import complete_lines
 from logtally.operators.ranking import (
     count_hits,
@@ -84,7 +85,7 @@ def rolling_top_urls(requests: DataFrame, days: int = 7, k: int = 10) -> DataFra
     aged = _hits_by_endpoint(dated).withColumn("age", F.explode(F.lit(list(range(days)))))
     counts = sum_hits(aged, F.date_add("date", "age").alias("date"), "endpoint")
     occurring = dated.select("date").distinct()
-    return top_ranked(counts, ["date"], k).join(occurring, "date")
+    return look_up(top_ranked(counts, ["date"], k), occurring, ["date"])
 
 
 def top_missing_urls(requests: DataFrame, k: int = 3) -> DataFrame:
@@ -99,7 +100,7 @@ def top_hosts_by_bytes(requests: DataFrame, k: int = 3) -> DataFrame:
         F.sum("content_size").alias("bytes"), F.count("*").alias("hits")
     )
     totals = usage.groupBy("date").agg(F.sum("bytes").alias("day_bytes"))
-    leaders = join_null_safe(top_rows(usage, ["date"], k, by="bytes"), totals, ["date"])
+    leaders = look_up(top_rows(usage, ["date"], k, by="bytes"), totals, ["date"])
     return leaders.withColumn("share", F.try_divide("bytes", "day_bytes")).drop("day_bytes")
 
 
@@ -120,9 +121,7 @@ def top_urls_of_top_hosts(requests: DataFrame, hosts: int = 3, urls: int = 3) ->
     """For each day's top ``hosts``, the top ``urls`` that they requested on that day."""
     # Stored first, so that a short list filters the requests before any of them is shuffled.
     leaders = materialize(top_rows(daily_hits(requests, "host"), ["date"], hosts), "top-hosts")
-    theirs = join_null_safe(
-        requests, leaders.withColumnRenamed("hits", "host_hits"), ["date", "host"]
-    )
+    theirs = look_up(requests, leaders.withColumnRenamed("hits", "host_hits"), ["date", "host"])
     counts = count_hits(theirs, "date", "host", "host_hits", "endpoint")
     return top_rows(counts, ["date", "host"], urls)
 

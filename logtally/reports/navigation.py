@@ -13,6 +13,7 @@ from logtally.functions.requests import is_not_found, is_view
 from logtally.functions.urls import url_path
 from logtally.graph.distances import hop_distances
 from logtally.graph.pagerank import page_rank
+from logtally.operators.joins import look_up
 from logtally.operators.ranking import count_hits
 from logtally.operators.timeline import in_blocks, with_neighbours
 from logtally.reports.sessions import SESSION_GAP
@@ -55,7 +56,7 @@ def transitions(requests: DataFrame) -> DataFrame:
     )
     # A join rather than a window, because the home page can lead to most other pages.
     leaving = per_host.groupBy("from_page").agg(F.sum("hits").alias("leaving"))
-    shares = edges.join(leaving, "from_page").withColumn("share", F.expr("moves / leaving"))
+    shares = look_up(edges, leaving, ["from_page"]).withColumn("share", F.expr("moves / leaving"))
     return shares.drop("leaving")
 
 

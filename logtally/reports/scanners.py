@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.requests import is_not_found
 from logtally.graph.components import connected_components
+from logtally.operators.joins import look_up
 from logtally.sources.scratch import materialize
 
 
@@ -40,10 +41,10 @@ def scanner_groups(requests: DataFrame, max_sharing: int = 10) -> DataFrame:
         .agg(F.count("*").alias("sharing"), F.min("host").alias("target"))
         .where(F.col("sharing").between(2, max_sharing))
     )
-    links = probes.join(rare, "endpoint").selectExpr("host AS source", "target")
+    links = look_up(probes, rare, ["endpoint"]).selectExpr("host AS source", "target")
     components = connected_components(links).withColumnRenamed("node", "host")
     grouped = scanners.join(components, "host", "left").select(
         "host", "probes", F.coalesce("component", "host").alias("group_host")
     )
     sizes = grouped.groupBy("group_host").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "group_host").select("host", "probes", "group_host", "group_size")
+    return look_up(grouped, sizes, ["group_host"])

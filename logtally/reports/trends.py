@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.operators.cleaning import dated_requests
+from logtally.operators.joins import look_up
 from logtally.operators.ranking import check_top, daily_hits, dense_ranked, top_rows
 
 
@@ -32,7 +33,7 @@ def rank_movers(requests: DataFrame, k: int = 10) -> DataFrame:
     is_top, was_top = F.col("rank") <= k, F.col("previous_rank") <= k
     movement = F.when(is_top & was_top, "stayed").when(is_top, "entered").otherwise("left")
     movers = compared.where(is_top | was_top).withColumn("movement", movement)
-    return movers.join(comparable, "date")
+    return look_up(movers, comparable, ["date"])
 
 
 def top_host_streaks(requests: DataFrame, k: int = 3) -> DataFrame:

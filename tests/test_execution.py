@@ -1,12 +1,17 @@
 """The properties of query plans that decide whether they work on a large cluster."""
 
 import re
+from functools import partial
 from unittest import mock
 
 import pytest
 
-from logtally import clean_lines, top_hosts
+from logtally import clean_lines, top_hosts, top_urls
+from logtally.models.routes import learn_routes
+from logtally.operators.joins import look_up
 from logtally.plans import rankings, traffic, visits
+from logtally.reports import navigation
+from logtally.sinks.tables import PartitionedTable
 from logtally.sources import scratch
 from logtally.sources.tables import log_lines
 from tests.support import final_plan
@@ -51,6 +56,53 @@ def test_a_busy_host_is_cut_into_time_blocks(spark, small_data, query):
     assert plan.count("FileScan") == 1
 
 
+@pytest.fixture
+def lopsided(spark, settings):
+    """Requests with a hot day and a hot page, under settings that make them count as large."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "40",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        }
+    )
+    return spark.range(60_000, numPartitions=8).selectExpr(
+        "string(id DIV 2) AS host",
+        "'GET' AS method",
+        "if(id % 2 = 0, '/', concat('/', md5(string(id)), '.html')) AS endpoint",
+        "200 AS status",
+        "id AS second",
+        "DATE '2024-03-04' AS date",
+    )
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        top_urls,
+        navigation.transitions,
+        partial(navigation.page_importance, iterations=2),
+        learn_routes,
+    ],
+)
+def test_a_hot_join_key_is_split_over_tasks(lopsided, report):
+    assert "SortMergeJoin(skew=true)" in final_plan(report(lopsided))
+
+
+def test_a_plain_join_with_totals_would_not_be_split(lopsided):
+    totals = lopsided.groupBy("endpoint").count()
+    assert "skew=true" not in final_plan(lopsided.join(totals, "endpoint"))
+    assert "skew=true" in final_plan(look_up(lopsided, totals, ["endpoint"]))
+
+
+def test_a_hot_day_is_written_by_several_tasks(lopsided, tmp_path):
+    table = PartitionedTable(str(tmp_path), "host string, date date")
+    assert table.replace_partitions(lopsided.select("host", "date")) == (60_000, ["2024-03-04"])
+    assert len(list(tmp_path.glob("date=2024-03-04/*.parquet"))) > 1
+
+
 def session_on(master, shared_folder):
     session = mock.Mock()
     session.conf.get.return_value = shared_folder
