@@ -16,7 +16,7 @@ def frequent_sets(
 ) -> DataFrame:
     """The sets of two or three items that enough baskets contain.
 
-    The result is exact, yet no basket is expanded into all its combinations:
+    The result is exact. Four reductions limit the combinations that have to be counted:
 
     * Rare items are removed before a basket is assembled. At most ``mean basket size /
       min_support`` items are frequent, which bounds even a basket that holds every item.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.sources.filesystem import file_size, join_path
+from logtally.sources.scratch import load_table
 
 LOG_LINES_SCHEMA = "line_id bigint, file_name string, arrived_at timestamp_ntz, value string"
 LOG_FIELDS_SCHEMA = (
@@ -54,7 +55,7 @@ def network_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(_table_path(data_dir, name))
+    return load_table(spark, _table_path(data_dir, name), schema)
 
 
 def _table_path(data_dir: str, name: str) -> str:
