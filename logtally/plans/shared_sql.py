@@ -60,16 +60,17 @@ TIMED_TABLE = f"""
 # Defines `sessions` on top of `timed`.
 SESSION_TABLES = f"""{TIMED_TABLE},
     silences AS (
-        SELECT *, tick - lag(tick) OVER (PARTITION BY host ORDER BY tick) AS silence FROM timed
+        SELECT host, tick, tick - lag(tick) OVER (PARTITION BY host ORDER BY tick) AS silence
+        FROM timed GROUP BY host, tick
     ),
     numbered AS (
-        SELECT *, count(*) FILTER (silence IS NULL OR silence > 1800)
-            OVER (PARTITION BY host ORDER BY tick) AS session_number
+        SELECT host, tick, sum(if(silence <= 1800, 0, 1))
+            OVER (PARTITION BY host ORDER BY tick ROWS UNBOUNDED PRECEDING) AS session_number
         FROM silences
     ),
     sessions AS (
         SELECT host, min(clock) AS session_start, max(clock) AS session_end,
             session_number::INTEGER AS session_number, count(*) AS hits,
             count(DISTINCT endpoint) AS endpoints, sum(content_size)::BIGINT AS bytes
-        FROM numbered GROUP BY host, session_number
+        FROM timed JOIN numbered USING (host, tick) GROUP BY host, session_number
     )"""
