@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Iterator
-from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,12 +27,9 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def to_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute, percent-encoded URI."""
     file_system, hadoop_path = resolve(spark, path)
-    return file_system.makeQualified(hadoop_path).toUri().toString()
-
-
-def uri_path(spark: SparkSession, path: str) -> str:
-    """The part of ``to_uri`` after the scheme and authority."""
-    return urlsplit(to_uri(spark, path)).path
+    # Going through text once more turns file:///a into file:/a, as Spark itself writes it.
+    _, qualified = resolve(spark, file_system.makeQualified(hadoop_path).toString())
+    return qualified.toUri().toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

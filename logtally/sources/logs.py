@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from logtally.functions.clock import to_clock
-from logtally.sources.filesystem import escape_glob, exists, join_path, uri_path
+from logtally.sources.filesystem import escape_glob, exists, join_path, to_uri
 from logtally.sources.streams import file_stream_reader
 
 _LOG_NAME = "[^_.]*.gz"
@@ -69,10 +69,11 @@ def _scan(
     if not exists(spark, folder):
         raise NoLogsError(f"No folder {folder}")
     # A recursive lookup stops Spark from taking a subfolder named like `a=b` for a partition.
-    # The filter on the path then leaves out the nested files before any is opened.
+    # The filter then leaves out the nested files before any is opened. Spark checks it again for
+    # every line, so it compares just the length of the path that leads up to the name.
     files = reader.load(escape_glob(folder), pathGlobFilter=_LOG_NAME, recursiveFileLookup=True)
-    parent = F.regexp_extract("_metadata.file_path", "^[^:]+:(?://[^/]*+)?+(.*)/", 1)
-    return files.where(parent == uri_path(spark, folder).rstrip("/"))
+    up_to_name = F.octet_length("_metadata.file_path") - F.octet_length("_metadata.file_name")
+    return files.where(up_to_name == len(join_path(to_uri(spark, folder), "").encode()))
 
 
 def _lines(text: DataFrame, total_bytes: int, largest_bytes: int) -> DataFrame:

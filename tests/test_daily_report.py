@@ -33,6 +33,21 @@ def test_only_logs_directly_in_the_folder_are_read(spark, folder):
     assert dict(counts.collect()) == {"a.gz": 5, "b c+d.gz": 2}
 
 
+@pytest.mark.parametrize("spelling", ["{}/", "file:{}", "file://{}", "{}/../é"])
+def test_a_folder_may_be_spelled_in_any_way(spark, tmp_path, spelling):
+    write_log(tmp_path / "é" / "a.gz", ["kept"])
+    write_log(tmp_path / "é" / "b" / "a.gz", ["passed over"])
+    assert rows_of(read_logs(spark, spelling.format(tmp_path / "é"))) == [("a.gz", "kept")]
+
+
+def test_a_folder_on_a_file_system_with_an_authority(spark, tmp_path):
+    write_log(tmp_path / "a.gz", ["kept"])
+    write_log(tmp_path / "logs" / "a.gz", ["passed over"])
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.site.link./logs", tmp_path.as_uri())
+    assert rows_of(read_logs(spark, "viewfs://site/logs")) == [("a.gz", "kept")]
+
+
 def test_line_ends_are_stripped_and_nothing_else(spark, tmp_path):
     (tmp_path / "a.gz").write_bytes(gzip.compress(" é\t\r\n\nlast".encode()))
     assert [row.value for row in read_logs(spark, tmp_path).collect()] == [" é\t", "", "last"]
