@@ -28,7 +28,7 @@ def deliver_logs(spark: SparkSession, sources: Iterable[str], log_folder: str) -
 
     A file whose name is already in the folder is skipped, so a delivery can be repeated. The
     executors do the copying, each under a hidden name that is changed only once the copy is
-    complete, so a report never reads half a file.
+    complete, so a report never reads half a file. A failed copy leaves its hidden file behind.
 
     Args:
         spark: The session to run in.

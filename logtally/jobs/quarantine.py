@@ -3,7 +3,8 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from logtally.jobs.loading import ReconciliationError
 from logtally.operators.cleaning import clean_lines
@@ -29,11 +30,13 @@ def quarantine_lines(lines: DataFrame, folder: str) -> SortedLines:
     Raises:
         ReconciliationError: The two tables do not add up to ``lines``.
     """
-    incomplete = audited_lines(lines, keep_line=True).where("missing <> ''").drop(*FIELDS)
+    seen = Observation()
+    counted = lines.observe(seen, F.count("*").alias("lines"))
+    incomplete = audited_lines(counted, keep_line=True).where("missing <> ''").drop(*FIELDS)
     rejected = save_table(incomplete, join_path(folder, "rejected"))
     requests = save_table(clean_lines(lines), join_path(folder, "requests"))
 
-    read, kept, dropped = lines.count(), requests.count(), rejected.count()
+    read, kept, dropped = seen.get["lines"], requests.count(), rejected.count()
     if kept + dropped != read:
         raise ReconciliationError(f"Of {read} lines, {kept} were kept and {dropped} rejected")
     logger.info("%d of %d lines quarantined in %s", dropped, read, folder)

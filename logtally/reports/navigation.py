@@ -17,6 +17,7 @@ from logtally.operators.joins import look_up
 from logtally.operators.ranking import count_hits
 from logtally.operators.timeline import in_blocks, with_neighbours
 from logtally.reports.sessions import SESSION_GAP
+from logtally.sources.scratch import materialize
 
 HOME_PAGE = "/"
 
@@ -68,7 +69,8 @@ def page_importance(requests: DataFrame, iterations: int = 20) -> DataFrame:
 
 def click_depths(requests: DataFrame, start: str = HOME_PAGE) -> DataFrame:
     """Per page, its views and the fewest moves that lead to it from ``start``; null if none do."""
-    pages = page_views(requests).groupBy("page").agg(F.count("*").alias("views"))
+    views = page_views(requests).groupBy("page").agg(F.count("*").alias("views"))
+    pages = materialize(views, "pages")
     starts = pages.where(F.col("page") == start).selectExpr("page AS node")
     depths = hop_distances(_move_edges(requests), starts).withColumnRenamed("node", "page")
     return pages.join(depths, "page", "left")
