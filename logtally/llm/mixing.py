@@ -137,7 +137,8 @@ def _targets(
             "array_append(sums, sums[i - 1] + (weights[i - 1] + weights[i]) / 2)) AS demand",
         )
     )
-    weight, cap = F.array_max("demand"), F.col("source_size") * max_epochs
+    weight = F.array_max("demand") / (F.size("weights") - 1)
+    cap = F.col("source_size") * max_epochs
     by_fullness = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
     full = F.sum(cap).over(by_fullness) - cap
     sharing = F.sum(weight).over(Window.partitionBy()) - F.sum(weight).over(by_fullness) + weight
