@@ -26,7 +26,15 @@ def main(argv: Sequence[str] | None = None) -> int:
         deliver_logs(spark, options.fetch, options.logs)
     output = "csv" if options.csv else "console"
     try:
-        run = run_report(spark, options.logs, options.kind, options.top, output, options.reports)
+        run = run_report(
+            spark,
+            options.logs,
+            options.kind,
+            options.top,
+            output,
+            options.reports,
+            spread=options.spread,
+        )
     except NoLogsError as error:
         logger.error("%s", error)
         return 1
@@ -44,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--fetch", action="append", metavar="URL", help="first copy this log into the folder")
     add("--csv", action="store_true", help="save the report instead of printing it")
     add("--reports", metavar="FOLDER", help="where to save it (default: the log folder)")
+    add("--spread", type=_positive, metavar="TASKS", help="parse a few large logs in so many tasks")
     return parser
 
 

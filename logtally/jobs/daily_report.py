@@ -13,7 +13,7 @@ from logtally.operators.cleaning import clean_lines, with_date
 from logtally.operators.parsing import audited_lines
 from logtally.operators.quality import CleaningSummary, summarize_counts
 from logtally.operators.ranking import check_top, count_hits, daily_hits, report_order, top_rows
-from logtally.sinks.reports import print_report, read_csv_report, write_csv_report
+from logtally.sinks.reports import print_figures, print_report, read_csv_report, write_csv_report
 from logtally.sources.filesystem import join_path
 from logtally.sources.logs import read_logs
 from logtally.sources.scratch import cached, checkpoint
@@ -42,11 +42,12 @@ def run_report(
     output: str = "console",
     report_folder: str | None = None,
     single_file: bool = True,
+    spread: int | None = None,
 ) -> ReportRun:
     """Report each day's ``k`` highest hit counts over all logs in a folder, ties included.
 
     The logs are read once: a single aggregation counts the hits of the lines that are kept and
-    the missing fields of those that are not.
+    the missing fields of those that are not. What cleaning cost is shown on standard error.
 
     Args:
         spark: The session to run in.
@@ -57,6 +58,7 @@ def run_report(
             replacing an earlier report of that name.
         report_folder: Where the CSV report goes; by default into the log folder.
         single_file: Whether the CSV report must be one file.
+        spread: The number of tasks that parse the lines, if a few large files hold most of them.
 
     Raises:
         ValueError: An argument is not valid. This is checked before anything is read.
@@ -69,9 +71,9 @@ def run_report(
         raise ValueError(f"The output must be one of {list(OUTPUTS)}, not {output!r}")
 
     key = REPORT_KEYS[kind]
-    with cached(_tally(read_logs(spark, log_folder), key)) as tally:
+    with cached(_tally(read_logs(spark, log_folder, spread), key)) as tally:
         cleaning = summarize_counts(tally, F.col("hits"))
-        logger.info("%s: %s", log_folder, cleaning)
+        print_figures(cleaning)
         leaders = top_rows(tally.where("missing = ''").drop("missing"), ["date"], k)
         if output == "console":
             report = checkpoint(leaders.orderBy(report_order(key)))

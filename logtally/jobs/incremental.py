@@ -8,10 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.operators.cleaning import clean_lines
+from logtally.operators.cleaning import fill_missing, with_date
+from logtally.operators.parsing import audited_lines
 from logtally.sinks.tables import BatchTable
 from logtally.sources.filesystem import join_path
 from logtally.sources.logs import list_logs, read_listed_logs
+from logtally.sources.scratch import cached, materialize
 from logtally.sources.tables import REQUESTS_SCHEMA
 
 logger = logging.getLogger(__name__)
@@ -19,23 +21,26 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PendingLoad:
-    """Files whose requests are stored but which are not recorded yet, and their lines."""
+    """Files whose requests are stored but which are not recorded yet, each with its ``lines``."""
 
     batch_id: int
-    file_names: list[str]
-    lines: DataFrame
+    file_count: int
+    files: DataFrame
 
 
 class IncrementalLoader:
     """Appends the requests of each log file to a stored table exactly once.
 
-    A run stores its requests as the batch after the last recorded one, and then records its
-    files. If it stops in between, the next run arrives at the same batch number and replaces
-    the unrecorded rows. Files are known by name, so a renamed copy is loaded again. There must
-    be one run at a time.
+    A run takes the new files in batches of ``files_per_batch`` until none is left. It stores a
+    batch's requests under the number after the last recorded one, and then records its files. If
+    it stops in between, the next run arrives at the same number and replaces the unrecorded rows.
+    Files are known by name, so a renamed copy is loaded again. There must be one run at a time.
     """
 
-    def __init__(self, spark: SparkSession, log_folder: str, store_folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, log_folder: str, store_folder: str, files_per_batch: int = 10_000
+    ) -> None:
+        self._files_per_batch = files_per_batch
         self._spark = spark
         self._log_folder = log_folder
         self._requests = BatchTable(
@@ -47,38 +52,37 @@ class IncrementalLoader:
 
     def run(self, run_date: datetime.date) -> int:
         """Load the files that are not recorded yet and return how many there were."""
-        load = self.store_requests()
-        if load is None:
-            return 0
-        self.record_files(load, run_date)
-        return len(load.file_names)
+        loaded = 0
+        while load := self.store_requests():
+            self.record_files(load, run_date)
+            loaded += load.file_count
+            if load.file_count < self._files_per_batch:
+                break
+        return loaded
 
     def store_requests(self) -> PendingLoad | None:
-        """The first half of a run: store the requests of the new files, if there are any."""
+        """The first half of a batch: store the requests of the next new files, if there are any."""
         recorded = self._files.read(self._spark)
         new = list_logs(self._spark, self._log_folder).join(recorded, "file_name", "left_anti")
-        sizes = dict(new.collect())
-        if not sizes:
+        names = [file.file_name for file in new.orderBy("file_name").take(self._files_per_batch)]
+        if not names:
             return None
-        lines = read_listed_logs(self._spark, self._log_folder, sizes)
-        load = PendingLoad(self._next_batch_id(), list(sizes), lines)
-        self._requests.write_batch(clean_lines(lines), load.batch_id)
-        return load
+        batch_id = self._next_batch_id()
+        # Adding the bare names also records the files that hold no line.
+        bare = self._spark.createDataFrame(pa.table({"file_name": names})).selectExpr("*", "0")
+        with cached(audited_lines(read_listed_logs(self._spark, self._log_folder, names))) as lines:
+            requests = with_date(fill_missing(lines.where("missing = ''"), "content_size"))
+            self._requests.write_batch(requests, batch_id)
+            ticks = lines.selectExpr("file_name", "1 AS lines").union(bare)
+            files = ticks.groupBy("file_name").agg(F.sum("lines").alias("lines"))
+            return PendingLoad(batch_id, len(names), materialize(files, "loaded-files"))
 
     def record_files(self, load: PendingLoad, run_date: datetime.date) -> None:
-        """The second half of a run: record the files, which makes their requests count."""
-        # Adding the bare names also records the files that hold no line.
-        names = self._spark.createDataFrame(pa.table({"file_name": load.file_names}))
-        ticks = load.lines.selectExpr("file_name", "1 AS lines")
-        record = (
-            ticks.unionByName(names.selectExpr("file_name", "0 AS lines"))
-            .groupBy("file_name")
-            .agg(F.sum("lines").alias("lines"))
-            .withColumn("run_date", F.lit(run_date))
-        )
-        # One file, so that a run's record appears whole or not at all.
-        self._files.write_batch(record.repartition(1), load.batch_id)
-        logger.info("%s: %d new files loaded", self._log_folder, len(load.file_names))
+        """The second half of a batch: record the files, which makes their requests count."""
+        # One file, so that a batch's record appears whole or not at all.
+        record = load.files.withColumn("run_date", F.lit(run_date)).coalesce(1)
+        self._files.write_batch(record, load.batch_id)
+        logger.info("%s: %d new files loaded", self._log_folder, load.file_count)
 
     def requests(self) -> DataFrame:
         """The requests of all recorded files, each with its ``file_name``."""

@@ -1,7 +1,5 @@
 """Splitting lines into fields, cleaning them, and accounting for the losses."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +8,9 @@ from logtally.functions.clock import log_clock
 from logtally.operators import cleaning, quality
 from logtally.operators.parsing import FIELDS, parse_lines
 from logtally.plans.shared_sql import CLOCK, COMPLETE, LINE_TABLES
+from logtally.sinks.reports import print_figures
 from logtally.sources.tables import log_fields, log_lines
 
-logger = logging.getLogger(__name__)
-
 
 def extract_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's host."""
@@ -78,9 +75,9 @@ CLEAN_REQUESTS_SQL = f"""
 
 
 def clean_extracted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean, dated requests of the split fields. What cleaning costs is logged."""
+    """The clean, dated requests of the split fields. What cleaning costs is shown."""
     rows = log_fields(spark, data_dir)
-    logger.info("%s", quality.summarize_cleaning(rows))
+    print_figures(quality.summarize_cleaning(rows))
     return cleaning.clean_fields(rows)
 
 

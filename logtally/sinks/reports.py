@@ -1,6 +1,7 @@
 """Hand a finished report to people: on the console or as CSV."""
 
 import re
+import sys
 from collections.abc import Sequence
 from typing import TextIO
 
@@ -22,6 +23,11 @@ _CSV_OPTIONS = {
 _REPORT_ENTRY = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|__magic.*")
 
 
+def print_figures(figures: object) -> None:
+    """Show what a run measured. It goes to standard error, so that a printed report stays clean."""
+    print(figures, file=sys.stderr)
+
+
 def print_report(report: DataFrame, out: TextIO | None = None) -> None:
     """Print a header and every row in full, tab-separated and in the report's order.
 

@@ -38,14 +38,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The number of bytes in the file at ``path``; none if it is a folder or does not exist."""
-    file_system, hadoop_path = resolve(spark, path)
-    if not file_system.isFile(hadoop_path):
-        return None
-    return file_system.getFileStatus(hadoop_path).getLen()
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it exists."""
     file_system, hadoop_path = resolve(spark, path)

@@ -4,7 +4,7 @@ A *log* is a file directly in the folder whose name ends in ``.gz`` and starts w
 nor ``.``. Other files and all subfolders, such as earlier reports, are passed over.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,11 @@ from logtally.sources.filesystem import escape_glob, exists, join_path, to_uri
 from logtally.sources.streams import file_stream_reader
 
 _LOG_NAME = "[^_.]*.gz"
-# About a million lines. Below this, shuffling a file's lines cannot pay off.
-_MIN_BYTES_TO_SPREAD = 8 * 1024 * 1024
+# Hadoop's default for local files derives a checksum file's name, and fails on a colon in it.
+_LOCAL_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _CHUNK_BITS = 6
 
 
@@ -30,22 +33,28 @@ def list_logs(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(_file_name(), F.col("length").alias("size"))
 
 
-def read_logs(spark: SparkSession, folder: str) -> DataFrame:
+def read_logs(spark: SparkSession, folder: str, spread: int | None = None) -> DataFrame:
     """``file_name`` and ``value`` for each line of each log in ``folder``, blank lines included.
 
+    Gzip cannot be split, so one task unpacks a whole file. Parsing costs far more than unpacking,
+    so if there are fewer files than cores, ``spread`` the lines over that number of tasks.
+
     Raises:
         NoLogsError: The folder does not exist or holds no log.
     """
-    total, largest = list_logs(spark, folder).agg(F.sum("size"), F.max("size")).first()
-    if total is None:
+    lines = _scan(spark, spark.read.format("text"), folder).select(_file_name(), "value")
+    if lines.isEmpty() and list_logs(spark, folder).isEmpty():
         raise NoLogsError(f"No *.gz log in {folder}")
-    return _lines(_scan(spark, spark.read.format("text"), folder), total, largest)
+    # Dealing lines out by position needs no sort, unlike a plain repartition, and separates equal
+    # lines, unlike a hash. A retried task reads the same lines in the same order.
+    chunk = F.shiftright(F.monotonically_increasing_id(), _CHUNK_BITS)
+    return lines.repartition(spread, chunk) if spread else lines
 
 
-def read_listed_logs(spark: SparkSession, folder: str, sizes: Mapping[str, int]) -> DataFrame:
-    """Like ``read_logs``, for one or more of the files from ``list_logs``, given name to size."""
-    text = spark.read.text([escape_glob(join_path(folder, name)) for name in sizes])
-    return _lines(text, sum(sizes.values()), max(sizes.values()))
+def read_listed_logs(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
+    """Like ``read_logs``, for one or more of the files from ``list_logs``."""
+    paths = [escape_glob(join_path(folder, name)) for name in names]
+    return spark.read.options(**_LOCAL_FILES).text(paths).select(_file_name(), "value")
 
 
 def stream_logs(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
@@ -71,30 +80,13 @@ def _scan(
     # A recursive lookup stops Spark from taking a subfolder named like `a=b` for a partition.
     # The filter then leaves out the nested files before any is opened. Spark checks it again for
     # every line, so it compares just the length of the path that leads up to the name.
-    files = reader.load(escape_glob(folder), pathGlobFilter=_LOG_NAME, recursiveFileLookup=True)
+    files = reader.load(
+        escape_glob(folder), pathGlobFilter=_LOG_NAME, recursiveFileLookup=True, **_LOCAL_FILES
+    )
     up_to_name = F.octet_length("_metadata.file_path") - F.octet_length("_metadata.file_name")
     return files.where(up_to_name == len(join_path(to_uri(spark, folder), "").encode()))
 
 
-def _lines(text: DataFrame, total_bytes: int, largest_bytes: int) -> DataFrame:
-    """Select the lines, and spread those of outsized files over the cluster.
-
-    Gzip cannot be split, so one task must unpack a whole file. Parsing costs far more than
-    unpacking, so a file that exceeds one core's share of the work hands its lines to all cores.
-    """
-    cores = text.sparkSession.sparkContext.defaultParallelism
-    fair_share = max(total_bytes // cores, _MIN_BYTES_TO_SPREAD)
-    columns = [_file_name(), "value"]
-    if largest_bytes <= fair_share:
-        return text.select(columns)
-    outsized = F.col("_metadata.file_size") > fair_share
-    # Dealing lines out by position needs no sort, unlike a plain repartition, and separates equal
-    # lines, unlike a hash. A retried task reads the same lines in the same order.
-    chunk = F.shiftright(F.monotonically_increasing_id(), _CHUNK_BITS)
-    spread = text.where(outsized).select(columns).repartition(cores, chunk)
-    return text.where(~outsized).select(columns).unionByName(spread)
-
-
 def _file_name() -> Column:
     # Spark reports the name as in a URI, where a space is %20 but a plus sign is itself.
     name = F.col("_metadata.file_name")

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import io
 from itertools import product
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logtally import cached_requests, read_logs, run_report
 from logtally.__main__ import main
+from logtally.jobs import delivery
 from logtally.jobs.daily_report import all_reports
 from logtally.jobs.delivery import deliver_logs
 from logtally.sinks.reports import read_csv_report, write_csv_report
@@ -61,15 +63,40 @@ def test_a_folder_without_logs_is_an_error(spark, tmp_path):
             read_logs(spark, path)
 
 
-def test_an_outsized_file_is_spread_over_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(logs, "_MIN_BYTES_TO_SPREAD", 0)
+def test_a_local_file_may_have_a_colon_in_its_name(spark, tmp_path):
+    write_log(tmp_path / "b-10:00.gz", ["kept"])
+    listed = logs.read_listed_logs(spark, tmp_path, ["b-10:00.gz"])
+    assert rows_of(read_logs(spark, tmp_path)) == rows_of(listed) == [("b-10:00.gz", "kept")]
+
+
+def test_what_cleaning_cost_is_shown(spark, folder, capsys):
+    run_report(spark, folder, "hosts", 1, "csv")
+    shown = "7 rows before cleaning, 5 after, 2 dropped; missing values: host 2, time 1, method 1"
+    assert shown in capsys.readouterr().err
+
+
+def test_only_a_complete_download_is_delivered(spark, tmp_path, monkeypatch):
+    def urlopen(url, timeout):
+        response = io.BytesIO(gzip.compress(url.encode()))
+        response.length = 7 if "cut" in url else 0
+        return response
+
+    monkeypatch.setattr(delivery, "urlopen", urlopen)
+    urls = {"a b.gz": "https://logs.example/a%20b.gz?x=1", "c.gz": "ftp://logs.example/c.gz"}
+    assert deliver_logs(spark, urls.values(), tmp_path) == list(urls)
+    with pytest.raises(Exception, match="cut off"):
+        deliver_logs(spark, ["http://logs.example/cut.gz"], tmp_path)
+    assert dict(rows_of(read_logs(spark, tmp_path))) == urls
+
+
+def test_an_outsized_file_is_spread_over_tasks(spark, tmp_path):
     big = [line(seconds=second) for second in range(5000)]
     write_log(tmp_path / "big.gz", big)
     write_log(tmp_path / "small.gz", ["x"])
-    lines = read_logs(spark, tmp_path)
+    lines = read_logs(spark, tmp_path, spread=6)
     assert bag(lines) == bag([("big.gz", value) for value in big] + [("small.gz", "x")])
     tasks = lines.withColumn("task", F.spark_partition_id()).where("file_name = 'big.gz'")
-    assert tasks.select("task").distinct().count() == spark.sparkContext.defaultParallelism
+    assert tasks.select("task").distinct().count() == 6
 
 
 def test_console_report_prints_every_row_in_order(spark, folder, capsys):
