@@ -13,6 +13,15 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """``rows`` in a form that later steps cannot reach into, such as an aggregate to share.
+
+    Spark reuses a shuffle only between branches that are identical up to it, but each branch would
+    push its own filters and columns down into it. They cannot pass a generator.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def quoted(name: str) -> str:
     """A column name in the form that Spark takes literally, dots included."""
     return "`" + name.replace("`", "``") + "`"

@@ -9,8 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.operators.columns import computed_once
 from logtally.operators.joins import look_up
 
+# Groups share this many floors, which bounds what every task is sent however many groups there are.
+_FLOORS = 4096
+
 
 def check_top(k: int) -> None:
     """Raise ``ValueError`` unless ``k`` asks for at least one rank."""
@@ -47,7 +51,7 @@ def top_ranked(rows: DataFrame, within: Sequence[str], k: int, by: str = "hits")
     """The rows of ``dense_ranked`` with a rank of ``k`` or better."""
     check_top(k)
     levels = _ranked_levels(rows, within, by).where(F.col("rank") <= k)
-    return look_up(rows, levels, [*within, by])
+    return look_up(rows.where(_may_reach(levels, within, by)), levels, [*within, by])
 
 
 def top_rows(rows: DataFrame, within: Sequence[str], k: int, by: str = "hits") -> DataFrame:
@@ -74,3 +78,17 @@ def _ranked_levels(rows: DataFrame, within: Sequence[str], by: str) -> DataFrame
     """
     order = Window.partitionBy(*within).orderBy(F.desc(by))
     return rows.select(*within, by).distinct().withColumn("rank", F.dense_rank().over(order))
+
+
+def _may_reach(levels: DataFrame, within: Sequence[str], by: str) -> Column:
+    """False for the rows below all ``levels`` of their group, so that only contenders are shuffled.
+
+    Groups whose hashes collide share the lowest of their floors, which loses no row.
+    """
+    slot = F.pmod(F.hash(*within), F.lit(_FLOORS))
+    lowest = levels.groupBy(slot.alias("slot")).agg(F.min(by).alias("floor"))
+    by_slot = lowest.agg(F.expr("map_from_entries(collect_list((slot, floor))) AS floors"))
+    floors = computed_once(by_slot).selectExpr(
+        f"transform(sequence(0, {_FLOORS - 1}), slot -> floors[slot])"
+    )
+    return F.coalesce(F.col(by) >= F.get(floors.scalar(), slot), F.lit(True))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from logtally.functions.clock import DAY, MINUTE, slot_start, to_clock
 from logtally.functions.requests import is_server_error
+from logtally.operators.columns import computed_once
+from logtally.operators.joins import look_up
 from logtally.operators.ranking import count_hits
 from logtally.operators.timeline import number_runs, span_bounds
 
@@ -17,11 +19,9 @@ def error_episodes(
     A slot without requests ends an episode. ``hosts_affected`` counts the hosts with an error.
     """
     # All requests that did not fail share one row per slot, whose host is null.
-    counts = count_hits(
-        requests,
-        slot_start(F.col("second"), slot).alias("first"),
-        F.when(is_server_error(), F.col("host")).alias("failed_host"),
-    )
+    start = slot_start(F.col("second"), slot).alias("first")
+    failed_host = F.when(is_server_error(), F.col("host")).alias("failed_host")
+    counts = computed_once(count_hits(requests, start, failed_host))
     bad_slots = (
         counts.groupBy("first")
         .agg(
@@ -41,9 +41,7 @@ def error_episodes(
         F.sum("errors").over(episode).alias("errors"),
     )
     return (
-        counts.where("failed_host IS NOT NULL")
-        .drop("hits")
-        .join(episodes, "first")
+        look_up(counts.where("failed_host IS NOT NULL").drop("hits"), episodes, ["first"])
         .groupBy("episode_start", "episode_end", "hits", "errors")
         .agg(F.count_distinct("failed_host").alias("hosts_affected"))
     )

@@ -14,7 +14,7 @@ from logtally.functions.hosts import domain_of, host_name
 from logtally.functions.requests import is_not_found
 from logtally.functions.urls import canonical_path
 from logtally.operators.cleaning import clean_lines, dated_requests
-from logtally.operators.columns import with_column_once
+from logtally.operators.columns import computed_once, with_column_once
 from logtally.operators.joins import look_up
 from logtally.operators.parsing import complete_lines
 from logtally.operators.ranking import (
@@ -96,9 +96,8 @@ def top_missing_urls(requests: DataFrame, k: int = 3) -> DataFrame:
 
 def top_hosts_by_bytes(requests: DataFrame, k: int = 3) -> DataFrame:
     """Each day's hosts with the most bytes, and their share; null on a day without bytes."""
-    usage = requests.groupBy("date", "host").agg(
-        F.sum("content_size").alias("bytes"), F.count("*").alias("hits")
-    )
+    measures = F.sum("content_size").alias("bytes"), F.count("*").alias("hits")
+    usage = computed_once(requests.groupBy("date", "host").agg(*measures))
     totals = usage.groupBy("date").agg(F.sum("bytes").alias("day_bytes"))
     leaders = look_up(top_rows(usage, ["date"], k, by="bytes"), totals, ["date"])
     return leaders.withColumn("share", F.try_divide("bytes", "day_bytes")).drop("day_bytes")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.functions.text import digest
 from logtally.operators.cleaning import fill_missing, with_date
 from logtally.operators.columns import with_column_once
 from logtally.operators.overlap import overlapping_sets
@@ -40,8 +41,8 @@ def overlapping_files(lines: DataFrame, min_share: float = 0.5) -> DataFrame:
     A file's content is the set of its lines that cleaning keeps. A pair is reported if the two
     share at least ``min_share`` of the smaller content.
     """
-    kept = complete_lines(lines, keep_line=True)
-    return overlapping_sets(kept, "file_name", "value", min_share).selectExpr(
+    kept = complete_lines(lines, keep_line=True).withColumn("line", digest(F.col("value")))
+    return overlapping_sets(kept, "file_name", "line", min_share).selectExpr(
         "name_a AS file_a",
         "name_b AS file_b",
         "size_a AS lines_a",

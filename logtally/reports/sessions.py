@@ -1,10 +1,12 @@
 """Group each host's ``timed_requests`` into sessions that end after a silence."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import MINUTE, slot_start, to_clock
-from logtally.operators.timeline import number_runs
+from logtally.operators.columns import computed_once
+from logtally.operators.joins import look_up
+from logtally.operators.timeline import number_runs, span_bounds
 
 SESSION_GAP = 30 * MINUTE
 
@@ -15,35 +17,32 @@ def host_sessions(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     Midnight ends nothing. A proxy's session can hold a large part of all requests, so no step
     gathers a session's requests: its endpoints are counted by a distinct aggregation.
     """
-    session = Window.partitionBy("host", "run")
-    session_of_slot = number_runs(session_fragments(requests, gap), ["host"], gap).select(
-        "host",
-        "slot",
-        F.col("run").cast("int").alias("session_number"),
-        *[total.over(session).alias(name) for name, total in _totals().items()],
-    )
+    visits = computed_once(requests.groupBy("host", _slot(gap), "endpoint").agg(*_measures()))
+    totals = [total.alias(name) for name, total in _totals().items()]
     return (
-        requests.select("host", _slot(gap), "endpoint")
-        .distinct()
-        .join(session_of_slot, ["host", "slot"])
-        .groupBy("host", "session_number", *_totals())
-        .agg(F.count_distinct("endpoint").alias("endpoints"))
+        with_session_number(visits, gap)
+        .groupBy("host", "session_number")
+        .agg(*totals, F.count_distinct("endpoint").alias("endpoints"))
         .select("host", *session_clocks(), "session_number", "hits", "endpoints", "bytes")
     )
 
 
+def with_session_number(parts: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Add ``session_number``, from 1 for each host, to parts of the ``session_fragments``."""
+    fragments = parts.groupBy("host", "slot").agg(*span_bounds())
+    numbers = number_runs(fragments, ["host"], gap).selectExpr(
+        "host", "slot", "int(run) AS session_number"
+    )
+    return look_up(parts, numbers, ["host", "slot"])
+
+
 def session_fragments(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Per host and slot of ``gap`` seconds: ``first`` and ``last`` second, hits and bytes.
 
     No session can end inside such a slot, so these fragments are all it takes to find sessions,
     and the calendar limits their number for even the busiest host.
     """
-    return requests.groupBy("host", _slot(gap)).agg(
-        F.min("second").alias("first"),
-        F.max("second").alias("last"),
-        F.count("*").alias("hits"),
-        F.sum("content_size").alias("bytes"),
-    )
+    return requests.groupBy("host", _slot(gap)).agg(*_measures())
 
 
 def join_fragments(fragments: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -64,6 +63,15 @@ def _slot(gap: int) -> Column:
     return slot_start(F.col("second"), gap).alias("slot")
 
 
+def _measures() -> list[Column]:
+    return [
+        F.min("second").alias("first"),
+        F.max("second").alias("last"),
+        F.count("*").alias("hits"),
+        F.sum("content_size").alias("bytes"),
+    ]
+
+
 def _totals() -> dict[str, Column]:
     """How the columns of fragments combine into those of their session."""
     return {

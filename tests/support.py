@@ -3,6 +3,7 @@
 import datetime
 import gzip
 import io
+import re
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -18,6 +19,8 @@ from logtally.operators.cleaning import timed_requests
 from logtally.sources.tables import LOG_FIELDS_SCHEMA, REQUESTS_SCHEMA
 
 TABLES = ("log_lines", "log_fields", "request_archive", "host_labels", "network_blocks")
+# DuckDB's names of the types that Spark calls differently.
+SQL_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 START = datetime.datetime(2024, 3, 4)
 
 
@@ -99,7 +102,8 @@ def sql_rows(data_dir, sql):
 
 def assert_matches_sql(result, data_dir, sql):
     expected = duck(data_dir).sql(sql)
-    assert result.columns == list(expected.columns)
+    types = (str(kind).lower() for kind in expected.types)
+    assert result.dtypes == list(zip(expected.columns, (SQL_TYPES.get(t, t) for t in types)))
     actual_rows, expected_rows = bag(result), bag(expected.fetchall())
     unexpected, absent = list(actual_rows - expected_rows), list(expected_rows - actual_rows)
     assert not (unexpected or absent), f"unexpected {unexpected[:5]}, absent {absent[:5]}"
@@ -110,7 +114,8 @@ def final_plan(result):
     result.collect()
     with redirect_stdout(io.StringIO()) as text:
         result.explain()
-    return text.getvalue().partition("\n+- == Initial Plan ==")[0]
+    # The plan and each of its subqueries also show what they looked like before they ran.
+    return re.sub(r"(?m)^(.*)\+- == Initial Plan ==\n(?:\1 .*\n)*", "", text.getvalue())
 
 
 @contextmanager

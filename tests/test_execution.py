@@ -10,7 +10,7 @@ from logtally import clean_lines, top_hosts, top_urls
 from logtally.models.routes import learn_routes
 from logtally.operators.joins import look_up
 from logtally.plans import rankings, traffic, visits
-from logtally.reports import navigation
+from logtally.reports import log_health, navigation
 from logtally.sinks.tables import PartitionedTable
 from logtally.sources import scratch
 from logtally.sources.tables import log_lines
@@ -37,6 +37,33 @@ def test_top_lists_rank_distinct_counts_and_prune_before_the_shuffle(spark, smal
     assert re.search(r"HashAggregate\(keys=\[date#\d+, hits#\d+L\], functions=\[\]", plan)
 
 
+def test_only_contenders_are_shuffled_to_meet_the_top_ranks(spark, settings, small_data):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(rankings.top_urls_per_day(spark, small_data))
+    assert re.search(r"Exchange hash.*\n.* Filter coalesce\(\(hits#\d+L >= Subquery", plan)
+    assert plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("data_dir", ["small_data", "large_data"], indirect=True)
+def test_lines_are_read_without_a_shuffle_at_any_size(spark, data_dir):
+    assert "Exchange" not in final_plan(log_lines(spark, data_dir).where("value = ''"))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [visits.host_sessions, traffic.server_error_episodes, rankings.top_hosts_by_bytes_per_day],
+)
+def test_all_branches_share_one_scan(spark, small_data, query):
+    assert final_plan(query(spark, small_data)).count("FileScan") == 1
+
+
+def test_files_are_compared_by_the_digests_of_their_lines(spark, small_data):
+    with mock.patch.object(log_health, "overlapping_sets") as compare:
+        log_health.overlapping_files(log_lines(spark, small_data))
+    rows, _, element, _ = compare.call_args.args
+    assert rows.selectExpr(f"max(octet_length({element}))").first()[0] == 16
+
+
 def test_filters_reach_the_scan(spark, small_data):
     assert "EqualTo(status,404)" in final_plan(rankings.top_missing_urls_per_day(spark, small_data))
 
