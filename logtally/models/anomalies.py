@@ -19,6 +19,15 @@ SIGNALS = {
     "asset_share": ("many page assets", "few page assets"),
     "query_share": ("many query strings", "few query strings"),
 }
+# However regularly a host is refused, that never becomes expected of it.
+_NEVER_A_HABIT = {"refused_share"}
+
+# Fewer than one in 50,000 days would score more if the signals were normally distributed.
+UNUSUAL_SCORE = 6.0
+# The covariance is fitted again without the days above this score, so that incidents cannot
+# hide each other by widening it.
+_ORDINARY_SCORE = 4.5
+_REFITS = 2
 
 # A share is pulled towards the average as if by this many ordinary requests, so that a host
 # whose only request failed does not look like a scanner.
@@ -34,24 +43,23 @@ def score_host_days(requests: DataFrame) -> DataFrame:
 
     A day is expected to resemble the host's other days, and the average day to the extent that
     the host has few others. A proxy that is busy every day is therefore normal, while a reader
-    who starts probing is not. ``score`` is the Mahalanobis distance from that expectation, under
-    the covariance of all such departures; ``reason`` names the feature that departs most.
+    who starts probing is not, and neither is a host that probes every day. ``score`` is the
+    Mahalanobis distance from that expectation, under the covariance of ordinary days; ``reason``
+    names the feature that departs most.
     """
     dated = requests.withColumn("date", to_day(F.col("second")))
     departures = checkpoint(_departures(checkpoint(behaviour_features(dated, "date", "host"))))
-    covariance = _second_moments(departures) + _VARIANCE_FLOOR * np.eye(len(SIGNALS))
-    whitened = [
-        " + ".join(f"{name} * {weight:.17e}" for name, weight in zip(SIGNALS, row, strict=True))
-        for row in np.linalg.inv(np.linalg.cholesky(covariance))
-    ]
-    score = F.sqrt(F.expr(" + ".join(f"pow({axis}, 2)" for axis in whitened)))
-    reason = _largest_departure(np.sqrt(np.diag(covariance)))
+    covariance = _covariance(departures)
+    for _ in range(_REFITS):
+        covariance = _covariance(departures.where(_distance(covariance) <= _ORDINARY_SCORE))
+    score, reason = _distance(covariance), _largest_departure(np.sqrt(np.diag(covariance)))
     return departures.select("date", "host", "hits", score.alias("score"), reason.alias("reason"))
 
 
-def most_unusual_host_days(requests: DataFrame, count: int = 100) -> DataFrame:
-    """The ``count`` highest rows of ``score_host_days``, highest first."""
-    return score_host_days(requests).orderBy(F.desc("score"), "date", "host").limit(count)
+def unusual_host_days(requests: DataFrame, min_score: float = UNUSUAL_SCORE) -> DataFrame:
+    """Every row of ``score_host_days`` that scores above ``min_score``, highest first."""
+    unusual = score_host_days(requests).where(F.col("score") > min_score)
+    return unusual.orderBy(F.desc("score"), "date", "host")
 
 
 def _departures(host_days: DataFrame) -> DataFrame:
@@ -66,13 +74,22 @@ def _departures(host_days: DataFrame) -> DataFrame:
     evidence = F.count("*").over(own_days) + (_PRIOR_DAYS - 1)
     expected = {name: (F.sum(name).over(own_days) - F.col(name)) / evidence for name in SIGNALS}
     return host_days.selectExpr("date", "host", "hits", *map(centred, SIGNALS)).withColumns(
-        {name: F.col(name) - expected[name] for name in SIGNALS}
+        {name: F.col(name) - expected[name] for name in SIGNALS if name not in _NEVER_A_HABIT}
     )
 
 
-def _second_moments(departures: DataFrame) -> np.ndarray:
+def _covariance(departures: DataFrame) -> np.ndarray:
     products = [f"coalesce(avg({a} * {b}), 0)" for a in SIGNALS for b in SIGNALS]
-    return np.reshape(departures.selectExpr(*products).first(), (len(SIGNALS), len(SIGNALS)))
+    moments = np.reshape(departures.selectExpr(*products).first(), (len(SIGNALS), len(SIGNALS)))
+    return moments + _VARIANCE_FLOOR * np.eye(len(SIGNALS))
+
+
+def _distance(covariance: np.ndarray) -> Column:
+    whitened = [
+        " + ".join(f"{name} * {weight:.17e}" for name, weight in zip(SIGNALS, row, strict=True))
+        for row in np.linalg.inv(np.linalg.cholesky(covariance))
+    ]
+    return F.sqrt(F.expr(" + ".join(f"pow({axis}, 2)" for axis in whitened)))
 
 
 def _largest_departure(deviations: np.ndarray) -> Column:

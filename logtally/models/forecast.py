@@ -5,9 +5,9 @@ at once. So the site's total is forecast first, and then divided by the sections
 """
 
 import datetime
-import logging
+from bisect import bisect_left
 from dataclasses import dataclass
-from statistics import median
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,10 +18,9 @@ from logtally.operators.cleaning import dated_requests
 from logtally.operators.ranking import count_hits, sum_hits
 from logtally.sources.scratch import checkpoint, materialize
 
-logger = logging.getLogger(__name__)
-
-_HISTORY_DAYS = 84
-_RECENT_DAYS = 21
+# Every training day counts, and half as much after so many logged days.
+_RHYTHM_HALF_LIFE_DAYS = 56
+_GROWTH_HALF_LIFE_DAYS = 10
 _SHARE_HALF_LIFE_DAYS = 14
 _SAME_WEEKDAY_WEIGHT = 3
 
@@ -39,6 +38,9 @@ class Backtest:
     error: float
     mean_error: float
 
+    def __str__(self) -> str:
+        return f"Summed absolute error {self.error:.1f}, against {self.mean_error:.1f} for the mean"
+
 
 def daily_section_hits(requests: DataFrame) -> DataFrame:
     """``date``, ``section`` and ``hits`` of the dated requests with a status below 400."""
@@ -55,7 +57,7 @@ def forecast_sections(daily: DataFrame, last_known: datetime.date, days: int = 7
     known = daily.where(F.col("date") <= last_known)
     totals = dict(sum_hits(known, "date").collect())
     targets = [last_known + datetime.timedelta(ahead) for ahead in range(1, days + 1)]
-    rows = [row for target in targets for row in _weights(totals, last_known, target)]
+    rows = [row for target in targets for row in _weights(totals, target)]
     weights = daily.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _WEIGHTS_SCHEMA))
 
     parts = known.join(weights, "date").selectExpr("target", "section", "hits * weight AS part")
@@ -88,32 +90,21 @@ def backtest_sections(requests: DataFrame, days: int = 7) -> Backtest:
         F.sum(F.abs(F.col("actual_hits") - mean)).alias("mean_error"),
     )
     error, mean_error = errors.fillna(0).first()
-    logger.info("Summed absolute error %.1f, against %.1f for the mean", error, mean_error)
     return Backtest(forecasts, error, mean_error)
 
 
-def _weights(
-    totals: dict[datetime.date, int], last_known: datetime.date, target: datetime.date
-) -> list[dict]:
-    """How much one hit on each recent day adds to its section's forecast for ``target``."""
-    earliest = min(totals, default=target)
-    ages = range(min(_HISTORY_DAYS, (last_known - earliest).days + 1))
-    history = [last_known - datetime.timedelta(age) for age in ages]
+def _weights(totals: dict[datetime.date, int], target: datetime.date) -> list[dict]:
+    """How much one hit on each training day adds to its section's forecast for ``target``."""
+    if not totals:
+        return []
+    history = _logged_days(totals)
     relevance = {
         day: 0.5 ** (age / _SHARE_HALF_LIFE_DAYS)
         * (_SAME_WEEKDAY_WEIGHT if day.weekday() == target.weekday() else 1)
         for age, day in enumerate(history)
         if day in totals
     }
-    if not relevance:
-        return []
-    # A silent day counts as zero, but a wholly silent week means that there are no logs for it.
-    logged_weeks = {age // 7 for age, day in enumerate(history) if day in totals}
-    series = [
-        (day.weekday(), totals.get(day, 0))
-        for age, day in enumerate(history)
-        if age // 7 in logged_weeks
-    ]
+    series = [(age, day.weekday(), totals.get(day, 0)) for age, day in enumerate(history)]
     scale = _site_forecast(series, target.weekday()) / sum(relevance.values())
     return [
         {"date": day, "target": target, "weight": scale * weight / totals[day]}
@@ -121,14 +112,36 @@ def _weights(
     ]
 
 
-def _site_forecast(series: list[tuple[int, int]], weekday: int) -> float:
-    """The weekday's usual total times recent growth, from ``(weekday, hits)``, newest first.
+def _logged_days(totals: dict[datetime.date, int]) -> list[datetime.date]:
+    """The days from the last with a hit back to the first, without the wholly silent weeks.
+
+    A silent day counts as zero, but a silent week means that there are no logs for it.
+    """
+    first, last = min(totals), max(totals)
+    weeks = sorted({(last - day).days // 7 for day in totals})
+    ages = (age for week in weeks for age in range(7 * week, 7 * week + 7))
+    return [last - datetime.timedelta(age) for age in ages if age <= (last - first).days]
+
+
+def _site_forecast(series: list[tuple[int, int, int]], weekday: int) -> float:
+    """The weekday's usual total times recent growth, from ``(age, weekday, hits)``.
 
     Medians keep holidays and single busy days from distorting either.
     """
+    every_day = [(hits, age) for age, _, hits in series]
     usual = [
-        median([hits for day, hits in series if day == wanted] or [hits for _, hits in series])
+        _recent_median(
+            [(hits, age) for age, day, hits in series if day == wanted] or every_day,
+            _RHYTHM_HALF_LIFE_DAYS,
+        )
         for wanted in range(7)
     ]
-    growth = [hits / usual[day] for day, hits in series[:_RECENT_DAYS] if usual[day]]
-    return usual[weekday] * median(growth or [1.0])
+    growth = [(hits / usual[day], age) for age, day, hits in series if usual[day]]
+    return usual[weekday] * _recent_median(growth or [(1.0, 0)], _GROWTH_HALF_LIFE_DAYS)
+
+
+def _recent_median(aged: list[tuple[float, int]], half_life: int) -> float:
+    """The median of ``(value, age)`` when a value's weight halves every ``half_life``."""
+    ordered = sorted(aged)
+    reached = list(accumulate(0.5 ** (age / half_life) for _, age in ordered))
+    return ordered[bisect_left(reached, reached[-1] / 2)][0]

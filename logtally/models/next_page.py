@@ -1,6 +1,5 @@
 """Predict the pages that a visitor opens next, for prefetching."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +11,6 @@ from logtally.operators.ranking import count_hits, sum_hits
 from logtally.reports.navigation import page_moves
 from logtally.sources.scratch import checkpoint, materialize
 
-logger = logging.getLogger(__name__)
-
 # What the habits of a page's folder count for, in moves from the page itself.
 _FOLDER_WEIGHT = 10.0
 
@@ -30,6 +27,10 @@ class NextPageTest:
     def hit_rate(self) -> float | None:
         return self.guessed_moves / self.test_moves if self.test_moves else None
 
+    def __str__(self) -> str:
+        share = self.hit_rate or 0
+        return f"{self.guessed_moves} of {self.test_moves} test moves guessed: {share:.1%}"
+
 
 def guess_next_pages(moves: DataFrame, guesses: int = 3) -> DataFrame:
     """``page``, ``position`` and ``next_page`` for every page that a move leaves, best first.
@@ -48,8 +49,15 @@ def guess_next_pages(moves: DataFrame, guesses: int = 3) -> DataFrame:
     spare = guesses + 1
     popular = sum_hits(moves, "to_page").orderBy(F.desc("hits"), "to_page").take(spare)
 
-    own = pairs.selectExpr("from_page", "to_page", "double(hits) AS score")
-    nearby = look_up(pages, _folder_scores(moves, spare), ["folder"]).drop("folder")
+    # A page's own targets get their folder's score wherever they rank in it. Any other target has
+    # only that score, so none below the folder's best few could displace those.
+    by_folder = _folder_scores(moves)
+    own = look_up(pairs.select("*", _folder()), by_folder, ["folder", "to_page"]).selectExpr(
+        "from_page", "to_page", "hits + score AS score"
+    )
+    place = F.row_number().over(Window.partitionBy("folder").orderBy(F.desc("score"), "to_page"))
+    best = by_folder.withColumn("place", place).where(F.col("place") <= spare)
+    nearby = look_up(pages, best, ["folder"]).drop("folder", "place")
     sitewide = pages.select(
         "from_page",
         F.posexplode(F.lit([row.to_page for row in popular]).cast("array<string>")),
@@ -63,7 +71,7 @@ def guess_next_pages(moves: DataFrame, guesses: int = 3) -> DataFrame:
         .unionByName(sitewide, allowMissingColumns=True)
         .where("to_page <> from_page")
         .groupBy("from_page", "to_page")
-        .agg(F.sum("score").alias("score"), F.min("popularity").alias("popularity"))
+        .agg(F.max("score").alias("score"), F.min("popularity").alias("popularity"))
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= guesses)
         .selectExpr("from_page AS page", "position", "to_page AS next_page")
@@ -86,9 +94,7 @@ def backtest_next_pages(requests: DataFrame, days: int = 7, guesses: int = 3) ->
         .agg(F.sum("hits"), F.expr("sum(if(array_contains(guessed, to_page), hits, 0))"))
         .first()
     )
-    test = NextPageTest(learned, tested or 0, guessed or 0)
-    logger.info("Share of %d test moves guessed: %s", test.test_moves, test.hit_rate)
-    return test
+    return NextPageTest(learned, tested or 0, guessed or 0)
 
 
 def _folder() -> Column:
@@ -96,10 +102,8 @@ def _folder() -> Column:
     return F.regexp_extract("from_page", "^(?:[^/]*+/){0,3}", 0).alias("folder")
 
 
-def _folder_scores(moves: DataFrame, keep: int) -> DataFrame:
+def _folder_scores(moves: DataFrame) -> DataFrame:
     targets = sum_hits(moves, _folder(), "to_page")
     leaving = sum_hits(moves, _folder()).withColumnRenamed("hits", "leaving")
-    most_first = Window.partitionBy("folder").orderBy(F.desc("hits"), "to_page")
-    best = targets.withColumn("place", F.row_number().over(most_first)).where(f"place <= {keep}")
     score = F.col("hits") / F.col("leaving") * _FOLDER_WEIGHT
-    return best.join(leaving, "folder").select("folder", "to_page", score.alias("score"))
+    return look_up(targets, leaving, ["folder"]).select("folder", "to_page", score.alias("score"))

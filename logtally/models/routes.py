@@ -1,16 +1,19 @@
 """Learn route templates, such as ``/news/sport/{year}/{slug}.html``, from the paths requested.
 
 A path's *outline* replaces each segment by its kind and extension. Paths with the same outline in
-the same site section are compared position by position. A position that takes many different
-values is a parameter, and one that takes few is part of the route. Numbers need fewer values than
-words to count as a parameter, and a plain word that stands out in its position, like
-``index.html`` among articles, stays a route of its own.
+the same site section are compared position by position. Only paths that the site answered are
+evidence, so guessed and mistyped URLs change no template.
+
+A segment is judged by its own shape. A *name* of one or two words, like ``login`` or ``about-us``,
+is part of the route unless its position has more names than anyone would write by hand. Any other
+segment is a parameter as soon as its position has a few like it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.urls import site_section, url_path
+from logtally.operators.columns import computed_once
 from logtally.operators.joins import look_up
 from logtally.operators.ranking import count_hits, roll_up_hits, top_rows
 from logtally.sources.scratch import materialize
@@ -24,25 +27,38 @@ SEGMENT_KINDS = {
 }
 _SEGMENT_END = r"(?=(?:\.[A-Za-z][A-Za-z0-9]{0,4})?(?:/|\z))"
 _YEAR = r"^(?:19|20)\d\d(?:\.|\z)"
+_NAME = r"^\p{L}++(?:[-_]\p{L}++)?+(?:\.\w++)*+\z"
 
 _MIN_SECTION_PATHS = 3
 _MIN_DISTINCT_NUMBERS = 3
-# A word stands out with this share of its position's hits or paths, so at most 20 words do.
-_KEYWORD_SHARE = 0.1
+
+# The template of the paths that were never answered and fit no learned route.
+UNMATCHED = "(unmatched)"
 
 _FAMILY = ["section", "outline"]
 _POSITION = [*_FAMILY, "place"]
 
 
-def learn_routes(requests: DataFrame, min_distinct_slugs: int = 10) -> DataFrame:
+def learn_routes(
+    requests: DataFrame, min_distinct_slugs: int = 10, min_distinct_names: int = 100
+) -> DataFrame:
     """Each distinct ``path`` (endpoint without query string) with its ``hits`` and ``template``."""
-    paths = materialize(_outlined(count_hits(requests, _path())), "paths")
-    template = F.expr("""
-        array_join(zip_with(split(path, '/'), rules, (segment, rule) ->
-            if(array_contains(rule.keywords, segment), segment, nvl(rule.parameter, segment))), '/')
-    """)
-    ruled = look_up(paths, _rules(paths, min_distinct_slugs), _FAMILY)
-    return ruled.select("path", "hits", template.alias("template"))
+    paths = requests.groupBy(_path()).agg(
+        F.count("*").alias("hits"), F.expr("any(status < 400) AS answered")
+    )
+    paths = materialize(_outlined(computed_once(paths)), "paths")
+    rules = _rules(paths.where("answered"), min_distinct_slugs, min_distinct_names)
+
+    def apply(segment: Column, rule: Column) -> Column:
+        parameter = F.when(segment.rlike(_NAME), rule["for_names"]).otherwise(rule["for_others"])
+        return F.coalesce(parameter, segment)
+
+    template = F.array_join(F.zip_with(F.split("path", "/"), "rules", apply), "/")
+    mapped = look_up(paths, rules, _FAMILY, "left").withColumn("template", template)
+    known = mapped.where("answered").select("template", F.lit(True).alias("known")).distinct()
+    return look_up(mapped, known, ["template"], "left").selectExpr(
+        "path", "hits", f"if(known, template, '{UNMATCHED}') AS template"
+    )
 
 
 def route_catalogue(requests: DataFrame) -> DataFrame:
@@ -70,42 +86,38 @@ def _path() -> Column:
 
 
 def _outlined(paths: DataFrame) -> DataFrame:
-    """Add ``outline`` and ``section``; a top folder with hardly any paths is not a section."""
+    """Add ``outline`` and ``section``; a top folder with hardly any answered path is no section."""
     outline = F.col("path")
     for kind, shape in SEGMENT_KINDS.items():
         outline = F.regexp_replace(outline, f"/{shape}{_SEGMENT_END}", f"/{{{kind}}}")
     placed = paths.withColumn("folder", site_section(F.col("path")))
-    folders = placed.groupBy("folder").agg(F.count("*").alias("paths"))
+    folders = placed.groupBy("folder").agg(F.count_if("answered").alias("paths"))
     section = F.when(F.col("paths") >= _MIN_SECTION_PATHS, F.col("folder")).otherwise("")
     return look_up(placed, folders, ["folder"]).select(
-        "path", "hits", section.alias("section"), outline.alias("outline")
+        "path", "hits", "answered", section.alias("section"), outline.alias("outline")
     )
 
 
-def _rules(paths: DataFrame, min_distinct_slugs: int) -> DataFrame:
-    """Per family of paths, a rule for each position: its ``parameter`` and its ``keywords``."""
-    segments = paths.selectExpr("*", "posexplode(split(path, '/')) AS (place, segment)")
-    values = roll_up_hits(segments, [*_POSITION, "segment"], "paths")
-    positions = values.groupBy(_POSITION).agg(
-        F.count("*").alias("distinct_values"),
-        F.sum("hits").alias("all_hits"),
-        F.sum("paths").alias("all_paths"),
-        F.every(F.col("segment").rlike(_YEAR)).alias("only_years"),
+def _rules(paths: DataFrame, min_distinct_slugs: int, min_distinct_names: int) -> DataFrame:
+    """Per family of paths and position, the parameters, if any, that replace its segments."""
+    values = paths.selectExpr(*_FAMILY, "posexplode(split(path, '/')) AS (place, segment)")
+    is_name = F.col("segment").rlike(_NAME)
+    positions = (
+        values.distinct()
+        .groupBy(_POSITION)
+        .agg(
+            F.count_if(is_name).alias("names"),
+            F.count_if(~is_name).alias("others"),
+            F.every(F.col("segment").rlike(_YEAR)).alias("only_years"),
+        )
     )
     kind = F.expr("split_part(outline, '/', place + 1)")
     enough = F.when(kind.startswith("{slug}"), min_distinct_slugs).otherwise(_MIN_DISTINCT_NUMBERS)
     as_year = F.replace(kind, F.lit("{id}"), F.lit("{year}"))
-    name = F.when(F.col("only_years"), as_year).otherwise(kind)
-    parameters = positions.withColumn("parameter", F.when(F.col("distinct_values") >= enough, name))
-
-    share = F.expr("greatest(hits / all_hits, paths / all_paths)")
-    stands_out = (share > _KEYWORD_SHARE) & (share * F.col("distinct_values") >= 3)
-    keyword = F.when(stands_out & ~F.col("segment").rlike(r"\d"), F.col("segment"))
-    rule = F.struct("place", "parameter", "keywords")
-    return (
-        look_up(values, parameters, _POSITION)
-        .groupBy(*_POSITION, "parameter")
-        .agg(F.collect_list(keyword).alias("keywords"))
-        .groupBy(_FAMILY)
-        .agg(F.sort_array(F.collect_list(rule)).alias("rules"))
+    parameter = F.when(F.col("only_years"), as_year).otherwise(kind)
+    rule = F.struct(
+        "place",
+        F.when(F.col("names") >= min_distinct_names, parameter).alias("for_names"),
+        F.when(F.col("others") >= enough, parameter).alias("for_others"),
     )
+    return positions.groupBy(_FAMILY).agg(F.sort_array(F.collect_list(rule)).alias("rules"))

@@ -1,16 +1,19 @@
-"""Models, trained and tested on the tables. Their measured quality is logged."""
+"""Models, trained and tested on the tables. Their measured quality is shown on standard error."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.models import anomalies, clusters, forecast, next_page, robots, routes
 from logtally.operators.cleaning import timed_requests
+from logtally.sinks.reports import print_figures
 from logtally.sources.tables import host_labels, log_fields, request_archive
 
 
 def robot_host_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's chance of being a robot."""
     requests = timed_requests(log_fields(spark, data_dir))
-    return robots.score_robots(requests, host_labels(spark, data_dir)).scores
+    scored = robots.score_robots(requests, host_labels(spark, data_dir))
+    print_figures(scored)
+    return scored.scores
 
 
 def human_traffic_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +29,21 @@ def host_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def section_hits_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's last week per site section, as forecast from the weeks before and as it was."""
-    return forecast.backtest_sections(request_archive(spark, data_dir)).forecasts
+    backtest = forecast.backtest_sections(request_archive(spark, data_dir))
+    print_figures(backtest)
+    return backtest.forecasts
 
 
 def next_page_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three likeliest next pages of each page, learned without the last week."""
-    return next_page.backtest_next_pages(timed_requests(log_fields(spark, data_dir))).guesses
+    backtest = next_page.backtest_next_pages(timed_requests(log_fields(spark, data_dir)))
+    print_figures(backtest)
+    return backtest.guesses
 
 
 def unusual_host_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred host days that depart most from what is normal, with the reason."""
-    return anomalies.most_unusual_host_days(timed_requests(log_fields(spark, data_dir)))
+    """Every host day that departs far from what is normal, with the reason."""
+    return anomalies.unusual_host_days(timed_requests(log_fields(spark, data_dir)))
 
 
 def url_template_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

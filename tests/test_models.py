@@ -1,6 +1,8 @@
 """Models, judged on held-out data and on made-up cases whose answer is known."""
 
 import math
+import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logtally.models import anomalies, clusters, forecast, next_page, robots, routes
 from logtally.operators.cleaning import timed_requests
-from logtally.plans import learning
+from logtally.plans import cleaning, learning
 from logtally.plans.visits import VIEW_TABLES
 from logtally.sources.tables import HOST_LABELS_SCHEMA, host_labels, log_fields, request_archive
 from tests.support import (
@@ -44,6 +46,20 @@ def test_odd_and_empty_tables(spark, odd_data, empty_data, query):
     assert empty.dtypes == odd.dtypes and not rows_of(empty)
 
 
+@pytest.mark.parametrize(
+    ("query", "figures"),
+    [
+        (learning.robot_host_classifier, r"ROC curve on the test hosts: [01]\.\d+"),
+        (learning.section_hits_forecast, r"error [1-9][\d.]+, against [1-9][\d.]+ for the mean"),
+        (learning.next_page_model, r"[1-9]\d* of \d+ test moves guessed: [\d.]+%"),
+        (cleaning.clean_extracted_fields, r"after, [1-9]\d* dropped; missing values: host [1-9]"),
+    ],
+)
+def test_what_a_run_measures_is_shown(spark, small_data, capsys, query, figures):
+    query(spark, small_data)
+    assert re.search(figures, capsys.readouterr().err)
+
+
 def test_the_latest_decided_verdict_counts_unless_it_conflicts(spark):
     verdicts = [
         *[("changed", True, day(0)), ("changed", False, day(1))],
@@ -138,6 +154,13 @@ def test_a_reset_clock_does_not_drag_the_forecast_to_zero(spark):
     assert [row.forecast_hits for row in forecasts.collect()] == pytest.approx([2] * 7)
 
 
+def test_the_forecast_beats_the_mean_after_a_long_gap(spark):
+    week = [9, 9, 9, 9, 9, 3, 2]
+    rows = [request(days=n) for n in [*range(123), *range(213, 220)] for _ in range(week[n % 7])]
+    backtest = forecast.backtest_sections(requests_frame(spark, rows))
+    assert backtest.error == pytest.approx(0, abs=1e-9) and backtest.mean_error > 10
+
+
 def test_nothing_is_forecast_without_training_days(spark):
     assert forecast.backtest_sections(requests_frame(spark, [request()])).forecasts.isEmpty()
 
@@ -164,6 +187,23 @@ def test_next_pages_beat_the_most_popular_pages(spark, small_data):
     assert guessed >= 1.5 * sum(target in dict(targets.most_common(3)) for _, target in test)
 
 
+def test_guesses_equal_the_blend_over_all_targets(spark):
+    dice = random.Random(0)
+    pages = [f"/{folder}/{number}.html" for folder in "abc" for number in range(12)]
+    moves = Counter(tuple(dice.sample(pages, 2)) for _ in range(300))
+    by_folder = Counter((source[:3], target) for source, target in moves.elements())
+    leaving = Counter(source[:3] for source, _ in moves.elements())
+
+    def blend(page, target):
+        return moves[page, target] + 10 * by_folder[page[:3], target] / leaving[page[:3]]
+
+    rows = [(*pair, hits) for pair, hits in moves.items()]
+    table = frame(spark, rows, "from_page string, to_page string, hits bigint")
+    for page, position, guess in next_page.guess_next_pages(table).collect():
+        scores = sorted(blend(page, target) for target in pages if target != page)
+        assert blend(page, guess) == pytest.approx(scores[-position])
+
+
 def test_positions_stay_open_only_when_targets_run_out(spark):
     moves = [("/a/", "/b/", 1), ("/b/", "/a/", 5), ("/c/", "/b/", 1)]
     table = frame(spark, moves, "from_page string, to_page string, hits bigint")
@@ -180,11 +220,68 @@ def test_a_change_of_habit_is_more_unusual_than_a_steady_heavy_user(spark):
     for days in range(20):
         rows += visit("proxy", days, 300)
         rows += [row for n in range(20) for row in visit(f"h{n}", days, 2 + (n + days) % 7)]
-    first, second = anomalies.most_unusual_host_days(timed_frame(spark, rows), 2).collect()
+    first, second = anomalies.unusual_host_days(timed_frame(spark, rows), min_score=0).take(2)
     assert (first.date, first.host, first.reason) == (day(20), "h0", "many refused requests")
     assert first.score > 3 * second.score
 
 
+def test_every_one_of_many_incidents_is_returned(spark):
+    def visit(host, days, hits, status=200, method="GET"):
+        clocks = range(days * 86400, days * 86400 + 70 * hits, 70)
+        return [fields(host, clock, f"/{clock}.html", status, method=method) for clock in clocks]
+
+    usual = [visit(f"h{n}", days, 2 + (n + days) % 7) for n in range(150) for days in range(14)]
+    probes = [visit(f"h{n}", 14, 12 + n % 30, status=404) for n in range(100)]
+    floods = [visit(f"h{n}", 15, 80, method="POST") for n in range(100, 140)]
+    regular = [visit("scanner", days, 20, status=403) for days in range(10)]
+    rows = [row for own in usual + probes + floods + regular for row in own]
+    found = anomalies.unusual_host_days(timed_frame(spark, rows)).collect()
+    assert len(found) == 150
+    assert all(row.date >= day(14) or row.host == "scanner" for row in found)
+
+
+def test_the_probing_days_of_the_sample_are_returned(spark, large_data):
+    probing = sql_rows(
+        large_data,
+        f"""WITH {VIEW_TABLES} SELECT date, host FROM timed GROUP BY ALL
+        HAVING count(DISTINCT endpoint) FILTER (status BETWEEN 400 AND 499) >= 10
+            AND 2 * count(*) FILTER (status BETWEEN 400 AND 499) >= count(*)""",
+    )
+    scored = anomalies.score_host_days(timed_requests(log_fields(spark, large_data))).collect()
+    found = {row[:2] for row in scored if row.score > anomalies.UNUSUAL_SCORE}
+    assert len(found.intersection(probing)) >= 0.99 * len(probing)
+    assert len(found) <= 0.1 * len(scored)
+
+
+def templates(spark, rows):
+    return dict(routes.learn_routes(requests_frame(spark, rows)).drop("hits").collect())
+
+
+def test_fixed_pages_stay_apart_but_countless_names_do_not(spark):
+    names = "news guides help about jobs press terms contact-us privacy shop team faq".split()
+    fixed = [shape.format(name) for shape in ("/{}", "/{}.html", "/account/{}") for name in names]
+    people = [f"/users/{first}{last}" for first in names for last in names[:7] + names[8:]]
+    probes = ["/.env", *(f"/account/{name}x" for name in names)]
+    rows = [request(endpoint=path) for path in fixed + people]
+    rows += [request(endpoint=path, status=404) for path in [*probes, "/users/gone"]]
+    assert templates(spark, rows) == {
+        **dict(zip(fixed, fixed)),
+        **dict.fromkeys([*people, "/users/gone"], "/users/{slug}"),
+        **dict.fromkeys(probes, routes.UNMATCHED),
+    }
+
+
+def test_guessed_paths_change_no_template(spark, small_data):
+    dice, rows = random.Random(0), rows_of(request_archive(spark, small_data))
+    before = templates(spark, rows)
+    for path in dice.choices(sorted(before), k=10_000):
+        segments = path.split("/")
+        segments[dice.randrange(len(segments))] = "".join(dice.choices("abcdefgh12-", k=7))
+        rows.append(request(endpoint="/".join(segments), status=404))
+    assert before.items() <= templates(spark, rows).items()
+    assert routes.route_catalogue(requests_frame(spark, rows)).toPandas().hits.sum() == len(rows)
+
+
 def test_routes_are_learned_from_what_varies(spark):
     expected = {
         "/items/{id}/edit": [f"/items/{number}/edit?x=1" for number in (7, 50, 2020)],
