@@ -12,18 +12,30 @@ from logtally.functions.clock import MINUTE, slot_start, to_clock, to_day
 from logtally.functions.requests import is_client_error, is_server_error
 from logtally.functions.urls import site_section
 from logtally.operators.cleaning import timed_requests
-from logtally.operators.ranking import count_hits
-from logtally.streaming.base import DailyReportJob
+from logtally.sinks.tables import BatchTable
+from logtally.sources.filesystem import join_path
+from logtally.streaming.base import PerBatchJob, latest_rows
 
 ALERT_WINDOW = 10 * MINUTE
 
 
-class AlertJob(DailyReportJob):
-    """A report whose rows are alerts, marked ``active`` or not."""
+class AlertJob(PerBatchJob):
+    """Stores each change of an alert, which is about a window and a ``subject``."""
+
+    def __init__(self, spark: SparkSession, folder: str, subject: str, counts: str) -> None:
+        super().__init__(spark, folder)
+        self._subject = subject
+        self._alerts = BatchTable(
+            join_path(folder, "alerts"),
+            f"window_start timestamp_ntz, {subject} string, {counts}, active boolean",
+        )
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._alerts.write_batch(batch, batch_id)
 
     def history(self) -> DataFrame:
         """Every window that reached the count, with its ``active`` flag."""
-        return super().result().drop("date")
+        return latest_rows(self._alerts.read(self.spark), "window_start", self._subject)
 
     def result(self) -> DataFrame:
         """The alerts that stand."""
@@ -33,28 +45,17 @@ class AlertJob(DailyReportJob):
 class ErrorAlerts(AlertJob):
     """Site sections with ``min_errors`` 5xx answers that make up ``min_share`` of their hits."""
 
-    counts_schema = (
-        "date date, window_start timestamp_ntz, section string, hits bigint, errors bigint"
-    )
-    report_schema = f"{counts_schema}, active boolean"
-
     def __init__(
         self, spark: SparkSession, folder: str, min_errors: int = 2, min_share: float = 0.25
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "section", "hits bigint, errors bigint")
         self._min_errors, self._min_share = min_errors, min_share
 
-    def count(self, batch: DataFrame) -> DataFrame:
+    def changes(self, rows: DataFrame) -> DataFrame:
         return (
-            timed_requests(batch)
-            .groupBy(*_window(), site_section(F.col("endpoint")).alias("section"))
+            timed_requests(rows)
+            .groupBy(_window(), site_section(F.col("endpoint")).alias("section"))
             .agg(F.count("*").alias("hits"), F.count_if(is_server_error()).alias("errors"))
-        )
-
-    def report(self, counts: DataFrame) -> DataFrame:
-        return (
-            counts.groupBy("date", "window_start", "section")
-            .agg(F.sum("hits").alias("hits"), F.sum("errors").alias("errors"))
             .where(F.col("errors") >= self._min_errors)
             .withColumn("active", F.col("errors") / F.col("hits") >= self._min_share)
         )
@@ -63,38 +64,31 @@ class ErrorAlerts(AlertJob):
 class ScannerAlerts(AlertJob):
     """Hosts refused (4xx) on ``min_probed`` distinct endpoints and ``min_share`` of their hits."""
 
-    # A host's other requests share one row per window, whose endpoint is null.
-    counts_schema = (
-        "date date, window_start timestamp_ntz, host string, refused_endpoint string, hits bigint"
-    )
-    report_schema = (
-        "date date, window_start timestamp_ntz, host string, "
-        "hits bigint, refused bigint, probed bigint, active boolean"
-    )
-
     def __init__(
         self, spark: SparkSession, folder: str, min_probed: int = 10, min_share: float = 0.5
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "host", "hits bigint, refused bigint, probed bigint")
         self._min_probed, self._min_share = min_probed, min_share
 
-    def count(self, batch: DataFrame) -> DataFrame:
-        refused = F.when(is_client_error(), F.col("endpoint")).alias("refused_endpoint")
-        return count_hits(timed_requests(batch), *_window(), "host", refused)
-
-    def report(self, counts: DataFrame) -> DataFrame:
+    def changes(self, rows: DataFrame) -> DataFrame:
+        requests = timed_requests(rows).select(
+            _window(), "host", "endpoint", is_client_error().alias("refused")
+        )
+        # Streams have no distinct count, so each endpoint's first refusal is a row of its own.
+        firsts = requests.where("refused").drop("refused").dropDuplicates()
         return (
-            counts.groupBy("date", "window_start", "host")
+            requests.drop("endpoint")
+            .unionByName(firsts, allowMissingColumns=True)
+            .groupBy("window_start", "host")
             .agg(
-                F.sum("hits").alias("hits"),
-                F.expr("sum(if(refused_endpoint IS NULL, 0, hits)) AS refused"),
-                F.count_distinct("refused_endpoint").alias("probed"),
+                F.count("refused").alias("hits"),
+                F.count_if("refused").alias("refused"),
+                F.count("endpoint").alias("probed"),
             )
             .where(F.col("probed") >= self._min_probed)
             .withColumn("active", F.col("refused") / F.col("hits") >= self._min_share)
         )
 
 
-def _window() -> list[Column]:
-    start = slot_start(F.col("second"), ALERT_WINDOW)
-    return [to_day(start).alias("date"), to_clock(start).alias("window_start")]
+def _window() -> Column:
+    return to_clock(slot_start(F.col("second"), ALERT_WINDOW)).alias("window_start")

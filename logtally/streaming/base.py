@@ -1,20 +1,33 @@
 """What the streaming jobs have in common.
 
-Logs can arrive days late, and no line is too late to count. A watermark would drop such lines,
-and a state store without one would grow for ever. So these jobs keep their state in Parquet
-tables, partitioned by day, and a batch reads and rewrites only the days that it touches.
+Logs can arrive days late, and no line is too late to count, so there is no watermark. Running
+totals live in Spark's state store, on disk in RocksDB, where a batch looks up only its own keys.
+What a batch changes is appended to Parquet under the batch's number, so its cost does not grow
+with the history, and repeating it after a failure changes nothing.
 """
 
 from abc import ABC, abstractmethod
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logtally.sinks.tables import PartitionedTable
 from logtally.sources.filesystem import join_path
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def latest_rows(changes: DataFrame, *keys: str) -> DataFrame:
+    """Of the rows of a ``BatchTable``, each key's from the latest batch."""
+    values = [name for name in changes.columns if name not in (*keys, "batch_id")]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select(*keys, "latest.*")
+
 
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and tables in ``folder``, and resumes from there."""
@@ -27,7 +40,16 @@ class StreamJob(ABC):
         """Process the stream ``rows`` every ``interval``, or else what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         checkpoint = join_path(self.folder, "checkpoint")
-        return self.writer(rows).trigger(**trigger).start(checkpointLocation=checkpoint)
+        # A query copies the settings as it starts, so the session can have its own back at once.
+        settings = rows.sparkSession.conf
+        unset = [name for name in _STATE_ON_DISK if settings.get(name, None) is None]
+        for name in unset:
+            settings.set(name, _STATE_ON_DISK[name])
+        try:
+            return self.writer(rows).trigger(**trigger).start(checkpointLocation=checkpoint)
+        finally:
+            for name in unset:
+                settings.unset(name)
 
     @abstractmethod
     def writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -42,46 +64,12 @@ class PerBatchJob(StreamJob):
     """A stream that updates its tables with batch operations."""
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(self.process)
-
-    @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch. Spark repeats the last batch after a failure, so this is idempotent."""
-
-
-class DailyReportJob(PerBatchJob):
-    """Keeps a report current whose days can be computed independently of each other.
+        return self.changes(rows).writeStream.outputMode("update").foreachBatch(self.process)
 
-    Each batch stores its own partial counts under its number. The report's days that it touched
-    are then rebuilt from all their partial counts, which also takes back rows that no longer
-    qualify. Repeating either step gives the same tables.
-    """
-
-    counts_schema: ClassVar[str]
-    report_schema: ClassVar[str]
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._counts = PartitionedTable(
-            join_path(folder, "counts"),
-            f"{self.counts_schema}, batch_id bigint",
-            ("date", "batch_id"),
-        )
-        self._report = PartitionedTable(join_path(folder, "report"), self.report_schema)
-
-    @abstractmethod
-    def count(self, batch: DataFrame) -> DataFrame:
-        """Reduce a batch to partial counts, each with the ``date`` it belongs to."""
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """The stream that ``process`` gets. An aggregate gives it the totals that have changed."""
+        return rows
 
     @abstractmethod
-    def report(self, counts: DataFrame) -> DataFrame:
-        """The report for the days in ``counts``. A day that once had rows must keep having some."""
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counts = self.count(batch).withColumn("batch_id", F.lit(batch_id))
-        days = self._counts.replace_partitions(counts).partitions
-        if days:
-            self._report.replace_partitions(self.report(self._counts.read(self.spark, days)))
-
-    def result(self) -> DataFrame:
-        return self._report.read(self.spark)
+        """Apply one batch. Spark repeats the last batch after a failure, so this is idempotent."""

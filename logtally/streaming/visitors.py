@@ -1,19 +1,20 @@
-"""Registers of hosts and sessions that each batch updates in place."""
+"""Registers of hosts and sessions, of which each batch writes only the rows that it changes."""
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import to_clock, to_day
+from logtally.functions.clock import DAY, to_clock, to_day
 from logtally.operators.cleaning import timed_requests, with_second
 from logtally.operators.parsing import complete_lines
-from logtally.operators.timeline import span_bounds
 from logtally.reports.sessions import SESSION_GAP, join_fragments, session_clocks, session_fragments
-from logtally.sinks.tables import UpsertTable, partitions_of
-from logtally.sources.filesystem import join_path
-from logtally.sources.scratch import cached, materialize
-from logtally.streaming.base import PerBatchJob
+from logtally.sinks.tables import BatchTable, PartitionedTable, partitions_of
+from logtally.sources.filesystem import escape_glob, exists, join_path, touch
+from logtally.sources.scratch import cached
+from logtally.streaming.base import PerBatchJob, latest_rows
+
+_SESSION = ("host", "first", "last", "hits", "bytes")
 
 
 class NewHosts(PerBatchJob):
@@ -22,103 +23,92 @@ class NewHosts(PerBatchJob):
     Args:
         spark: The session to run in.
         folder: Where the checkpoint and the register are kept.
-        known: Any table with a ``host`` column. It is read once, when the job is created.
-        buckets: The number of partitions of the register; it must not change between runs.
+        known: Any table with a ``host`` column. It is read at the job's first start only, when
+            its hosts enter the stream's state.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, known: DataFrame, buckets: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, known: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._known = materialize(known.select("host").distinct(), "known-hosts")
-        self._buckets = buckets
-        self._register = UpsertTable(
+        self._known = known
+        self._register = BatchTable(
             join_path(folder, "register"),
-            "host string, first_seen timestamp_ntz, last_seen timestamp_ntz, hits bigint, "
-            "bucket int",
-            partition_by="bucket",
+            "host string, first_seen timestamp_ntz, last_seen timestamp_ntz, hits bigint",
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        newcomers = (
-            with_second(complete_lines(batch))
+    def changes(self, rows: DataFrame) -> DataFrame:
+        seen = with_second(complete_lines(rows)).selectExpr("host", "second", "false AS known")
+        return (
+            seen.unionByName(self._known_hosts(), allowMissingColumns=True)
             .groupBy("host")
             .agg(
                 to_clock(F.min("second")).alias("first_seen"),
                 to_clock(F.max("second")).alias("last_seen"),
                 F.count("*").alias("hits"),
+                F.bool_or("known").alias("known"),
             )
-            .join(self._known, "host", "left_anti")
-            .withColumn("bucket", F.pmod(F.hash("host"), F.lit(self._buckets)))
+            .where("NOT known")
         )
-        with cached(newcomers):
-            self._register.apply_once(self.spark, str(batch_id), lambda: self._merged(newcomers))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._register.write_batch(batch, batch_id)
 
     def result(self) -> DataFrame:
         """Per new host, its hits and its earliest and latest clock, if it has a real one."""
-        return self._register.read(self.spark).drop("bucket")
+        return latest_rows(self._register.read(self.spark), "host")
 
-    def _merged(self, newcomers: DataFrame) -> DataFrame:
-        return (
-            self._register.read(self.spark, partitions_of(newcomers, "bucket"))
-            .unionByName(newcomers)
-            .groupBy("bucket", "host")
-            .agg(
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-                F.sum("hits").alias("hits"),
-            )
-        )
+    def _known_hosts(self) -> DataFrame:
+        """A stream whose first batch brings all known hosts."""
+        path = join_path(self.folder, "known")
+        if not exists(self.spark, join_path(path, "_SUCCESS")):
+            self._known.select("host").distinct().write.mode("append").parquet(path)
+            touch(self.spark, join_path(path, "_SUCCESS"))
+        hosts = self.spark.readStream.schema("host string").parquet(escape_glob(path))
+        return hosts.selectExpr("host", "true AS known")
 
 
 class HostSessions(PerBatchJob):
     """Each host's sessions from a stream of split fields; late requests extend and join them.
 
-    Sessions are stored under the day on which they end. Open sessions, however long, are thus in
-    the newest partitions, and a batch rewrites just the days whose sessions it could reach.
+    A batch stores its new sessions with a ``sign`` of 1, and those that they replace with -1. A
+    session is filed under the day on which it ends, or under no day if it lasts more than one. So
+    a batch finds all that it could reach in the days around its own, however late it comes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = SESSION_GAP) -> None:
         super().__init__(spark, folder)
         self._gap = gap
-        self._sessions = UpsertTable(
+        self._sessions = PartitionedTable(
             join_path(folder, "sessions"),
-            "host string, first bigint, last bigint, hits bigint, bytes bigint, date date",
+            "host string, first bigint, last bigint, hits bigint, bytes bigint, sign bigint, "
+            "date date, batch_id bigint",
+            ("date", "batch_id"),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fragments = session_fragments(timed_requests(batch), self._gap).drop("slot")
-        with cached(_with_end_date(fragments)) as new:
-            self._sessions.apply_once(self.spark, str(batch_id), lambda: self._merged(new))
+        with cached(session_fragments(timed_requests(batch), self._gap).drop("slot")) as new:
+            nearby = self._sessions.read(self.spark, self._days_in_reach(new))
+            earlier = nearby.where(F.col("batch_id") < batch_id)
+            before = _net(earlier.join(new, "host", "left_semi")).drop("sign")
+            after = join_fragments(before.unionByName(new), self._gap).withColumn("sign", F.lit(1))
+            both = after.unionByName(before.withColumn("sign", F.lit(-1)))
+            filing = {"date": _filing_date(), "batch_id": F.lit(batch_id)}
+            self._sessions.replace_partitions(_net(both).withColumns(filing))
 
     def result(self) -> DataFrame:
         """Per session, open or not: its host, first and last clock, hits and bytes."""
-        return self._stored().select("host", *session_clocks(), "hits", "bytes")
-
-    def _stored(self, days: list[datetime.date] | None = None) -> DataFrame:
-        return self._sessions.read(self.spark, days).where("host IS NOT NULL")
-
-    def _merged(self, fragments: DataFrame) -> DataFrame:
-        days = self._days_in_reach(fragments)
-        joined = join_fragments(self._stored(days).unionByName(fragments), self._gap)
-        # A row without a host makes sure that a day is rewritten even if all its sessions left it.
-        dates = F.explode(F.lit(list(map(str, days))).cast("array<date>")).alias("date")
-        placeholders = self.spark.range(1, numPartitions=1).select(dates)
-        return _with_end_date(joined).unionByName(placeholders, allowMissingColumns=True)
-
-    def _days_in_reach(self, fragments: DataFrame) -> list[datetime.date]:
-        """The batch's own days, and the end days of its hosts' sessions that come near them."""
-        covered = fragments.groupBy("date").agg(*span_bounds()).collect()
-        if not covered:
-            return []
-        # Literal bounds let Parquet statistics skip the files whose sessions are all far away.
-        nearby = " OR ".join(
-            f"(first <= {last + self._gap} AND last >= {first - self._gap})"
-            for _, first, last in covered
-        )
-        reachable = self._stored().where(nearby).join(fragments, "host", "left_semi")
-        return sorted({*partitions_of(reachable, "date"), *(day.date for day in covered)})
+        sessions = _net(self._sessions.read(self.spark))
+        return sessions.select("host", *session_clocks(), "hits", "bytes")
+
+    def _days_in_reach(self, fragments: DataFrame) -> list[datetime.date | None]:
+        near = to_day(F.col("first") - self._gap), to_day(F.col("last") + self._gap + DAY)
+        days = fragments.select(F.explode(F.sequence(*near)).alias("date"))
+        return [None, *partitions_of(days, "date")]
+
+
+def _net(signed: DataFrame) -> DataFrame:
+    """The sessions whose signs do not cancel."""
+    return signed.groupBy(*_SESSION).agg(F.sum("sign").alias("sign")).where("sign <> 0")
 
 
-def _with_end_date(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn("date", to_day(F.col("last")))
+def _filing_date() -> Column:
+    return F.when(F.col("last") - F.col("first") <= DAY, to_day(F.col("last")))

@@ -78,12 +78,20 @@ def test_late_lines_change_an_earlier_days_leader(feed, tmp_path):
     second_day = (day(1), "a.example", 1)
     first = [line("a.example"), line("a.example"), line("b.example"), line("a.example", DAY)]
     assert stream.lines(first) == bag([(day(0), "a.example", 2), second_day])
-    untouched = set(tmp_path.glob(f"job/*/date={day(1)}/**/*.parquet"))
+    untouched = set(tmp_path.glob(f"job/**/date={day(1)}/**/*.parquet"))
 
     with failing_after(PartitionedTable, "replace_partitions"):
         stream.lines([line("b.example")] * 2)
     assert stream.lines(["junk"]) == bag([(day(0), "b.example", 3), second_day])
-    assert untouched == set(tmp_path.glob(f"job/*/date={day(1)}/**/*.parquet"))
+    assert untouched == set(tmp_path.glob(f"job/**/date={day(1)}/**/*.parquet"))
+
+
+def test_a_host_outside_the_batch_moves_up_when_leaders_draw_level(feed):
+    stream = feed(TopHosts, k=2)
+    assert len(stream.lines([line(f"{name}.example") for name in "aaabbc"])) == 2
+    assert stream.lines([line("b.example")]) == bag(
+        [(day(0), "a.example", 3), (day(0), "b.example", 3), (day(0), "c.example", 1)]
+    )
 
 
 def test_gzip_logs_can_be_streamed_as_they_land(spark, tmp_path):
@@ -136,13 +144,16 @@ def test_copies_are_told_from_repeats_across_batches(feed):
     assert stream.lines([line()] * 2, "a.gz") == bag([(day(0), "a.example", 2, 0)])
     assert stream.lines([line()] * 2, "copy.gz") == bag([(day(0), "a.example", 2, 2)])
     assert stream.lines([line()], "copy.gz") == bag([(day(0), "a.example", 3, 2)])
+    with failing_after(BatchTable, "write_batch"):
+        stream.lines([line()] * 2, "a.gz")
+    assert stream.lines([]) == bag([(day(0), "a.example", 4, 3)])
 
 
 def test_register_holds_only_unknown_hosts(spark, feed):
     stream = feed(NewHosts, known=requests_frame(spark, [request("a.example", None)]))
     assert stream.lines([line("a.example")]) == bag([])
     assert stream.lines([line("A.example", time=IMPOSSIBLE)]) == bag([("A.example", None, None, 1)])
-    with failing_after(PartitionedTable, "replace_partitions"):
+    with failing_after(BatchTable, "write_batch"):
         stream.lines([line("A.example", 50)])
     assert stream.lines([line("A.example", 7)]) == bag([("A.example", at(7), at(50), 3)])
 
