@@ -2,13 +2,15 @@
 
 import datetime
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators.cleaning import clean_lines
-from logtally.sinks.tables import PartitionedTable, Written
+from logtally.sinks.tables import PartitionedTable, Written, partitions_of
 from logtally.sources.logs import read_logs
+from logtally.sources.scratch import materialize
 from logtally.sources.tables import REQUESTS_SCHEMA
 
 logger = logging.getLogger(__name__)
@@ -18,14 +20,45 @@ class ReconciliationError(RuntimeError):
     """The rows that were stored do not add up to the lines that were read."""
 
 
+class StoredDaysError(RuntimeError):
+    """A load has lines for ``days`` that are already stored, and was not told what to do."""
+
+    def __init__(self, days: Collection[datetime.date | None]) -> None:
+        self.days = sorted(days, key=str)
+        super().__init__(f"Name these stored days to replace or keep: {list(map(str, self.days))}")
+
+
 def request_table(path: str) -> PartitionedTable:
     """The clean requests at ``path``: one partition per date, and one for undated requests."""
     return PartitionedTable(str(path), REQUESTS_SCHEMA)
 
 
-def load_requests(spark: SparkSession, log_folder: str, table: PartitionedTable) -> Written:
-    """Store the folder's clean requests, replacing the days that occur in it and no others."""
-    written = table.replace_partitions(clean_lines(read_logs(spark, log_folder).drop("file_name")))
+def load_requests(
+    spark: SparkSession,
+    log_folder: str,
+    table: PartitionedTable,
+    replace: Collection[datetime.date | None] = (),
+    keep: Collection[datetime.date | None] = (),
+) -> Written:
+    """Store the folder's clean requests by day.
+
+    Logs normally hold a few late lines of earlier days, which must not displace those days. So a
+    day that is already stored has to be named: to ``replace`` it by the folder's lines, or to
+    ``keep`` it and leave those lines out. ``None`` names the undated requests. To add late lines
+    to what is stored, use ``IncrementalLoader``.
+
+    Raises:
+        StoredDaysError: The folder has lines of other stored days. Nothing was written.
+    """
+    requests = clean_lines(read_logs(spark, log_folder).drop("file_name"))
+    for date in keep:
+        requests = requests.where(~F.col("date").eqNullSafe(date))
+    if not table.read(spark).isEmpty():
+        requests = materialize(requests, "requests")
+        stored = partitions_of(table.read(spark, partitions_of(requests, "date")), "date")
+        if unnamed := set(stored) - set(replace):
+            raise StoredDaysError(unnamed)
+    written = table.replace_partitions(requests)
     _reconcile(table.read(spark, written.partitions), written)
     return written
 

@@ -6,14 +6,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.operators.joins import look_up
+from logtally.operators.ranking import sum_hits
 from logtally.sinks.tables import PartitionedTable, partitions_of
+from logtally.sources.filesystem import file_names, join_path, touch
 
 logger = logging.getLogger(__name__)
 
-_SUMMARY_SCHEMA = (
-    "date date, endpoint string, status int, hits bigint, bytes bigint, stored_since bigint"
-)
+_SUMMARY_SCHEMA = "date date, endpoint string, status int, hits bigint, bytes bigint, run bigint"
 
 
 class RetentionPolicy:
@@ -36,20 +35,29 @@ class RetentionPolicy:
             raise ValueError(f"At least one day must be kept, not {days}")
         self._spark = spark
         self._detail_table = detail_table
-        self._summaries = PartitionedTable(
-            str(summary_folder), _SUMMARY_SCHEMA, ("date", "stored_since")
-        )
+        self._summaries = PartitionedTable(str(summary_folder), _SUMMARY_SCHEMA, ("run", "date"))
+        self._finished_runs = join_path(summary_folder, "_finished")
         self._days = days
 
     def enforce(self) -> list[datetime.date]:
-        """Summarize the expired days, then remove their detail, and return them."""
+        """Summarize the expired days, then remove their detail, and return them.
+
+        Summaries are stored under the number of their run, which is noted as finished once the
+        detail is gone. An unfinished run is completed first, replacing its own summaries. Requests
+        that turn up after their day was removed fall to a later run, and so add to it.
+        """
+        run, removed = len(list(file_names(self._spark, self._finished_runs))), []
+        unfinished = self._summaries.read(self._spark, [run])
+        if not unfinished.isEmpty():
+            removed = self._still_in_detail(unfinished)
+            self._complete(run, removed)
+            run += 1
         dates = sorted(filter(None, partitions_of(self._detail(), "date")))
         expired = [date for date in dates if (dates[-1] - date).days >= self._days]
         if expired:
-            self._summarize(self._detail().where(F.col("date") <= expired[-1].isoformat()))
-            self._drop_detail(expired)
-        logger.info("%s: %d days summarized", self._detail_table, len(expired))
-        return expired
+            self._complete(run, expired)
+        logger.info("%s: %d days summarized", self._detail_table, len(removed + expired))
+        return sorted(removed + expired)
 
     def inventory(self) -> DataFrame:
         """Per date and ``tier``, the rows stored and the hits and bytes that they stand for."""
@@ -67,18 +75,29 @@ class RetentionPolicy:
     def _detail(self) -> DataFrame:
         return self._spark.table(self._detail_table)
 
-    def _summarize(self, expired: DataFrame) -> None:
-        """Store summaries under the time at which each day's oldest detail file was written.
+    def _complete(self, run: int, dates: list[datetime.date]) -> None:
+        if dates:
+            self._summaries.replace_partitions(self._totals(dates).withColumn("run", F.lit(run)))
+            self._drop_detail(dates)
+        touch(self._spark, join_path(self._finished_runs, str(run)))
 
-        A run that is repeated after a failure finds the same time and replaces its own output.
-        Requests that turn up after their day was removed have a later time, so they add to it.
-        """
-        oldest_file = F.unix_millis(F.min("_metadata.file_modification_time"))
-        stored_since = expired.groupBy("date").agg(oldest_file.alias("stored_since"))
-        totals = expired.groupBy("date", "endpoint", "status").agg(
-            F.count("*").alias("hits"), F.sum("content_size").alias("bytes")
+    def _totals(self, dates: list[datetime.date]) -> DataFrame:
+        return (
+            self._detail()
+            .where(F.col("date").isin(dates))
+            .groupBy("date", "endpoint", "status")
+            .agg(F.count("*").alias("hits"), F.sum("content_size").alias("bytes"))
         )
-        self._summaries.replace_partitions(look_up(totals, stored_since, ["date"]))
+
+    def _still_in_detail(self, summaries: DataFrame) -> list[datetime.date]:
+        """The days whose detail still holds every hit of their ``summaries``.
+
+        The others were removed just before the failure, and whatever they hold now came later.
+        """
+        dates = partitions_of(summaries, "date")
+        present = self._totals(dates).withColumn("hits", -F.col("hits"))
+        balance = sum_hits(summaries.drop("run").unionByName(present), "date", "endpoint", "status")
+        return sorted(set(dates) - set(partitions_of(balance.where("hits > 0"), "date")))
 
     def _drop_detail(self, dates: list[datetime.date]) -> None:
         partitions = ", ".join(f"PARTITION (date = '{date}')" for date in dates)
