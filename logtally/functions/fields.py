@@ -10,6 +10,8 @@ not found is null. A *token* is a run of characters without ASCII white space.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logtally.functions.hosts import host_name
+
 # The shapes of the log's fields. Quantifiers are possessive wherever giving characters back
 # cannot lead to a match, which keeps the search fast on long lines that were cut off.
 CLOCK_SHAPE = r"\d\d/\w\w\w/\d\d\d\d:\d\d:\d\d:\d\d"
@@ -19,7 +21,7 @@ ANY_OFFSET_TIME_PATTERN = rf"\[({CLOCK_SHAPE} [-+]\d\d\d\d)\]"
 REQUEST_PATTERN = r'"(\S++\s(?:\S++\s++\S*|\S+))"'
 STATUS_PATTERN = r"\s(\d{3})\s"
 SIZE_PATTERN = r"\s(\d++)\z"
-REFERRER_SITE_PATTERN = r'" \d{3} \S++ "(?i:https?)://([\w.-]++)[/:?#"]'
+REFERRER_AUTHORITY_PATTERN = r'" \d{3} \S++ "(?i:https?)://([^/?#"\s]++)[/?#"]'
 
 
 def find_host(line: Column) -> Column:
@@ -49,8 +51,12 @@ def find_size(line: Column) -> Column:
 
 
 def find_referrer_site(line: Column) -> Column:
-    """The lower-cased host of the referrer that Combined Log Format adds after the size."""
-    return F.lower(F.regexp_extract(line, REFERRER_SITE_PATTERN, 1))
+    """The ``host_name`` of the web referrer that Combined Log Format adds after the size.
+
+    User, password and port are left out. An IPv6 address keeps its brackets.
+    """
+    server = F.substring_index(F.regexp_extract(line, REFERRER_AUTHORITY_PATTERN, 1), "@", -1)
+    return host_name(F.regexp_replace(server, r":\d*+\z", ""))
 
 
 def _find_number(line: Column, pattern: str, data_type: str) -> Column:

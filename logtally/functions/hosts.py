@@ -28,6 +28,14 @@ def is_address(host: Column) -> Column:
     return host.rlike(rf"^{_ADDRESS}\z")
 
 
+def is_ipv6_address(host: Column) -> Column:
+    """Whether the text is eight groups of up to four hex digits, or fewer with one ``::``."""
+    groups = r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){0,7}+"
+    count = F.regexp_count(host, F.lit("[^:]++"))
+    shortened = host.rlike(rf"^(?:{groups})?::(?:{groups})?\z") & (count < 8)
+    return shortened | host.rlike(rf"^{groups}\z") & (count == 8)
+
+
 def is_cidr(block: Column) -> Column:
     """Whether the text is an address, a slash and a prefix length from 0 to 32."""
     return block.rlike(rf"^{_ADDRESS}/(?:3[0-2]|[12]?\d)\z")

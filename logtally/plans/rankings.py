@@ -99,8 +99,10 @@ def top_referrers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_REFERRERS_PER_DAY_SQL = rf"""
     WITH {LINE_TABLES},
     referred AS (
-        SELECT date, host, lower(regexp_extract(
-            value, '" \d\d\d [^[:space:]]+ "(?i:https?)://([\w.-]+)[/:?#"]', 1)) AS site
+        SELECT date, host,
+            regexp_extract(value, '" \d\d\d [^[:space:]]+ "(?i:https?)://([^/?#"[:space:]]*@)?'
+                || '([^/?#"@[:space:]]*?)\.*(:\d*)?[/?#"]', 2) AS written,
+            translate(written, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS site
         FROM requests WHERE site <> ''
     )
     {top_counts("referred", "site", 10, "count(DISTINCT host) AS hosts")}
