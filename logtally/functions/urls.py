@@ -1,4 +1,4 @@
-"""Parts of a requested endpoint. Nothing is percent-decoded or Unicode-normalized."""
+"""Parts of an endpoint. Paths are not percent-decoded, and nothing is Unicode-normalized."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,21 @@ def url_path(endpoint: Column) -> Column:
     return F.substring_index(endpoint, "?", 1)
 
 
+def query_value(endpoint: Column, name: str) -> Column:
+    """The first value of a query parameter, with ``+`` as a space and escapes decoded once.
+
+    If an escape is malformed or the bytes are not UTF-8, all escapes stay as written.
+    """
+    query = F.regexp_extract(endpoint, r"^[^?#]*+\?([^#]*+)", 1)
+    value = F.translate(F.regexp_extract(query, rf"(?:^|&)\Q{name}\E=([^&]*+)", 1), "+", " ")
+    escapes = F.regexp_extract_all(value, F.lit(r"(?:%\p{XDigit}{2})++"), 0)
+    is_text = F.forall(
+        escapes, lambda run: F.is_valid_utf8(F.unhex(F.replace(run, F.lit("%"))).cast("string"))
+    )
+    decodable = ~value.rlike(r"%(?!\p{XDigit}{2})") & is_text
+    return F.when(decodable, F.try_url_decode(value)).otherwise(value)
+
+
 def canonical_path(endpoint: Column) -> Column:
     """One spelling for a resource: ``/A/``, ``//a?x=1`` and ``/a/index.html`` are all ``/a``."""
     path = ascii_lower(F.substring_index(url_path(endpoint), "#", 1))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.jobs.quarantine import quarantine_lines
+from logtally.jobs.repair import repair_lines
 from logtally.operators.cleaning import with_second
 from logtally.operators.parsing import complete_lines
 from logtally.plans.shared_sql import CLOCK, COMPLETE, LINE_TABLES
@@ -46,6 +47,37 @@ QUARANTINE_REJECTED_LINES_SQL = f"""
 """
 
 
+def repair_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests recovered from quarantine, read back from a new table."""
+    rejected = quarantine_rejected_lines(spark, data_dir)
+    return repair_lines(rejected, scratch_folder(spark, "repair")).requests
+
+
+REPAIR_REJECTED_LINES_SQL = rf"""
+    WITH {LINE_TABLES},
+    tokens AS (
+        SELECT *, regexp_extract(value, '^([^[:space:]]+)[[:space:]]', 1) AS token,
+            regexp_replace(token, '[[:xdigit:]]{{1,4}}', '0', 'g') AS shape
+        FROM fields WHERE NOT {COMPLETE}
+    ),
+    filled AS (
+        SELECT * REPLACE (
+            if(host = '' AND (shape = '0:0:0:0:0:0:0:0' OR length(replace(shape, ':', '')) < 8
+                AND regexp_full_match(shape, '(0(:0)*)?::(0(:0)*)?')), token, host) AS host,
+            if(time = '', regexp_extract(
+                value, '\[(\d\d/\w\w\w/\d{{4}}(:\d\d){{3}} \+\d{{4}})\]', 1), time) AS time,
+            if(protocol = '' AND regexp_full_match(method, '[A-Za-z]+')
+                AND endpoint NOT LIKE 'HTTP/%', '(none)', protocol) AS protocol),
+            concat_ws(',', if(t.host = '', 'host', NULL), if(t.time = '', 'time', NULL),
+                if(t.protocol = '', 'protocol', NULL)) AS repaired
+        FROM tokens t
+    )
+    SELECT line_id, file_name, host, method, endpoint, protocol, status,
+        coalesce(content_size, 0) AS content_size, ({CLOCK})::DATE AS date, repaired
+    FROM filled WHERE {COMPLETE}
+"""
+
+
 def overlapping_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of log files that share at least half of the smaller one."""
     return log_health.overlapping_files(log_lines(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators.cleaning import clean_lines, timed_requests
 from logtally.plans.shared_sql import LINE_TABLES, TIMED_TABLE
-from logtally.reports import incidents, load, traffic
+from logtally.reports import caching, incidents, load, traffic
 from logtally.sources.tables import log_fields, log_lines, request_archive
 
 
@@ -156,3 +156,8 @@ SERVER_ERROR_EPISODES_SQL = f"""
         count(DISTINCT host) FILTER (failed) AS hosts_affected
     FROM slotted JOIN bad USING (slot) GROUP BY episode
 """
+
+
+def edge_cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests and bytes that caching for a minute, an hour or a day would have saved."""
+    return caching.cache_savings(timed_requests(log_fields(spark, data_dir)))

@@ -1,10 +1,13 @@
 """What visitors do: sessions, navigation, reading habits and scanning."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logtally.functions.requests import is_view
+from logtally.functions.urls import url_path
 from logtally.operators.cleaning import timed_requests
 from logtally.plans.shared_sql import IS_VIEW, SESSION_TABLES, TIMED_TABLE
-from logtally.reports import navigation, reading, scanners, sessions
+from logtally.reports import funnels, navigation, reading, scanners, searches, sessions
 from logtally.sources.tables import log_fields, request_archive
 
 # Defines `views`, each with its neighbours among the host's views, and `moves`.
@@ -30,6 +33,58 @@ def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 HOST_SESSIONS_SQL = f"WITH {SESSION_TABLES} FROM sessions"
 
 
+def visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's sessions that go from the home page to a content page and on to a download."""
+    page = url_path(F.col("endpoint"))
+    download = F.expr("method = 'GET' AND status IN (200, 206) AND startswith(endpoint, '/files/')")
+    steps = [is_view() & (page == "/"), is_view() & page.endswith(".html"), download]
+    return funnels.session_funnel(_requests(spark, data_dir), steps)
+
+
+VISIT_FUNNEL_SQL = f"""
+    WITH {SESSION_TABLES},
+    moments AS (
+        SELECT min(date) AS date,
+            min(tick) FILTER ({IS_VIEW} AND split_part(endpoint, '?', 1) = '/') AS home,
+            list(tick) FILTER ({IS_VIEW} AND split_part(endpoint, '?', 1) LIKE '%.html') AS pages,
+            max(tick) FILTER (method = 'GET' AND status IN (200, 206) AND endpoint LIKE '/files/%')
+                AS download
+        FROM timed JOIN numbered USING (host, tick) GROUP BY host, session_number
+    ),
+    counts AS (
+        SELECT date, [count(*), count(home), count(page), count(*) FILTER (download > page)] AS n
+        FROM (SELECT *, list_min(list_filter(pages, lambda t: t > home)) AS page FROM moments)
+        GROUP BY date
+    )
+    SELECT date, step, n[step + 1] AS sessions, n[step + 1] / nullif(n[step], 0) AS conversion
+    FROM (SELECT *, unnest([1, 2, 3]) AS step FROM counts)
+"""
+
+
+def site_search_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors search the site for, and how often they open a page within a minute."""
+    return searches.search_phrases(_requests(spark, data_dir))
+
+
+SITE_SEARCH_PHRASES_SQL = f"""
+    WITH {VIEW_TABLES},
+    searched AS (
+        SELECT host, tick,
+            replace(regexp_extract(split_part(endpoint[9:], '#', 1), '(^|&)q=([^&]*)', 2), '+', ' ')
+                AS written,
+            if(contains(regexp_replace(written, '%[[:xdigit:]]{{2}}', '', 'g'), '%'), written,
+                coalesce(try(url_decode(written)), written)) AS decoded,
+            trim(regexp_replace(translate(decoded, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                'abcdefghijklmnopqrstuvwxyz'), ' +', ' ', 'g'), ' ') AS phrase
+        FROM timed WHERE starts_with(endpoint, '/search?')
+    )
+    SELECT phrase, count(*) AS searches, count(DISTINCT s.host) AS hosts,
+        count(*) FILTER (v.tick - s.tick <= 60) AS followed
+    FROM searched s ASOF LEFT JOIN views v ON s.host = v.host AND s.tick < v.tick
+    WHERE phrase <> '' GROUP BY phrase
+"""
+
+
 def entry_and_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often visits begin on, end on or consist of each page."""
     return navigation.entries_and_exits(_requests(spark, data_dir))

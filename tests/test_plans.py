@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from logtally.plans import cleaning, log_health, rankings, traffic, trends, visits
+from logtally.plans import archive, cleaning, log_health, rankings, traffic, trends, visits
 from tests.support import assert_matches_sql, final_plan
 
 CASES = [
     pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (cleaning, log_health, rankings, traffic, trends, visits)
+    for module in (archive, cleaning, log_health, rankings, traffic, trends, visits)
     for name, query in vars(module).items()
     if callable(query) and hasattr(module, f"{name.upper()}_SQL")
 ]

@@ -1,15 +1,26 @@
 """The jobs that maintain tables, with reruns and failures. The log lines are made up."""
 
+import hmac
+import os
 import uuid
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.jobs import quarantine
+from logtally.jobs import export, quarantine
 from logtally.jobs.incremental import IncrementalLoader
-from logtally.jobs.loading import ReconciliationError, load_requests, reload_date, request_table
+from logtally.jobs.loading import (
+    ReconciliationError,
+    StoredDaysError,
+    load_requests,
+    reload_date,
+    request_table,
+)
+from logtally.jobs.repair import repair_lines
 from logtally.jobs.retention import RetentionPolicy
 from logtally.jobs.url_hits import DailyUrlHits
+from logtally.jobs.url_versions import UrlVersions
 from logtally.sinks.tables import PartitionedTable
 from tests.support import (
     bag,
@@ -19,6 +30,7 @@ from tests.support import (
     lines_frame,
     request,
     requests_frame,
+    time_text,
     write_log,
 )
 
@@ -42,6 +54,23 @@ def test_reloading_a_day_leaves_the_others_alone(spark, tmp_path):
     assert len(others) == 2 and others < data_files(tmp_path / "table")
 
 
+def test_a_late_line_does_not_displace_its_stored_day(spark, tmp_path):
+    def stored():
+        return dict(table.read(spark).groupBy("date").count().collect())
+
+    table, later = request_table(tmp_path / "table"), tmp_path / "later"
+    write_log(tmp_path / "first" / "a.gz", [line()] * 1000 + [UNDATED])
+    write_log(later / "b.gz", [line(), line(seconds=7 * 86400), UNDATED, UNDATED])
+    load_requests(spark, tmp_path / "first", table)
+    with pytest.raises(StoredDaysError) as refusal:
+        load_requests(spark, later, table)
+    assert refusal.value.days == [day(0), None]
+    assert stored() == {None: 1, day(0): 1000}
+
+    load_requests(spark, later, table, replace=[None], keep=[day(0)])
+    assert stored() == {None: 2, day(0): 1000, day(7): 1}
+
+
 def test_reloading_a_day_whose_logs_are_gone_keeps_it_and_says_so(spark, tmp_path):
     table = request_table(tmp_path / "table")
     write_log(tmp_path / "then" / "a.gz", [line()])
@@ -65,6 +94,83 @@ def test_quarantine_notices_lost_lines(spark, tmp_path, monkeypatch):
         quarantine.quarantine_lines(lines_frame(spark, [line()]), tmp_path)
 
 
+def test_repairs_combine_and_all_other_lines_stay_in_quarantine(spark, tmp_path):
+    east, short = time_text(0, "+0100"), line(size="-").replace(" HTTP/1.1", "")
+    mendable = [line("1:2:3:4:5:6:7:aB"), line(time="30/Feb/2024:00:00:00 +0000")]
+    mendable.append(short.replace("a.example", "::").replace(time_text(0), east))
+    hosts = ["1:2:3:4:5:6:7", "1::2::3", "1:2:3:4::5:6:7:8", "12345::", ":::", "localhost"]
+    broken = [*map(line, hosts), short.replace("GET /", "GET HTTP/1.1"), line(time=east, status=2)]
+    rejected = quarantine.quarantine_lines(lines_frame(spark, mendable + broken), tmp_path).rejected
+    recovered, remaining = repair_lines(rejected, tmp_path / "repair")
+    assert bag(recovered) == bag(
+        [
+            (0, "1:2:3:4:5:6:7:aB", "GET", "/", "HTTP/1.1", 200, 10, day(0), "host"),
+            (1, "a.example", "GET", "/", "HTTP/1.1", 200, 10, None, "time"),
+            (2, "::", "GET", "/", "(none)", 200, 0, day(0), "host,time,protocol"),
+        ]
+    )
+    assert bag(remaining) == bag(rejected.where("line_id > 2"))
+
+
+def test_an_export_has_keyed_daily_pseudonyms_and_no_rare_paths(spark, tmp_path):
+    rows = [request(f"h{n}", endpoint=f"/a{'?#'[n % 2]}{n}") for n in range(5)]
+    rows += [request(f"h{n % 4}", days, "/b") for n in range(5) for days in (None, 1)]
+    # The secrets are made up for the test.
+    for secret in ("short", "long" * 20):
+        table = export.export_requests(requests_frame(spark, rows), str(tmp_path / secret), secret)
+        expected = []
+        for host, method, endpoint, *answer, date in rows:
+            visitor = hmac.digest(secret.encode(), f"{date or ''} {host}".encode(), "sha256").hex()
+            path = "(rare)" if endpoint == "/b" else "/a"
+            expected.append((date, visitor, method, path, *answer))
+        assert bag(table) == bag(expected)
+
+
+def test_an_export_notices_merged_visitors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "_hmac", lambda key, message: F.lit("same"))
+    requests = requests_frame(spark, [request("a"), request("b")])
+    with pytest.raises(ReconciliationError):
+        export.export_requests(requests, str(tmp_path / "export"), "made up")
+
+
+def test_versions_are_extended_closed_and_added_once(spark, tmp_path):
+    def sizes(endpoint, *days_and_sizes):
+        return [request(days=days, endpoint=endpoint, size=size) for days, size in days_and_sizes]
+
+    history = UrlVersions(spark, tmp_path)
+    first = sizes("/a", (0, 5), (0, 5), (0, 9), (1, 5), (1, 7)) + sizes("/b", (0, 1))
+    history.update(requests_frame(spark, first), "first")
+    closed = data_files(tmp_path / "table" / "state=closed-first")
+
+    later = sizes("/a", (4, 7), (5, 0), (6, 5), (None, 3)) + sizes("/c", (2, 8))
+    week = requests_frame(spark, later)
+    assert history.update(week, "week") and not history.update(week, "week")
+    with pytest.raises(ValueError, match="already covers"):
+        history.update(week, "renamed")
+    assert bag(history.read()) == bag(
+        [
+            ("/a", 1, 5, day(0), day(1), 3),
+            ("/a", 2, 7, day(1), day(6), 3),
+            ("/a", 3, 5, day(6), None, 1),
+            ("/b", 1, 1, day(0), None, 1),
+            ("/c", 1, 8, day(2), None, 1),
+        ]
+    )
+    assert closed and closed < data_files(tmp_path)
+
+
+def test_a_backlog_is_loaded_in_batches_that_read_each_file_once(spark, tmp_path):
+    for number in range(5):
+        write_log(tmp_path / "logs" / f"{number}.gz", [line()] * number + ["junk"])
+    loader = IncrementalLoader(spark, tmp_path / "logs", tmp_path / "store", files_per_batch=2)
+    load = loader.store_requests()
+    (tmp_path / "logs" / "1.gz").write_bytes(b"would fail if it were read again")
+    loader.record_files(load, day(0))
+    assert loader.run(day(0)) == 3
+    expected = [(f"{n}.gz", day(0), n + 1, n, 10 * n) for n in range(5)]
+    assert bag(loader.loaded_files()) == bag(expected)
+
+
 def test_incremental_load_survives_an_interruption(spark, tmp_path):
     logs, store = tmp_path / "logs", tmp_path / "store"
     write_log(logs / "a.gz", [line(), line(), "junk"])
@@ -163,3 +269,19 @@ def test_retention_loses_nothing_to_failures_or_late_requests(spark, archive, tm
         policy.enforce()
         (summary,) = policy.inventory().where(F.col("date") == day(0)).collect()
         assert (summary.tier, summary.hits, summary.bytes) == ("summary", total, total * 10)
+
+
+@pytest.mark.parametrize(
+    "crash", [(PartitionedTable, "replace_partitions"), (RetentionPolicy, "_drop_detail")]
+)
+def test_a_retried_retention_run_does_not_go_by_file_times(spark, archive, tmp_path, crash):
+    policy = RetentionPolicy(spark, archive, tmp_path, days=2)
+    with failing_after(*crash):
+        policy.enforce()
+    requests_frame(spark, [request(days=0)]).write.insertInto(archive)
+    for uri in spark.table(archive).inputFiles():
+        os.utime(urlsplit(uri).path, (10**9, 10**9))
+    spark.catalog.refreshTable(archive)
+    assert policy.enforce() == [day(0)]
+    (summary,) = policy.inventory().where("tier = 'summary'").collect()
+    assert (summary.hits, summary.bytes) == (4, 40)
