@@ -9,38 +9,39 @@ from logtally.sources.filesystem import join_path
 from logtally.sources.scratch import load_table, materialize, save_table, scratch_folder
 
 _STEPS_PER_CHECKPOINT = 5
-# A search that is still going at this depth has left the bulk of a site behind.
-_TAIL_DEPTH = 4 * _STEPS_PER_CHECKPOINT
-# Longer strides are prepared only if that adds this few paths, per path and in all.
+# Longer strides are prepared only if that adds at most so many paths per path.
 _MAX_PATH_GROWTH = 4
-_MAX_NEW_PATHS = 10_000_000
 
 
 def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``node`` and ``depth``, the fewest edges from a ``node`` of ``starts``, if reachable.
 
     Breadth-first search without a depth limit. Every few steps the nodes reached so far are set
-    aside and the edges into them are dropped. What is left in the end are thin chains, such as a
-    crawler's walk through numbered pages. There the search doubles its *stride*, the number of
-    edges that one step covers, for as long as the table of paths that long stays small.
+    aside and the edges into them are dropped. If that does not halve the edges, the search is in
+    thin chains, such as a crawler's walk through numbered pages. It then doubles its *stride*, the
+    number of edges that one step covers, unless that would multiply the paths. Both conditions
+    are ratios, so a graph takes the same steps at any size.
     """
     folder = scratch_folder(edges.sparkSession, "depths")
     # A path of length 0 from each node to itself carries it along once it has been reached.
     with_loops = "stack(2, source, target, 1, target, target, 0) AS (source, target, length)"
-    paths = edges.selectExpr(with_loops).distinct()
+    paths = materialize(edges.selectExpr(with_loops).distinct(), "paths")
     found = starts.select("node", F.lit(0).alias("depth")).distinct()
-    depth, stride = 0, 1
+    depth, stride, pruned = 0, 1, False
     while True:
         found = save_table(found, join_path(folder, f"up_to={depth}"))
         frontier = found.where(F.col("depth") == depth)
         if frontier.isEmpty():
             return load_table(edges.sparkSession, folder, found.schema).select("node", "depth")
 
-        paths = materialize(paths.join(found, F.expr("target = node"), "left_anti"), "paths")
-        if depth == _TAIL_DEPTH:
-            paths = materialize(_connected_to(frontier, paths), "paths")
-        if depth >= _TAIL_DEPTH and _is_thin(paths, stride):
-            paths, stride = materialize(_doubled(paths, stride), "paths"), 2 * stride
+        before = paths.count()
+        reached = found.selectExpr("node AS target")
+        paths = materialize(look_up(paths, reached, ["target"], "left_anti"), "paths")
+        if depth and 2 * paths.count() > before:
+            if not pruned and not _is_thin(paths, stride):
+                paths, pruned = materialize(_connected_to(frontier, paths), "paths"), True
+            if _is_thin(paths, stride):
+                paths, stride = materialize(_doubled(paths, stride), "paths"), 2 * stride
 
         found = frontier
         for _ in range(_STEPS_PER_CHECKPOINT):
@@ -59,11 +60,11 @@ def _step(found: DataFrame, paths: DataFrame, depth: int) -> DataFrame:
 
 def _connected_to(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges of the connected components that hold one of ``nodes``."""
-    labelled = edges.join(connected_components(edges), F.expr("source = node"), "left").select(
-        *edges.columns, F.coalesce("component", "source").alias("component")
-    )
-    wanted = labelled.join(nodes, F.expr("source = node")).select("component").distinct()
-    return labelled.join(wanted, "component").drop("component")
+    components = connected_components(edges).withColumnRenamed("node", "source")
+    labelled = look_up(edges, components, ["source"], "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "source"))
+    wanted = look_up(labelled, nodes.selectExpr("node AS source"), ["source"], "left_semi")
+    return look_up(labelled, wanted.select("component").distinct(), ["component"]).drop("component")
 
 
 def _doubled(paths: DataFrame, stride: int) -> DataFrame:
@@ -85,4 +86,4 @@ def _is_thin(paths: DataFrame, stride: int) -> bool:
         F.sum("arrives").alias("arriving"), F.sum("leaves").alias("leaving")
     )
     new, present = degrees.selectExpr("sum(arriving * leaving)", "sum(leaving)").first()
-    return bool(new) and new <= min(_MAX_PATH_GROWTH * present, _MAX_NEW_PATHS)
+    return bool(new) and new <= _MAX_PATH_GROWTH * present
