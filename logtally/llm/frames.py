@@ -15,6 +15,8 @@ from logtally.sources.scratch import materialize
 Annotator = Callable[[pa.Array], Mapping[str, Sequence]]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A hash table of this many rows of a few numbers takes about 100 MB.
+_BROADCAST_ROWS = 1_000_000
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -32,6 +34,14 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, previous)
 
 
+def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a ``table`` of a few numbers per row if ``rows`` is small, else let it be shuffled.
+
+    Spark's own threshold is far lower, as it cannot tell that the other side is the whole corpus.
+    """
+    return table.hint("broadcast" if rows <= _BROADCAST_ROWS else "shuffle_hash")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

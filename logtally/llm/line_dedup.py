@@ -9,17 +9,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.frames import row_key, stage, unused_name
+from logtally.llm.frames import broadcast_if_small, row_key, stage, unused_name
 from logtally.llm.prefix_filter import check_percent, connect, with_prefixes
 from logtally.llm.union_find import empty_forest, find, unite
 from logtally.operators.columns import with_column_once
 from logtally.operators.joins import look_up
 
-# Lines are shingled in UTF-32, where reaching a character does not mean scanning those before it.
-_CHAR_BYTES = 4
+# Lines are cut in encodings of fixed width, where reaching a character does not mean scanning those
+# before it. Signatures take the shorter one, in which a character beyond U+FFFF counts as two.
+_ENCODINGS = {2: "UTF-16LE", 4: "UTF-32"}
+_SIGNATURE_BYTES, _EXACT_BYTES = _ENCODINGS
 # Shingles per row of the signature aggregation, which then pays for one look-up per run.
 _RUN = 16
 _HASH_MASK = 2**32 - 1
+# Up to this many lines, comparing across a bucket's classes costs less than ranking its shingles.
+_SMALL_BUCKET = 48
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ class LineSimilarity:
 
 
 def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """Keep one line of each class of ``line_classes``: the first by ``doc_id`` and line number.
+    """Keep one line of each class of near copies: the first by ``doc_id`` and line number.
 
     Lines end at ``\\n``. Blank lines always stay. A null text stays null, and a text that loses
     all its lines becomes empty. A null id comes first. Rows with the same id and text are one
@@ -55,20 +59,22 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
         ``docs`` with the remaining lines as ``text``, and ``removed_lines``: for each its
         ``line`` number from 0 and where its class was kept, as ``kept_doc_id`` and ``kept_line``.
     """
-    places = find(_lines(docs).drop("content"), line_classes(docs, similarity))
-    places = stage(places.drop("node"), "line-places")
+    bands = stage(_bands(_lines(docs), similarity), "bands")
+    members = stage(_bucket_members(bands), "buckets")
+    suspects = stage(_suspect_lines(docs, bands, members), "suspect-lines")
+    contents = suspects.where("content IS NOT NULL").select("node", "content").distinct()
+    forest = _classes(members, stage(contents, "contents"), similarity)
+
+    places = find(suspects.drop("content"), forest)
     place = F.struct("doc_id", "key", "line")
     firsts = places.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
     removal = F.struct(
         "line", F.col("first.doc_id").alias("kept_doc_id"), F.col("first.line").alias("kept_line")
     )
     key, removed = unused_name(docs, "key"), unused_name(docs, "removed")
-    removals = (
-        look_up(places, firsts.where("uses > 1"), ["root"])
-        .where(place != F.col("first"))
-        .groupBy(F.col("key").alias(key))
-        .agg(F.sort_array(F.collect_set(removal)).alias(removed))
-    )
+    repeats = look_up(places, firsts.where("uses > 1"), ["root"]).where(place != F.col("first"))
+    removals = repeats.groupBy(F.col("key").alias(key))
+    removals = stage(removals.agg(F.sort_array(F.collect_set(removal)).alias(removed)), "removals")
 
     lines = F.split("text", "\n")
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(f"{removed}.line"))
@@ -78,37 +84,46 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
         "text": F.when(F.isnull(removed), F.col("text")).otherwise(F.array_join(rest, "\n")),
         "removed_lines": F.coalesce(removed, F.array()),
     }
-    joined = docs.join(stage(removals, "removals"), row_key() == F.col(key), "left")
+    removals = broadcast_if_small(removals, suspects.count())
+    joined = docs.join(removals, row_key() == F.col(key), "left")
     return joined.withColumns(cleaned).drop(key, removed)
 
 
-def line_classes(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """The forest of distinct lines, as ``xxhash64(line)``, that chains of near copies connect.
+def _classes(members: DataFrame, contents: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The forest of distinct lines that chains of near copies connect.
 
-    Lines that agree in a band of their signatures share a bucket, and each is verified against
-    the bucket's first line. That settles nearly every bucket with one comparison per line. The
-    lines of the other buckets go through an exact search, so no bucket loses a link, whatever
-    its size.
+    Each line is verified against the leader of each of its buckets: the line that collides most,
+    and so is likely the original. That settles most buckets. In the others only lines of different
+    classes are compared: directly in a small bucket, and through their rarest shingles in a large
+    one. No bucket loses a link, whatever its size.
     """
-    lines = _lines(docs).select("node", "content")
-    members = stage(_bucket_members(stage(_bands(lines, similarity), "bands")), "buckets")
-    candidates = look_up(lines, members.select("node").distinct(), ["node"], "left_semi")
-    contents = stage(candidates.distinct(), "candidate-lines")
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        return _verified(pairs.toDF("node", "other"), contents, similarity)
-
-    followers = members.where("node <> leader")
-    links = verify(followers.select("node", "leader").distinct())
-    forest = unite(empty_forest(docs.sparkSession), links)
-
-    spans = find(followers, forest).groupBy("bucket").agg(F.expr("min(root) < max(root) AS open"))
-    unsettled = look_up(followers, spans.where("open"), ["bucket"], "left_semi")
-    sets = look_up(contents, unsettled, ["node"], "left_semi").select(
-        "node", _shingle_set(F.col("content"), similarity).alias("tokens")
-    )
-    sets = stage(with_prefixes(stage(sets, "shingles"), similarity.percent), "line-prefixes")
-    return connect(forest, sets.withColumn("holder", F.col("node")), verify)
+
+    def shingled(pairs: DataFrame, *names: str) -> DataFrame:
+        return pairs.withColumns({name: _shingle_set(F.col(name), similarity) for name in names})
+
+    collisions = members.groupBy("node").agg(F.sum(F.col("lines") - 1).alias("collisions"))
+    ranked = look_up(members, collisions, ["node"])
+    leaders = ranked.groupBy("bucket").agg(F.expr("max((collisions, node)).node AS other"))
+    followers = stage(look_up(members, leaders, ["bucket"]).where("node <> other"), "followers")
+    pairs = shingled(_side_by_side(followers, contents), "own", "others")
+    forest = unite(empty_forest(members.sparkSession), _similar(pairs, similarity.percent))
+
+    rooted = find(followers.drop("other"), forest)
+    spans = rooted.groupBy("bucket").agg(F.expr("min(root) < max(root) AS open"))
+    unsettled = stage(look_up(rooted, spans.where("open"), ["bucket"], "left_semi"), "unsettled")
+    sets = shingled(look_up(contents, unsettled, ["node"], "left_semi"), "content")
+    sets = stage(sets.withColumnRenamed("content", "tokens"), "shingles")
+
+    def verify(candidates: DataFrame) -> DataFrame:
+        return _similar(_side_by_side(candidates.toDF("node", "other"), sets), similarity.percent)
+
+    small = unsettled.where(F.col("lines") <= _SMALL_BUCKET).select("bucket", "node", "root")
+    across = small.join(small.toDF("bucket", "other", "other_root"), "bucket")
+    forest = unite(forest, verify(across.where("root < other_root").select("node", "other")))
+
+    crowded = look_up(sets, unsettled.where(F.col("lines") > _SMALL_BUCKET), ["node"], "left_semi")
+    crowded = stage(with_prefixes(stage(crowded, "crowded"), similarity.percent), "line-prefixes")
+    return connect(forest, crowded.withColumn("holder", F.col("node")), verify)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -117,45 +132,47 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("content").rlike(r"\S")).withColumn("node", F.xxhash64("content"))
 
 
-def _characters(content: Column) -> Column:
-    return F.encode(F.lower(F.trim(content, F.lit(" \t\r"))), "UTF-32")
-
-
-def _last_start(characters: Column, similarity: LineSimilarity) -> Column:
-    return F.greatest(F.length(characters) - _CHAR_BYTES * similarity.shingle_chars, F.lit(0)) + 1
+def _encoded(content: Column, char_bytes: int) -> Column:
+    return F.encode(F.lower(F.trim(content, F.lit(" \t\r"))), _ENCODINGS[char_bytes])
 
 
-def _shingle(characters: Column, start: Column, similarity: LineSimilarity) -> Column:
-    return F.xxhash64(F.substring(characters, start, _CHAR_BYTES * similarity.shingle_chars))
+def _last_start(encoded: Column, shingle_bytes: int) -> Column:
+    return F.greatest(F.length(encoded) - shingle_bytes, F.lit(0)) + 1
 
 
 def _shingle_set(content: Column, similarity: LineSimilarity) -> Column:
-    def shingles(characters: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(characters, similarity), F.lit(_CHAR_BYTES))
-        return F.transform(starts, lambda start: _shingle(characters, start, similarity))
+    width = _EXACT_BYTES * similarity.shingle_chars
 
-    return F.array_distinct(F.transform(F.array(_characters(content)), shingles)[0])
+    def shingles(encoded: Column) -> Column:
+        starts = F.sequence(F.lit(1), _last_start(encoded, width), F.lit(_EXACT_BYTES))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(encoded, start, width)))
+
+    return F.array_distinct(F.transform(F.array(_encoded(content, _EXACT_BYTES)), shingles)[0])
 
 
 def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per distinct line, the ``buckets`` that the bands of its signature hash to.
+    """Per distinct line, its ``uses`` and the ``buckets`` that its signature's bands hash to.
 
     Array functions that take a lambda are interpreted, whereas this aggregation is compiled. Its
     map side leaves one row per line, so shingles are never shuffled.
     """
-    encoded = lines.select("node", _characters(F.col("content")).alias("characters"))
-    encoded = encoded.withColumn("last", _last_start(F.col("characters"), similarity))
-    runs = encoded.withColumn("run", F.expr(f"explode(sequence(1, last, {_CHAR_BYTES * _RUN}))"))
-    starts = [F.expr(f"least(run + {_CHAR_BYTES * step}, last)") for step in range(_RUN)]
+    width = _SIGNATURE_BYTES * similarity.shingle_chars
+    runs = (
+        lines.select("node", _encoded(F.col("content"), _SIGNATURE_BYTES).alias("encoded"))
+        .withColumn("last", _last_start(F.col("encoded"), width))
+        .withColumn("run", F.expr(f"explode(sequence(1, last, {_SIGNATURE_BYTES * _RUN}))"))
+    )
+    starts = (f"least(run + {_SIGNATURE_BYTES * step}, last)" for step in range(_RUN))
     hashes = {
-        f"hash_{step}": _shingle(F.col("characters"), start, similarity).bitwiseAND(_HASH_MASK)
+        f"hash_{step}": F.expr(f"xxhash64(substring(encoded, {start}, {width})) & {_HASH_MASK}")
         for step, start in enumerate(starts)
     }
 
     def min_hash(seed: int) -> str:
         # An odd multiplier permutes the 32-bit hashes, and below 2 ** 31 it cannot overflow.
         multiplier = random.Random(seed).getrandbits(31) | 1
-        return f"min(least({', '.join(f'{name} * {multiplier} & {_HASH_MASK}' for name in hashes)}))"
+        permuted = (f"{name} * {multiplier} & {_HASH_MASK}" for name in hashes)
+        return f"min(least({', '.join(permuted)}))"
 
     rows = similarity.band_rows
     buckets = [
@@ -163,24 +180,41 @@ def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         for band in range(similarity.bands)
     ]
     signed = runs.withColumns(hashes).groupBy("node")
-    return signed.agg(F.expr(f"array({', '.join(buckets)}) AS buckets"))
+    uses = F.expr("count_if(run = 1) AS uses")
+    return signed.agg(uses, F.expr(f"array({', '.join(buckets)}) AS buckets"))
 
 
 def _bucket_members(bands: DataFrame) -> DataFrame:
-    """``node``, ``bucket`` and its ``leader``, for the buckets with more than one line."""
+    """``bucket``, ``node`` and the bucket's number of ``lines``, where that is more than one."""
     members = bands.select("node", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    shared = buckets.where("n > 1").drop("n")
-    return look_up(members, shared.hint("shuffle_hash"), ["bucket"])
-
-
-def _verified(pairs: DataFrame, contents: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``pairs`` of different lines whose exact Jaccard similarity is high enough."""
-    pairs = look_up(pairs.where("node <> other"), contents, ["node"])
-    pairs = look_up(pairs, contents.toDF("other", "other_content"), ["other"])
-    for name in ("content", "other_content"):
-        pairs = with_column_once(pairs, name, _shingle_set(F.col(name), similarity))
-    overlap = F.size(F.array_intersect("content", "other_content")).cast("bigint")
-    sizes = F.size("content").cast("bigint") + F.size("other_content")
-    similar = overlap * (100 + similarity.percent) >= sizes * similarity.percent
-    return pairs.where(similar).select("node", "other")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("lines")).where("lines > 1")
+    shared = stage(shared, "shared-buckets")
+    return look_up(members, broadcast_if_small(shared, shared.count()), ["bucket"])
+
+
+def _suspect_lines(docs: DataFrame, bands: DataFrame, members: DataFrame) -> DataFrame:
+    """Every use of the lines that repeat or collide; only the latter keep their ``content``."""
+    repeated = bands.where("uses > 1").selectExpr("node", "false AS collides")
+    suspects = repeated.union(members.selectExpr("node", "true")).groupBy("node")
+    suspects = stage(suspects.agg(F.bool_or("collides").alias("collides")), "suspects")
+    lines = look_up(_lines(docs), broadcast_if_small(suspects, suspects.count()), ["node"])
+    return lines.withColumn("content", F.expr("if(collides, content, NULL)")).drop("collides")
+
+
+def _side_by_side(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Each pair of different nodes once, with their values as ``own`` and ``others``."""
+    pairs = pairs.select("node", "other").where("node <> other").distinct()
+    pairs = look_up(pairs, values.toDF("other", "others"), ["other"])
+    return look_up(pairs, values.toDF("node", "own"), ["node"])
+
+
+def _similar(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets ``own`` and ``others`` have this exact Jaccard similarity or more."""
+    sizes = pairs.selectExpr(
+        "node",
+        "other",
+        "bigint(size(own)) + size(others) AS sizes",
+        "bigint(size(array_union(own, others))) AS united",
+    )
+    similar = F.expr(f"100 * (sizes - united) >= {percent} * united")
+    return with_column_once(sizes, "similar", similar).where("similar").select("node", "other")
