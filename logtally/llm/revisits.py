@@ -72,9 +72,18 @@ def resolve_revisits(
         F.when(resolved, _merged_headers(permitted_headers)).alias("headers"),
         F.when(resolved, F.col("response.key")).alias("key"),
     )
-    payloads = captures.where(_IS_FULL_RESPONSE).groupBy(_capture_key().alias("key"))
-    payloads = payloads.agg(F.max("payload").alias("payload"))
-    return look_up(described, payloads, ["key"], "left").drop("key")
+    return _with_payloads(described, heads, captures.where(_IS_FULL_RESPONSE))
+
+
+def _with_payloads(revisits: DataFrame, heads: DataFrame, responses: DataFrame) -> DataFrame:
+    """Replace ``key`` by the ``payload``. Only repeated responses are reduced to one first."""
+    payloads = responses.select(_capture_key().alias("key"), "payload")
+    repeated = heads.where("record_type = 'response'").groupBy("key").count().where("count > 1")
+    reduced = look_up(payloads, repeated, ["key"], "left_semi").dropDuplicates(["key"])
+    revisits = stage(look_up(revisits, repeated, ["key"], "left"), "revisits")
+    usual = look_up(revisits.where("count IS NULL"), payloads, ["key"], "left")
+    others = look_up(revisits.where("count IS NOT NULL"), reduced, ["key"])
+    return usual.unionByName(others).drop("key", "count")
 
 
 def _capture_key() -> Column:
@@ -103,7 +112,9 @@ def _latest_responses(heads: DataFrame) -> DataFrame:
         return F.last("own", True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
 
     block = ["canonical_url", "hour"]
-    hours = instants.groupBy(*block).agg(F.max("own").alias("own"), F.expr("any(revisited) AS used"))
+    hours = instants.groupBy(*block).agg(
+        F.max("own").alias("own"), F.expr("any(revisited) AS used")
+    )
     carried = hours.withColumn("carried", latest(["canonical_url"], "hour")).where("used")
     nearby = instants.withColumn("nearby", latest(block, "captured_at")).where("revisited")
     return look_up(nearby, carried.select(*block, "carried"), block).select(

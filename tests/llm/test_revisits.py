@@ -3,6 +3,7 @@
 import datetime
 import gzip
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from logtally.llm.revisits import resolve_revisits
 from logtally.llm.warc import canonical_url, parse_records, read_warc
 from tests.llm.support import records, with_extras
-from tests.support import frame
+from tests.support import final_plan, frame
 
 URL = "http://a.example/"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
@@ -129,5 +130,16 @@ def test_odd_and_repeated_records_and_clashing_columns(spark):
     ]
 
 
+def test_payloads_are_read_and_shuffled_once(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    raw = [record("a", 0, 200, TAG), record("b", 1, 304, TAG)] * 2
+    raw += [record("c", 2, 200, TAG), record("d", 3, 304, TAG)]
+    captures(spark, raw).write.parquet(str(tmp_path / "captures"))
+    result = resolve_revisits(spark.read.parquet(str(tmp_path / "captures")))
+    plan = final_plan(result)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*payload#", plan)) == 1
+    assert re.search(r"ReusedExchange \[[^\]]*payload#", plan)
+
+
 def test_empty_table(spark):
     assert resolve(spark, []) == {}
