@@ -86,7 +86,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, unchanged."""
-    return keep_rows(docs, lambda rows: find_leaks(rows, benchmark, rules).where("NOT contaminated"))
+    return keep_rows(docs, lambda own: find_leaks(own, benchmark, rules).where("NOT contaminated"))
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Item]]:
@@ -115,7 +115,12 @@ class _GramIndex:
     """The q-grams of some passages, sorted by hash, each with its passage and its place in it."""
 
     def __init__(
-        self, q: int, points: np.ndarray, passages: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+        self,
+        q: int,
+        points: np.ndarray,
+        passages: np.ndarray,
+        starts: np.ndarray,
+        sizes: np.ndarray,
     ) -> None:
         counts = sizes - q + 1
         places = ranges(np.zeros_like(starts), counts)

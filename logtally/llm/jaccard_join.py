@@ -208,7 +208,8 @@ def _in_parts(sets: DataFrame, tokens: Column) -> DataFrame:
     """Add the ``part`` of its ``holder`` that each set falls in, so that every part is small."""
     load = F.greatest(F.count("*") / _GROUP_SETS, F.sum(tokens) / _GROUP_TOKENS)
     parts = sets.groupBy("holder").agg(F.ceil(load).alias("parts"))
-    return look_up(sets, parts, ["holder"]).withColumn("part", F.pmod("node", "parts")).drop("parts")
+    sets = look_up(sets, parts, ["holder"])
+    return sets.withColumn("part", F.pmod("node", "parts")).drop("parts")
 
 
 def _token_group_matrix(sets: DataFrame) -> DataFrame:

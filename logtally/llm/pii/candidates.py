@@ -67,6 +67,7 @@ _CUE_PATTERNS = {
     kind: re.compile(rf"(?<![a-z])(?:{'|'.join(words)})(?![a-z])") for kind, words in CUES.items()
 }
 _CONTEXT_CHARS = 32
+_SSN = re.compile(r"(?!000|666|9)\d{3}([ -]?)(?!00)\d\d\1(?!0000)\d{4}")
 _DATE = re.compile(r"(?:19|20)\d\d[.-]\d\d[.-]\d\d|\d\d?[.-]\d\d?[.-](?:19|20)\d\d|(?:19|20)\d\d-")
 
 
@@ -165,7 +166,7 @@ def _is_plausible(kind: str, value: str) -> bool:
     if kind == "iban":
         return iban_remainder(value.replace(" ", "")) == 1
     if kind == "ssn":
-        return re.fullmatch(r"(?!000|666|9)\d{3}([ -]?)(?!00)\d\d\1(?!0000)\d{4}", value) is not None
+        return _SSN.fullmatch(value) is not None
     if kind == "email":
         return re.search(r"(?i)\W(?:com|org|net|edu|gov|info|[a-z]{2})\Z", value) is not None
     if kind == "ip":

@@ -1,4 +1,4 @@
-"""Training data for a corpus without annotations: random values and look-alikes in its own prose."""
+"""Training data for a corpus without annotations: random values and look-alikes in its prose."""
 
 import random
 import string

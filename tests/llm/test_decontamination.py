@@ -81,7 +81,8 @@ def test_repetitive_text_is_searched_in_pieces_without_loss(spark):
 
 
 def test_odd_rows_and_clashing_columns_pass_unchanged(spark):
-    items = frame(spark, [(1, None), (2, ""), (3, "a"), (4, "?!"), (None, ITEM)] * 2, BENCHMARK_SCHEMA)
+    odd_items = [(1, None), (2, ""), (3, "a"), (4, "?!"), (None, ITEM)]
+    items = frame(spark, odd_items * 2, BENCHMARK_SCHEMA)
     extras = ("leaks", "contaminated", "earlier_leaks")
     clean = with_extras(texts_frame(spark, ODD_ROWS), *extras)
     docs = clean.union(with_extras(texts_frame(spark, [ITEM, ITEM]), *extras))

@@ -48,7 +48,7 @@ def crowded_texts(chance):
     for size in range(1, 12):
         own = words(chance, 5 * size + 5)
         texts += [own[: 4 * size + 4], own[: 5 * size + 4 + size % 2]]
-    return [" ".join(text) for text in texts] + ["a b", "A\tB", "a b c", "É", "é", "a " * 9, "a " * 5]
+    return [*map(" ".join, texts), "a b", "A\tB", "a b c", "É", "é", "a " * 9, "a " * 5]
 
 
 @pytest.mark.parametrize(("percent", "width"), [(80, 5), (90, 5), (50, 2)])

@@ -39,7 +39,7 @@ def test_statistics_of_odd_and_very_long_texts(spark):
 
 
 def test_each_rule_removes_its_lines_and_nothing_else(spark):
-    prose = [sentence(1), "", "Yes.", 'She said: "A | B is no menu."', sentence(2) + " Terms of use."]
+    prose = [sentence(1), "", "Yes.", 'She said: "A | B."', sentence(2) + " Terms of use."]
     navigation = ["Home | News | About us.", "Shop > Tools > Saws", "Read more..."]
     boilerplate = ["Copyright 2020 Example. All rights reserved.", "Yes."]
     punctuation = ["no end here", "WIN!! NOW!!", "a$$$ b###."]
