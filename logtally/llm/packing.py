@@ -7,8 +7,10 @@ is shuffled and the order of a curriculum holds from block to block.
 
 import base64
 import os
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -41,6 +43,7 @@ _SCHEMA = pa.schema(
     }
 )
 _BLOCK_DOCUMENTS = 1 << 16
+_SLICE_BYTES = 8 << 20
 
 Document = tuple[int | None, np.ndarray]
 
@@ -50,7 +53,6 @@ class Vocabulary:
     """A byte-level BPE vocabulary. The id after its last rank ends documents and pads rows."""
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -66,7 +68,7 @@ class Vocabulary:
     def encoding(self) -> tiktoken.Encoding:
         """A tokenizer for which no text is special."""
         return tiktoken.Encoding(
-            "corpus", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={}
+            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
         )
 
 
@@ -131,6 +133,30 @@ def as_matrix(packed: pa.Table, column: str = "input_ids") -> np.ndarray:
     return np.frombuffer(data, packed["dtype"][0].as_py()).reshape(len(packed), -1)
 
 
+def token_ids(texts: pa.Array, encoding: tiktoken.Encoding) -> Iterator[np.ndarray]:
+    """The ids of each text, with every distinct word among them merged only once.
+
+    Under ``SPLIT_PATTERN`` no token continues from a visible character into a space, so cutting
+    the texts there changes no id.
+    """
+    raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    starts, data = offsets([len(text) for text in raw]), np.frombuffer(b"".join(raw), np.uint8)
+    is_cut = np.zeros(len(data) + 1, dtype=bool)
+    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+
+    merged, sizes = array("I"), array("I")
+    for own in map(encoding.encode_ordinary, words.dictionary.to_numpy(zero_copy_only=False)):
+        merged.extend(own)
+        sizes.append(len(own))
+    by_word = pa.ListArray.from_arrays(offsets(sizes), np.frombuffer(merged, np.uint32))
+    for first, end in pairwise(np.searchsorted(cuts, starts)):
+        yield by_word.take(words.indices[first:end]).values.to_numpy()
+
+
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[list[int]]:
     """The indices of ``sizes`` by bin: each, from the largest down, takes the tightest bin."""
     bins: list[list[int]] = []
@@ -181,10 +207,10 @@ def _tokenize(
 ) -> Iterator[tuple[str, Document]]:
     encoding, end_id = vocabulary.encoding(), vocabulary.end_id
     for batch in batches:
-        for part in slices(batch["text"]):
-            for row in batch[part].to_pylist():
-                ids = encoding.encode_to_numpy(row["text"], disallowed_special=())
-                yield row["shard"], (row["doc_id"], np.append(ids, end_id).astype(dtype))
+        for part in slices(batch["text"], _SLICE_BYTES):
+            labels, doc_ids, texts = batch[part].columns
+            ids = (np.append(own, end_id).astype(dtype) for own in token_ids(texts, encoding))
+            yield from zip(labels.to_pylist(), zip(doc_ids.to_pylist(), ids))
 
 
 def _blocks(

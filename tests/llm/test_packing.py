@@ -4,9 +4,10 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from logtally.llm.packing import (
@@ -15,6 +16,7 @@ from logtally.llm.packing import (
     best_fit_decreasing,
     pack_documents,
     stored_order,
+    token_ids,
 )
 from logtally.llm.queries import packed_token_ids
 from tests.llm.support import ODD_ROWS, sentence, texts_frame, with_extras
@@ -61,6 +63,14 @@ def test_every_piece_takes_the_tightest_bin(case):
     assert sorted(index for own in bins for index in own) == list(range(len(sizes)))
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("the's 1.  \n\t\x1c\xa0\u2003é😀", max_size=40), max_size=20))
+def test_merging_word_by_word_changes_no_id(vocabulary, texts):
+    encoding = vocabulary.encoding()
+    found = token_ids(pa.array(texts, pa.string()), encoding)
+    assert [ids.tolist() for ids in found] == [encoding.encode_ordinary(text) for text in texts]
+
+
 def test_odd_rows_and_overlong_texts_come_back(spark, vocabulary):
     rows = [*ODD_ROWS, (1, sentence(0, 50_000)), (2, "<|endoftext|> is only text")]
     docs = with_extras(texts_frame(spark, rows).coalesce(1), "shard", "row")
@@ -76,8 +86,8 @@ def test_a_large_vocabulary_gets_wider_ids(spark):
 
 def test_the_stored_order_survives_files_of_any_size(spark, vocabulary, tmp_path):
     rows = [(n, sentence(n, random.Random(n // 5).randint(1, 300))) for n in range(100)]
-    ordered = texts_frame(spark, rows).repartitionByRange(20, "doc_id").sortWithinPartitions("doc_id")
-    ordered.write.parquet(str(tmp_path / "mix"))
+    ordered = texts_frame(spark, rows).repartitionByRange(20, "doc_id")
+    ordered.sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "mix"))
     docs = spark.read.parquet(str(tmp_path / "mix"))
     assert unpack(pack_documents(docs, vocabulary, shard=stored_order()), vocabulary) == rows
 
