@@ -7,10 +7,11 @@ is shuffled and the order of a curriculum holds from block to block.
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -44,6 +45,9 @@ _SCHEMA = pa.schema(
 )
 _BLOCK_DOCUMENTS = 1 << 16
 _SLICE_BYTES = 8 << 20
+# The tokenizer stalls or overflows its stack on far longer runs of spaces, or of anything else.
+_RUN_CHARS = 8192
+_RUN = re.compile(rf"\s{{1,{_RUN_CHARS}}}|\S{{1,{_RUN_CHARS}}}")
 
 Document = tuple[int | None, np.ndarray]
 
@@ -137,7 +141,8 @@ def token_ids(texts: pa.Array, encoding: tiktoken.Encoding) -> Iterator[np.ndarr
     """The ids of each text, with every distinct word among them merged only once.
 
     Under ``SPLIT_PATTERN`` no token continues from a visible character into a space, so cutting
-    the texts there changes no id.
+    the texts there changes no id. A run of over 8,192 characters with only or without white space
+    is merged in pieces of that length, which still decode to the same text.
     """
     raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     starts, data = offsets([len(text) for text in raw]), np.frombuffer(b"".join(raw), np.uint8)
@@ -149,7 +154,9 @@ def token_ids(texts: pa.Array, encoding: tiktoken.Encoding) -> Iterator[np.ndarr
     words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
 
     merged, sizes = array("I"), array("I")
-    for own in map(encoding.encode_ordinary, words.dictionary.to_numpy(zero_copy_only=False)):
+    encode = encoding.encode_ordinary
+    for word in words.dictionary.to_numpy(zero_copy_only=False):
+        own = encode(word) if len(word) < _RUN_CHARS else [*chain(*map(encode, _short_runs(word)))]
         merged.extend(own)
         sizes.append(len(own))
     by_word = pa.ListArray.from_arrays(offsets(sizes), np.frombuffer(merged, np.uint32))
@@ -202,6 +209,11 @@ class _OpenBins:
             self._most[node] = max(self._most[2 * node], self._most[2 * node + 1])
 
 
+def _short_runs(text: str) -> list[str]:
+    cuts = (run.end() for run in _RUN.finditer(text) if len(run[0]) == _RUN_CHARS)
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+
+
 def _tokenize(
     batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, dtype: np.dtype
 ) -> Iterator[tuple[str, Document]]:

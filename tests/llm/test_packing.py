@@ -78,6 +78,12 @@ def test_odd_rows_and_overlong_texts_come_back(spark, vocabulary):
     assert unpack(packed, vocabulary) == [row for row in rows if row[1] is not None]
 
 
+def test_endless_words_and_spaces_come_back(spark, vocabulary):
+    rows = [(1, "a" * 300_000), (2, "x" + " " * 1_100_000 + "y")]
+    packed = pack_documents(texts_frame(spark, rows).coalesce(1), vocabulary)
+    assert unpack(packed, vocabulary) == rows
+
+
 def test_a_large_vocabulary_gets_wider_ids(spark):
     wide = Vocabulary({bytes([byte]): 70_000 + byte for byte in range(256)})
     packed = pack_documents(texts_frame(spark, ["hé"]), wide, row_tokens=5)
