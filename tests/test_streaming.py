@@ -183,6 +183,13 @@ def test_an_error_alert_is_raised_and_withdrawn(feed):
     assert bag(stream.new_job().history()) == bag([(at(0), "shop", 9, 2, False)])
 
 
+def test_state_is_on_disk_and_the_session_keeps_its_settings(spark, feed, tmp_path):
+    before = spark.conf.getAll
+    feed(ErrorAlerts).fields([fields()])
+    assert list(tmp_path.glob("job/checkpoint/state/**/*.changelog"))
+    assert spark.conf.getAll == before
+
+
 def test_probes_are_counted_once_across_batches(feed):
     stream = feed(ScannerAlerts)
     probes = [fields(endpoint=f"/{number}", status=404) for number in range(10)]
