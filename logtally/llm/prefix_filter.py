@@ -4,19 +4,32 @@ Order all tokens by rarity. The first token that two similar sets share must com
 because the tokens after it have to make up their overlap (Xiao et al., "Efficient Similarity
 Joins for Near Duplicate Detection", 2008). So sets meet only on their rare tokens, and a passage
 that a third of all sets contain brings none of them together.
-
-Everything here runs as Spark SQL expressions.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from logtally.llm.frames import stage
+from logtally.llm.arrays import offsets, run_starts
+from logtally.llm.frames import shuffle_partitions, stage
 from logtally.llm.union_find import find, unite
 from logtally.operators.joins import look_up
 
+# About how many tokens a task counts or ranks at a time.
+_PART_TOKENS = 1 << 18
+_COUNTS = ("tokens", "holders", "smallest")
+_COUNTS_SCHEMA = (
+    "target bigint, origin bigint, tokens array<bigint>, holders array<bigint>, smallest array<int>"
+)
+_RANKED_SCHEMA = pa.schema(
+    {"node": pa.int64(), "size": pa.int64()}
+    | dict.fromkeys(["tokens", "prefix", "rooms"], pa.list_(pa.int64()))
+)
 # Neither side is larger than the other leaves room for.
 _FITS = "size <= other_room AND other_size <= room"
 
@@ -32,35 +45,34 @@ def with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
     Returns:
         ``node``, its full ``size``, the ``tokens`` that other sets have too, and its ``prefix``:
-        each ``token`` that could be the first in common with a partner, with the ``room`` that
-        this leaves, which is the largest size of such a partner.
+        the tokens that could be the first in common with a partner. ``rooms`` has the largest size
+        of such a partner for each.
     """
-    postings = sets.selectExpr("node", "bigint(size(tokens)) AS size", "tokens").select(
-        "node", "size", F.explode("tokens").alias("token")
-    )
-    shared = (
-        postings.groupBy("token")
-        .agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
-        .where("holders > 1")
-    )
-    return (
-        look_up(postings, shared.hint("shuffle_hash"), ["token"])
-        .groupBy("node", "size")
-        .agg(F.expr("sort_array(collect_list((holders, token, smallest))) AS ranked"))
-        .withColumn("spare", F.expr(f"size(ranked) - (size * {percent} + 99) DIV 100"))
-        .where("spare >= 0")
-        .selectExpr(
-            "node",
-            "size",
-            "ranked.token AS tokens",
-            f"""filter(
-                transform(slice(ranked, 1, int(spare) + 1), (entry, place) -> named_struct(
-                    'token', entry.token,
-                    'smallest', entry.smallest,
-                    'room', (size(ranked) - place) * {100 + percent}L DIV {percent} - size)),
-                entry -> entry.room >= entry.smallest) AS prefix""",
-        )
-    )
+    total = sets.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    parts = max(total // _PART_TOKENS, shuffle_partitions(sets))
+    blocks = sets.select(F.pmod("node", F.lit(parts)).alias("target"), "node", "tokens")
+
+    # Each block of sets counts its own tokens and sends them, as arrays, to where they are summed.
+    # The sums return the same way. However common a token is, it travels once per block.
+    def count(block: pa.Table) -> pa.Table:
+        sizes = pc.list_value_length(block["tokens"]).to_numpy()
+        tokens = _flat(block, "tokens")
+        counts, _ = _summed(tokens, np.ones_like(tokens), np.repeat(sizes, sizes))
+        return _addressed(block, counts[0] % parts, counts)
+
+    def add_up(received: pa.Table) -> pa.Table:
+        counts, places = _summed(*(_flat(received, name) for name in _COUNTS))
+        origins = np.repeat(received["origin"], pc.list_value_length(received["tokens"]))
+        shared = counts[1][places] > 1
+        return _addressed(received, origins[shared], [own[places[shared]] for own in counts])
+
+    def rank(block: pa.Table, sums: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_ranked(block, sums, percent)), _RANKED_SCHEMA)
+
+    counted = blocks.groupBy("target").applyInArrow(count, _COUNTS_SCHEMA)
+    summed = stage(counted.groupBy("target").applyInArrow(add_up, _COUNTS_SCHEMA), "token-counts")
+    together = blocks.groupBy("target").cogroup(summed.groupBy("target"))
+    return together.applyInArrow(rank, from_arrow_schema(_RANKED_SCHEMA))
 
 
 def connect(
@@ -79,13 +91,56 @@ def connect(
         compare: Takes rows of ``node`` and ``holder``, and gives links (``node``, ``other``) that
             connect the node to every similar set in the holder.
     """
-    entries = sets.select("node", "holder", "size", F.inline("prefix")).drop("smallest")
+    entry = F.inline(F.arrays_zip("prefix", "rooms")).alias("token", "room")
+    entries = sets.select("node", "holder", "size", entry)
     forest = unite(forest, compare(_promising(entries)))
     rooted = stage(find(entries, forest), "prefixes")
     remaining = stage(_across_trees(rooted), "candidates")
     return forest if remaining.isEmpty() else unite(forest, compare(remaining))
 
 
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    return pc.list_flatten(table[name]).to_numpy()
+
+
+def _summed(
+    tokens: np.ndarray, holders: np.ndarray, smallest: np.ndarray
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct tokens with all their holders and the smallest, and where each token went."""
+    order = np.argsort(tokens)
+    first = run_starts(tokens[order])
+    starts, places = np.flatnonzero(first), np.empty_like(order)
+    places[order] = np.cumsum(first) - 1
+    totals = np.add.reduceat(holders[order], starts), np.minimum.reduceat(smallest[order], starts)
+    return [tokens[order[starts]], *totals], places
+
+
+def _addressed(sender: pa.Table, targets: np.ndarray, counts: list[np.ndarray]) -> pa.Table:
+    """One row per target, with its share of the ``counts``."""
+    order = np.argsort(targets)
+    used, sizes = np.unique(targets, return_counts=True)
+    lists = (pa.ListArray.from_arrays(offsets(sizes), own[order]) for own in counts)
+    origin = np.full(len(used), sender["target"][0].as_py())
+    return pa.table({"target": used, "origin": origin, **dict(zip(_COUNTS, lists))})
+
+
+def _ranked(block: pa.Table, sums: pa.Table, percent: int) -> Iterator[dict]:
+    if not len(sums):
+        return
+    (shared, holders, smallest), _ = _summed(*(_flat(sums, name) for name in _COUNTS))
+    for node, tokens in zip(block["node"].to_pylist(), block["tokens"].to_numpy()):
+        rows = np.searchsorted(shared, tokens)
+        rows = rows[shared.take(rows, mode="clip") == tokens]
+        # How many shared tokens are left from each place on, as long as those are enough.
+        left = np.arange(len(rows), (len(tokens) * percent - 1) // 100, -1)
+        if len(left):
+            early = rows[np.lexsort((rows, holders[rows]))[: len(left)]]
+            rooms = left * (100 + percent) // percent - len(tokens)
+            usable = rooms >= smallest[early]
+            own = (node, len(tokens), shared[rows], shared[early[usable]], rooms[usable])
+            yield dict(zip(_RANKED_SCHEMA.names, own))
+
+
 def _promising(entries: DataFrame) -> DataFrame:
     best = entries.groupBy("token").agg(F.expr("max((room / size, holder, size, room)) AS best"))
     best = best.selectExpr(
