@@ -114,12 +114,13 @@ FROM reach JOIN sizes USING (doc_id) GROUP BY ALL
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, under the law that shards have nearly equal bytes.
 
-    ``grown_shard`` is null, because under that law one more shard moves every cut.
+    A null text has no bytes, and so a checksum of 0. ``grown_shard`` is null, because under that
+    law one more shard moves every cut.
     """
     return shard_documents(_texts(spark, data_dir), SHARDS).select(
         "doc_id",
         "size",
-        F.crc32("text").alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

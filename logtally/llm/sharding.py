@@ -1,6 +1,6 @@
 """Sort documents into shards of nearly equal bytes, by histogram sort (Kale and Krishnan, 1993).
 
-Rounds of exact counting narrow down the keys at which to cut, reading only keys and sizes. The
+Passes of exact counting narrow down the keys at which to cut, reading only keys and sizes. The
 documents themselves are then exchanged once.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm.frames import shuffle_partitions, stage, unused_name
 
-# Probes per round for each cut that is not yet close enough.
+# Probes per pass for each cut that is not yet close enough.
 _PROBES = 16
 _SIGN = 1 << 63
 
