@@ -1,29 +1,27 @@
 """Remove the lines that repeat across a corpus, exactly or nearly, by MinHash.
 
-Everything here runs as Spark SQL expressions.
+Signatures and exact similarities are computed with NumPy on batches of lines. As Spark SQL
+expressions, those two steps alone cost more than all others together.
 """
 
 import random
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.frames import broadcast_if_small, row_key, stage, unused_name
+from logtally.llm.arrays import offsets, run_starts, slices
+from logtally.llm.frames import annotate, broadcast_if_small, row_key, stage, unused_name
 from logtally.llm.prefix_filter import check_percent, connect, with_prefixes
 from logtally.llm.union_find import empty_forest, find, unite
-from logtally.operators.columns import with_column_once
 from logtally.operators.joins import look_up
 
-# Lines are cut in encodings of fixed width, where reaching a character does not mean scanning those
-# before it. Signatures take the shorter one, in which a character beyond U+FFFF counts as two.
-_ENCODINGS = {2: "UTF-16LE", 4: "UTF-32"}
-_SIGNATURE_BYTES, _EXACT_BYTES = _ENCODINGS
-# Shingles per row of the signature aggregation, which then pays for one look-up per run.
-_RUN = 16
-_HASH_MASK = 2**32 - 1
-# Up to this many lines, comparing across a bucket's classes costs less than ranking its shingles.
-_SMALL_BUCKET = 48
+# The hashes of this much text stay in a core's cache while each permutation passes over them.
+_SLICE_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -59,7 +57,7 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
         ``docs`` with the remaining lines as ``text``, and ``removed_lines``: for each its
         ``line`` number from 0 and where its class was kept, as ``kept_doc_id`` and ``kept_line``.
     """
-    bands = stage(_bands(_lines(docs), similarity), "bands")
+    bands = stage(_bands(docs, similarity), "bands")
     members = stage(_bucket_members(bands), "buckets")
     suspects = stage(_suspect_lines(docs, bands, members), "suspect-lines")
     contents = suspects.where("content IS NOT NULL").select("node", "content").distinct()
@@ -93,37 +91,27 @@ def _classes(members: DataFrame, contents: DataFrame, similarity: LineSimilarity
     """The forest of distinct lines that chains of near copies connect.
 
     Each line is verified against the leader of each of its buckets: the line that collides most,
-    and so is likely the original. That settles most buckets. In the others only lines of different
-    classes are compared: directly in a small bucket, and through their rarest shingles in a large
-    one. No bucket loses a link, whatever its size.
+    and so is likely the original. That settles most buckets. The lines of the others meet on their
+    rarest shingles, so no bucket loses a link or pairs all its lines, whatever its size.
     """
-
-    def shingled(pairs: DataFrame, *names: str) -> DataFrame:
-        return pairs.withColumns({name: _shingle_set(F.col(name), similarity) for name in names})
-
+    verify = partial(_verified, contents, similarity)
     collisions = members.groupBy("node").agg(F.sum(F.col("lines") - 1).alias("collisions"))
     ranked = look_up(members, collisions, ["node"])
     leaders = ranked.groupBy("bucket").agg(F.expr("max((collisions, node)).node AS other"))
     followers = stage(look_up(members, leaders, ["bucket"]).where("node <> other"), "followers")
-    pairs = shingled(_side_by_side(followers, contents), "own", "others")
-    forest = unite(empty_forest(members.sparkSession), _similar(pairs, similarity.percent))
+    forest = unite(empty_forest(members.sparkSession), verify(followers.select("node", "other")))
 
     rooted = find(followers.drop("other"), forest)
     spans = rooted.groupBy("bucket").agg(F.expr("min(root) < max(root) AS open"))
-    unsettled = stage(look_up(rooted, spans.where("open"), ["bucket"], "left_semi"), "unsettled")
-    sets = shingled(look_up(contents, unsettled, ["node"], "left_semi"), "content")
-    sets = stage(sets.withColumnRenamed("content", "tokens"), "shingles")
-
-    def verify(candidates: DataFrame) -> DataFrame:
-        return _similar(_side_by_side(candidates.toDF("node", "other"), sets), similarity.percent)
+    unsettled = look_up(followers, spans.where("open"), ["bucket"], "left_semi")
+    texts = look_up(contents, unsettled, ["node"], "left_semi").toDF("node", "text")
 
-    small = unsettled.where(F.col("lines") <= _SMALL_BUCKET).select("bucket", "node", "root")
-    across = small.join(small.toDF("bucket", "other", "other_root"), "bucket")
-    forest = unite(forest, verify(across.where("root < other_root").select("node", "other")))
+    def shingle(lines: pa.Array) -> dict[str, list]:
+        return {"tokens": list(_shingle_sets(lines, similarity.shingle_chars))}
 
-    crowded = look_up(sets, unsettled.where(F.col("lines") > _SMALL_BUCKET), ["node"], "left_semi")
-    crowded = stage(with_prefixes(stage(crowded, "crowded"), similarity.percent), "line-prefixes")
-    return connect(forest, crowded.withColumn("holder", F.col("node")), verify)
+    sets = annotate(stage(texts, "unsettled"), "tokens array<bigint>", lambda: shingle)
+    sets = stage(with_prefixes(sets, similarity.percent), "line-prefixes")
+    return connect(forest, sets.withColumn("holder", F.col("node")), verify)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -132,56 +120,14 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("content").rlike(r"\S")).withColumn("node", F.xxhash64("content"))
 
 
-def _encoded(content: Column, char_bytes: int) -> Column:
-    return F.encode(F.lower(F.trim(content, F.lit(" \t\r"))), _ENCODINGS[char_bytes])
-
-
-def _last_start(encoded: Column, shingle_bytes: int) -> Column:
-    return F.greatest(F.length(encoded) - shingle_bytes, F.lit(0)) + 1
-
-
-def _shingle_set(content: Column, similarity: LineSimilarity) -> Column:
-    width = _EXACT_BYTES * similarity.shingle_chars
-
-    def shingles(encoded: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(encoded, width), F.lit(_EXACT_BYTES))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(encoded, start, width)))
-
-    return F.array_distinct(F.transform(F.array(_encoded(content, _EXACT_BYTES)), shingles)[0])
-
-
-def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per distinct line, its ``uses`` and the ``buckets`` that its signature's bands hash to.
-
-    Array functions that take a lambda are interpreted, whereas this aggregation is compiled. Its
-    map side leaves one row per line, so shingles are never shuffled.
-    """
-    width = _SIGNATURE_BYTES * similarity.shingle_chars
-    runs = (
-        lines.select("node", _encoded(F.col("content"), _SIGNATURE_BYTES).alias("encoded"))
-        .withColumn("last", _last_start(F.col("encoded"), width))
-        .withColumn("run", F.expr(f"explode(sequence(1, last, {_SIGNATURE_BYTES * _RUN}))"))
-    )
-    starts = (f"least(run + {_SIGNATURE_BYTES * step}, last)" for step in range(_RUN))
-    hashes = {
-        f"hash_{step}": F.expr(f"xxhash64(substring(encoded, {start}, {width})) & {_HASH_MASK}")
-        for step, start in enumerate(starts)
-    }
-
-    def min_hash(seed: int) -> str:
-        # An odd multiplier permutes the 32-bit hashes, and below 2 ** 31 it cannot overflow.
-        multiplier = random.Random(seed).getrandbits(31) | 1
-        permuted = (f"{name} * {multiplier} & {_HASH_MASK}" for name in hashes)
-        return f"min(least({', '.join(permuted)}))"
-
-    rows = similarity.band_rows
-    buckets = [
-        f"xxhash64({band}, {', '.join(min_hash(band * rows + row) for row in range(rows))})"
-        for band in range(similarity.bands)
-    ]
-    signed = runs.withColumns(hashes).groupBy("node")
-    uses = F.expr("count_if(run = 1) AS uses")
-    return signed.agg(uses, F.expr(f"array({', '.join(buckets)}) AS buckets"))
+def _bands(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per distinct line, its ``uses`` and the ``buckets`` that its signature's bands hash to."""
+    lines = _lines(docs).selectExpr("node", "content AS text")
+    sign = partial(_band_hashes, similarity)
+    signed = annotate(lines, "buckets array<bigint>", lambda: sign, _SLICE_BYTES)
+    # Copies agree in every band. Picking numbers rather than the array spares Spark a sort.
+    buckets = F.array(*(F.max(F.col("buckets")[band]) for band in range(similarity.bands)))
+    return signed.groupBy("node").agg(F.count("*").alias("uses"), buckets.alias("buckets"))
 
 
 def _bucket_members(bands: DataFrame) -> DataFrame:
@@ -198,23 +144,64 @@ def _suspect_lines(docs: DataFrame, bands: DataFrame, members: DataFrame) -> Dat
     suspects = repeated.union(members.selectExpr("node", "true")).groupBy("node")
     suspects = stage(suspects.agg(F.bool_or("collides").alias("collides")), "suspects")
     lines = look_up(_lines(docs), broadcast_if_small(suspects, suspects.count()), ["node"])
-    return lines.withColumn("content", F.expr("if(collides, content, NULL)")).drop("collides")
-
-
-def _side_by_side(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Each pair of different nodes once, with their values as ``own`` and ``others``."""
-    pairs = pairs.select("node", "other").where("node <> other").distinct()
-    pairs = look_up(pairs, values.toDF("other", "others"), ["other"])
-    return look_up(pairs, values.toDF("node", "own"), ["node"])
-
-
-def _similar(pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets ``own`` and ``others`` have this exact Jaccard similarity or more."""
-    sizes = pairs.selectExpr(
-        "node",
-        "other",
-        "bigint(size(own)) + size(others) AS sizes",
-        "bigint(size(array_union(own, others))) AS united",
-    )
-    similar = F.expr(f"100 * (sizes - united) >= {percent} * united")
-    return with_column_once(sizes, "similar", similar).where("similar").select("node", "other")
+    content = F.when(F.col("collides"), F.make_valid_utf8("content"))
+    return lines.withColumn("content", content).drop("collides")
+
+
+def _verified(contents: DataFrame, similarity: LineSimilarity, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` of different lines whose exact Jaccard similarity is high enough."""
+
+    @F.arrow_udf("boolean")
+    def similar(*sides: pa.Array) -> pa.Array:
+        verdicts = []
+        for own, other in zip(*(_shingle_sets(side, similarity.shingle_chars) for side in sides)):
+            united = len(_distinct(np.concatenate([own, other])))
+            verdicts.append(100 * (len(own) + len(other) - united) >= similarity.percent * united)
+        return pa.array(verdicts, pa.bool_())
+
+    pairs = pairs.toDF("node", "other").where("node <> other").distinct()
+    pairs = look_up(pairs, contents.toDF("other", "other_content"), ["other"])
+    pairs = look_up(pairs, contents, ["node"])
+    return pairs.where(similar("content", "other_content")).select("node", "other")
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    values = values * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ values >> 32
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[run_starts(values)]
+
+
+def _shingles(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows of the joined lines, and each line's start and end among them."""
+    # No line holds a line break, so padding with them makes a short line a shingle like no other.
+    texts = [line.strip(" \t\r").lower().ljust(width, "\n") for line in lines.to_pylist()]
+    points = np.frombuffer("".join([*texts, "\n" * width]).encode("utf-32-le"), np.uint32)
+    hashes, covered = points + np.uint64(1), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes, covered = _scrambled(hashes[:-step]) + hashes[step:], covered + step
+    starts = offsets([len(text) for text in texts])
+    return hashes, np.column_stack([starts[:-1], starts[1:] - width + 1])
+
+
+def _shingle_sets(lines: pa.Array, width: int) -> Iterator[np.ndarray]:
+    for part in slices(lines, _SLICE_BYTES):
+        hashes, bounds = _shingles(lines[part], width)
+        yield from (_distinct(hashes[start:end]).view(np.int64) for start, end in bounds.tolist())
+
+
+def _band_hashes(similarity: LineSimilarity, lines: pa.Array) -> dict[str, pa.Array]:
+    hashes, bounds = _shingles(lines, similarity.shingle_chars)
+    hashes, chance = _scrambled(hashes).astype(np.uint32), random.Random(0)
+    buckets = np.tile(np.arange(similarity.bands, dtype=np.uint64), (len(lines), 1))
+    for band in buckets.T:
+        for _ in range(similarity.band_rows):
+            # An odd multiplier permutes the 32-bit hashes.
+            permuted = hashes * np.uint32(chance.getrandbits(32) | 1)
+            band[:] = _scrambled(band) + np.minimum.reduceat(permuted, bounds.ravel())[::2]
+    starts = np.arange(len(lines) + 1) * similarity.bands
+    return {"buckets": pa.ListArray.from_arrays(starts, buckets.ravel().view(np.int64))}
