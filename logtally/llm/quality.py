@@ -24,6 +24,8 @@ _WINDOW = 3
 # Patterns are in RE2 syntax.
 _SYMBOL = r"[#*$%&|<>]"
 _SENTENCE_END = r"""[.!?:;…。！？؟।]["'”’»)\]]*[\x20\x09-\x0D]*$"""
+# A line up to the end of its last whole sentence. Some scripts put no space after one.
+_SENTENCES = r"""^.*(?:[.!?…؟।]["'”’»)\]]*\s|[。！？])"""
 _SHOUT = r"[!?]{2,}"
 _MENU_SEPARATOR = r"\||\s[>›·•→/]\s"
 # Whole lines that are a site's controls.
@@ -50,6 +52,8 @@ class QualityRules:
         max_marks_per_word: How many symbols and runs like ``!!`` a line may have per word.
         max_menu_entry_words: Two or more separators make a menu if its entries are this short.
         max_notice_words: A longer line is prose, even if it mentions a phrase of a notice.
+        min_paragraph_chars: A line with this many characters in whole sentences is a paragraph,
+            and may break off in a rest that is shorter than they are.
     """
 
     min_words: int = 50
@@ -58,6 +62,7 @@ class QualityRules:
     max_marks_per_word: float = 0.5
     max_menu_entry_words: int = 4
     max_notice_words: int = 40
+    min_paragraph_chars: int = 100
 
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -68,7 +73,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     - *navigation*: it is a menu, a breadcrumb trail or a lone control such as "Read more";
     - *boilerplate*: it is a short notice, or equals an earlier line of its text;
-    - *punctuation*: it does not end like a sentence, or it is full of symbols.
+    - *punctuation*: it is full of symbols, or it neither ends like a sentence nor is a paragraph
+      made mostly of whole sentences.
 
     A null, empty or blank text has counts of zero and is rejected; a null text stays null.
     Repeated rows are judged alike.
@@ -148,10 +154,21 @@ def _failures(
     return (
         (separators >= 2) & short_entries | _matches(lines, _CONTROL),
         duplicate | _matches(lines, _NOTICE) & (n_words <= rules.max_notice_words),
-        noisy | ~_matches(lines, _SENTENCE_END),
+        noisy | _unfinished(rules, lines),
     )
 
 
+def _unfinished(rules: QualityRules, lines: pa.Array) -> np.ndarray:
+    """Whether each line breaks off without enough whole sentences before that."""
+    unfinished = ~_matches(lines, _SENTENCE_END)
+    open_lines = lines.filter(unfinished)
+    rest = pc.replace_substring_regex(open_lines, _SENTENCES, "")
+    rest_chars = pc.utf8_length(rest).to_numpy()
+    whole_chars = pc.utf8_length(open_lines).to_numpy() - rest_chars
+    unfinished[unfinished] = (whole_chars < rules.min_paragraph_chars) | (whole_chars <= rest_chars)
+    return unfinished
+
+
 def _count(lines: pa.Array, pattern: str) -> np.ndarray:
     return pc.count_substring_regex(lines, pattern).to_numpy()
 

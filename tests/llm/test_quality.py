@@ -51,6 +51,16 @@ def test_each_rule_removes_its_lines_and_nothing_else(spark):
     assert row["kept"]
 
 
+def test_a_paragraph_may_break_off_after_whole_sentences(spark):
+    paragraphs = [sentence(0) + " And then", f'"{sentence(1)}" she said', "漢字" * 60 + "。漢"]
+    fragments = ["Dr. Who", f"{sentence(2, 30)} {sentence(3)[:-1]}", sentence(4) + "example"]
+    texts = [paragraphs[0], "\n".join([*paragraphs, *fragments])]
+    alone, mixed = records(apply_quality_rules(texts_frame(spark, texts)))
+    assert (alone["kept"], alone["lost_chars"]) == (True, 0)
+    assert mixed["clean_text"] == "\n".join(paragraphs)
+    assert mixed["n_punctuation_lines"] == len(fragments)
+
+
 def test_a_text_may_lose_exactly_its_allowance(spark):
     docs = texts_frame(spark, ["abcde.\nwxyz", "abcde.\nvwxyz"])
     result = by_id(apply_quality_rules(docs, QualityRules(min_words=1)))
