@@ -75,8 +75,9 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
 
     Emails, IPv4 addresses, card numbers and international phone numbers in their strict formats
     always count, even where they overlap. The detector adds other spellings and kinds: from the
-    likeliest down, the longest on a tie, each that overlaps nothing chosen before. A null or
-    empty text has no spans and stays as it is. Repeated rows get the same answer.
+    likeliest down, the longest on a tie, each that overlaps nothing chosen before. An email with
+    letters beyond ASCII is added whole, even where the strict format matches a part of it. A null
+    or empty text has no spans and stays as it is. Repeated rows get the same answer.
 
     Returns:
         ``docs`` with ``redacted_text``, in which a tag such as ``<EMAIL>`` replaces each value, and
@@ -126,12 +127,17 @@ def _choose(text: str, likely: list[tuple[Span, float]]) -> list[tuple]:
     strict = [(span, True, 1.0) for span in strict_spans(text)]
     chosen, taken = [], np.zeros(len(text), dtype=bool)
     for span, is_strict, chance in strict + [(span, False, chance) for span, chance in likely]:
-        if is_strict or not taken[span.start : span.end].any():
+        if is_strict or _is_unicode_email(text, span) or not taken[span.start : span.end].any():
             taken[span.start : span.end] = True
             chosen.append((*span, is_strict, chance))
     return sorted(chosen, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def _is_unicode_email(text: str, span: Span) -> bool:
+    value = text[span.start : span.end]
+    return span.kind == "email" and "@" in value and not value.isascii()
+
+
 def _redact(text: str | None, spans: list[tuple]) -> str | None:
     pieces, done = [], 0
     for kind, start, end, *_ in spans:

@@ -100,6 +100,16 @@ def test_format_and_context_decide(spark, detector):
     assert redacted == expected | dict(zip(harmless, harmless))
 
 
+def test_an_email_beyond_ascii_is_redacted_whole_and_keeps_its_strict_part(spark, detector):
+    emails = ["ann.müller@example.com", "josé.ruiz@example.org", "ann@mail.bücher.example.de"]
+    texts = [f"write to {email} soon" for email in emails]
+    result = records(find_personal_data(texts_frame(spark, texts), detector))
+    assert [row["redacted_text"] for row in result] == ["write to <EMAIL> soon"] * len(emails)
+    for row in result:
+        strict = [(own["kind"], own["start"], own["end"]) for own in row["spans"] if own["strict"]]
+        assert strict == plain_spans(row["text"]) != []
+
+
 def test_odd_rows_and_clashing_columns(spark, detector):
     docs = with_extras(texts_frame(spark, ODD_ROWS), "spans", "kind")
     result = records(find_personal_data(docs, detector))
