@@ -3,25 +3,28 @@
 A copy of a passage of m characters with k edits keeps at least m + 1 - q(k + 1) of its q-grams,
 all on k + 1 neighbouring diagonals. Counting shared q-grams per band of diagonals therefore
 discards almost all text and misses no copy (Rasmussen, Stoye and Myers, 2006). A banded alignment
-then decides on each region that remains.
+then decides on each region that remains. An item is indexed once, as a whole; a passage may start
+anywhere in it, and counts the hits that fall within its bounds.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.arrays import fold, offsets, ranges
+from logtally.llm.arrays import fold, offsets, ranges, run_starts
 from logtally.llm.frames import annotate, keep_rows, unused_name, valid_text
 
 _LEAKS_TYPE = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: int>>"
 _ALPHANUMERIC = "LMN"
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _MAX_FILTER_BITS = 26
+_LOW_HALF = 0xFFFFFFFF
 # How many q-gram hits are counted, and how many regions aligned, at a time.
 _HITS_AT_ONCE = 1 << 20
 _REGIONS_AT_ONCE = 1 << 14
@@ -34,22 +37,27 @@ class LeakRules:
     """What counts as a leak. Lengths are of text that is folded as ``find_leaks`` describes.
 
     Attributes:
-        passage_chars: A longer item is cut into passages of this length that overlap by half, so
-            that a copy of any one and a half times as many of its characters is found.
+        passage_chars: Every stretch of this many characters of an item is a passage, wherever it
+            starts. So is the whole of a shorter item.
         edit_percent: The insertions, deletions and substitutions allowed per 100 characters.
         min_chars: A shorter item cannot be told from a coincidence and matches nothing.
-        gram_chars: The q-gram length, which affects only speed. It is halved for the passages
-            whose copies might otherwise share no q-gram with them.
+        gram_chars: The q-gram length, which affects only speed. It is halved for the items with a
+            passage whose copies might otherwise share no q-gram with it.
+        passage_words: Every run of this many words is a passage too, if its length lies between
+            ``min_chars`` and ``passage_chars``. A longer run holds a passage of the first kind.
     """
 
     passage_chars: int = 100
     edit_percent: int = 8
     min_chars: int = 20
     gram_chars: int = 10
+    passage_words: int = 13
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_percent < 50 and 1 <= self.min_chars <= self.passage_chars):
             raise ValueError("Need 0 <= edit_percent < 50 and 1 <= min_chars <= passage_chars")
+        if self.passage_words < 1:
+            raise ValueError("Need 1 <= passage_words")
 
 
 def find_leaks(
@@ -70,8 +78,8 @@ def find_leaks(
 
     Returns:
         ``docs`` with ``contaminated`` and ``leaks``. For each item found, the latter has the best
-        match of any of its passages, the earliest on a tie: its ``edits``, and its ``start`` and
-        exclusive ``end`` in code points.
+        match of any of its passages, on a tie the earliest and then that of the longest passage:
+        its ``edits``, and its ``start`` and exclusive ``end`` in code points.
     """
     earlier = unused_name(docs, "earlier_leaks")
     docs = docs.withColumn(earlier, F.array().cast(_LEAKS_TYPE))
@@ -111,23 +119,37 @@ def _gram_hashes(points: np.ndarray, q: int) -> np.ndarray:
     return hashes
 
 
+def _passages(points: np.ndarray, owners: np.ndarray, rules: LeakRules) -> tuple[np.ndarray, ...]:
+    """The start and the size of every passage of some folded items, in order of their starts."""
+    lengths = np.bincount(owners)
+    widths = np.minimum(lengths, rules.passage_chars)
+    counts = lengths - widths + 1
+    starts, sizes = ranges(offsets(lengths)[:-1], counts), np.repeat(widths, counts)
+
+    opens, spaces = run_starts(owners), points == ord(" ")
+    lasts = np.flatnonzero(np.roll(opens | spaces, -1))[rules.passage_words - 1 :]
+    firsts = np.flatnonzero(opens | np.roll(spaces, 1))[: len(lasts)]
+    spans = lasts + 1 - firsts
+    short = (owners[firsts] == owners[lasts]) & (spans < widths[owners[firsts]])
+    starts, sizes = np.append(starts, firsts[short]), np.append(sizes, spans[short])
+
+    order = np.argsort(starts, kind="stable")
+    order = order[sizes[order] >= rules.min_chars]
+    return starts[order], sizes[order]
+
+
 class _GramIndex:
-    """The q-grams of some passages, sorted by hash, each with its passage and its place in it."""
+    """The q-grams of some items, sorted by hash, each with its item and its place in it."""
 
     def __init__(
-        self,
-        q: int,
-        points: np.ndarray,
-        passages: np.ndarray,
-        starts: np.ndarray,
-        sizes: np.ndarray,
+        self, q: int, points: np.ndarray, items: np.ndarray, starts: np.ndarray, sizes: np.ndarray
     ) -> None:
         counts = sizes - q + 1
         places = ranges(np.zeros_like(starts), counts)
         hashes = _gram_hashes(points, q)[np.repeat(starts, counts) + places]
         order = np.argsort(hashes)
         self.q = q
-        self.passages = np.repeat(passages.astype(np.int32), counts)[order]
+        self.items = np.repeat(items.astype(np.int32), counts)[order]
         self.places = places.astype(np.int32)[order]
         self._hashes, repeats = np.unique(hashes, return_counts=True)
         self._bounds = offsets(repeats)
@@ -152,25 +174,25 @@ class _PassageSearch:
         self._item_ids, texts = zip(*items)
         self._points, owners, _ = fold(pa.array(texts), _ALPHANUMERIC)
         lengths = np.bincount(owners, minlength=len(items))
-        passages = []
-        for item, (start, length) in enumerate(zip(offsets(lengths).tolist(), lengths.tolist())):
-            if length >= rules.min_chars:
-                size = min(length, rules.passage_chars)
-                cuts = [*range(0, length - size, max(size // 2, 1)), length - size]
-                passages += [(item, start + cut, size) for cut in cuts]
-        self._items, self._starts, self._sizes = np.array(passages, np.int64).reshape(-1, 3).T
+        self._item_starts = offsets(lengths)
+        self._starts, self._sizes = _passages(self._points, owners, rules)
+        self._items = owners[self._starts]
         self._budgets = self._sizes * rules.edit_percent // 100
         self._step = max(int(self._budgets.max(initial=0)), 1)
         self._reach = rules.passage_chars + self._step
 
-        grams = np.full(len(passages), rules.gram_chars)
-        while (too_long := grams * (self._budgets + 1) > self._sizes).any():
-            grams[too_long] //= 2
-        self._needed = self._sizes + 1 - grams * (self._budgets + 1)
+        grams = np.full(len(items), rules.gram_chars)
+        while (too_long := grams[self._items] * (self._budgets + 1) > self._sizes).any():
+            grams[np.unique(self._items[too_long])] //= 2
+        # The fewest hits that a copy of any passage of an item leaves in a band.
+        self._needed = lengths.copy()
+        needed = self._sizes + 1 - grams[self._items] * (self._budgets + 1)
+        np.minimum.at(self._needed, self._items, needed)
+        searched = lengths >= rules.min_chars
         self._indexes = []
-        for q in np.unique(grams).tolist():
-            own = np.flatnonzero(grams == q)
-            index = _GramIndex(q, self._points, own, self._starts[own], self._sizes[own])
+        for q in np.unique(grams[searched]).tolist():
+            own = np.flatnonzero(searched & (grams == q))
+            index = _GramIndex(q, self._points, own, self._item_starts[own], lengths[own])
             self._indexes.append(index)
 
     def __call__(self, texts: pa.Array) -> dict[str, list]:
@@ -183,20 +205,21 @@ class _PassageSearch:
 
         best = [{} for _ in range(len(texts))]
         for index in self._indexes:
-            for passages, diagonals in self._regions(index, joined, 0, len(joined)):
-                passages, edits, starts, ends = self._align(joined, passages, diagonals)
-                first, last = np.searchsorted(places, starts), np.searchsorted(places, ends) - 1
+            for regions in self._regions(index, joined, 0, len(joined)):
+                matches = self._matches(joined, places, folded.owners, *regions)
+                passages, edits, first, last = matches
                 found = (folded.owners[first], self._items[passages], edits)
-                spans = (folded.origins[first], folded.origins[last] + 1)
+                spans = (folded.origins[first], -self._sizes[passages], folded.origins[last] + 1)
                 for owner, item, *match in np.column_stack([*found, *spans]).tolist():
                     item_id = self._item_ids[item]
                     best[owner][item_id] = min(match, best[owner].get(item_id, match))
-        return {"leaks": [[(i, s, e, edits) for i, (edits, s, e) in own.items()] for own in best]}
+        leaks = [[(i, s, e, edits) for i, (edits, s, _, e) in own.items()] for own in best]
+        return {"leaks": leaks}
 
     def _regions(
         self, index: _GramIndex, text: np.ndarray, start: int, end: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Passages, each with the lowest diagonal of a region where the lemma allows a copy."""
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Where the lemma allows a copy: the passage, the lowest diagonal and the fewest edits."""
         positions, first, counts = index.probe(text[start:end])
         if counts.sum() > _HITS_AT_ONCE and end - start > 4 * self._reach:
             middle = (start + end) // 2
@@ -204,15 +227,83 @@ class _PassageSearch:
             yield from self._regions(index, text, middle, end)
             return
         entries = ranges(first, counts)
-        diagonals = np.repeat(positions + start, counts) - index.places[entries] + self._reach
-        keys = index.passages[entries].astype(np.int64) << 32 | diagonals // self._step
-        cells, hits = np.unique(keys, return_counts=True)
+        items, places = index.items[entries].astype(np.int64), index.places[entries]
+        cells = (np.repeat(positions + start, counts) - places + len(self._points)) // self._step
+        bands, hits = self._band_hits(items << 32 | cells, self._item_starts[items] + places)
+        for band, passages in self._touched(bands, hits):
+            low, grams = band << 32 | self._starts[passages], self._sizes[passages] - index.q + 1
+            missing = grams - (np.searchsorted(hits, low + grams) - np.searchsorted(hits, low))
+            fewest = (np.maximum(missing, 0) + index.q - 1) // index.q
+            allowed = np.flatnonzero(fewest <= self._budgets[passages])
+            for at in range(0, len(allowed), _REGIONS_AT_ONCE):
+                some = allowed[at : at + _REGIONS_AT_ONCE]
+                keys = bands[band[some]]
+                lowest = ((keys & _LOW_HALF) - 1) * self._step - len(self._points)
+                cuts = self._starts[passages[some]] - self._item_starts[keys >> 32]
+                yield passages[some], lowest + cuts, fewest[some]
+
+    def _band_hits(self, keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the bands with enough hits, and those hits, sorted, as band << 32 | place."""
+        order = np.argsort(keys)
+        first = np.flatnonzero(run_starts(keys[order]))
+        cells, counts = keys[order[first]], np.diff(first, append=len(keys))
         # A band is a cell and the next one, so bands overlap and one holds all hits of a copy.
-        hits[:-1] += hits[1:] * (np.diff(cells) == 1)
-        bands = cells[hits >= self._needed[cells >> 32]]
-        for at in range(0, len(bands), _REGIONS_AT_ONCE):
-            some = bands[at : at + _REGIONS_AT_ONCE]
-            yield some >> 32, ((some & 0xFFFFFFFF) - 1) * self._step - self._reach
+        counts[:-1] += counts[1:] * (np.diff(cells) == 1)
+        full = np.flatnonzero(counts >= self._needed[cells >> 32])
+        band = np.repeat(np.arange(len(full)), counts[full])
+        return cells[full], np.sort(band << 32 | places[order[ranges(first[full], counts[full])]])
+
+    def _touched(self, bands: np.ndarray, hits: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Pairs of a band and a passage that overlaps a large enough cluster of its hits."""
+        first = np.flatnonzero(np.diff(hits, prepend=-self._reach) >= self._reach)
+        sizes, items = np.diff(first, append=len(hits)), bands[hits[first] >> 32] >> 32
+        enough = sizes >= self._needed[items]
+        low, high = hits[first[enough]], hits[(first + sizes - 1)[enough]]
+        earliest = np.maximum((low & _LOW_HALF) - self._reach, self._item_starts[items[enough]])
+        passages = np.searchsorted(self._starts, earliest)
+        counts = np.searchsorted(self._starts, high & _LOW_HALF, "right") - passages
+        cuts = np.flatnonzero(run_starts(offsets(counts)[:-1] // _HITS_AT_ONCE)).tolist()
+        for start, end in pairwise([*cuts, len(counts)]):
+            some = slice(start, end)
+            yield np.repeat(low[some] >> 32, counts[some]), ranges(passages[some], counts[some])
+
+    def _matches(
+        self,
+        text: np.ndarray,
+        places: np.ndarray,
+        owners: np.ndarray,
+        passages: np.ndarray,
+        diagonals: np.ndarray,
+        fewest: np.ndarray,
+    ) -> np.ndarray:
+        """Passage, edits, first and last character of matches, among them each text's best by item.
+
+        A long copy holds a passage at each offset. The most promising region of a text and an item
+        is therefore aligned first, and the others only if they could match as well and as early.
+        """
+
+        def align(chosen: np.ndarray) -> np.ndarray:
+            own, edits, starts, ends = self._align(text, passages[chosen], diagonals[chosen])
+            first, last = np.searchsorted(places, starts), np.searchsorted(places, ends) - 1
+            return np.stack([own, edits, first, last])
+
+        def pair(characters: np.ndarray, own: np.ndarray) -> np.ndarray:
+            return owners.take(characters, mode="clip").astype(np.int64) << 32 | self._items[own]
+
+        earliest = np.searchsorted(places, diagonals)
+        pairs, hopes = pair(earliest, passages), fewest << 32 | earliest
+        # A region on the border of two texts may serve either, so it is always aligned.
+        leading = pairs != pair(np.searchsorted(places, diagonals + 3 * self._step), passages)
+        order = np.lexsort((hopes, leading, pairs))
+        leaders = order[run_starts(pairs[order])]
+        leading[leaders] = True
+        own, edits, first, _ = matches = align(leading)
+
+        known, matched = pairs[leaders], pair(first, own)
+        bars, listed = np.full(len(known), np.iinfo(np.int64).max), np.isin(matched, known)
+        np.minimum.at(bars, np.searchsorted(known, matched[listed]), (edits << 32 | first)[listed])
+        rivals = ~leading & (hopes <= bars[np.searchsorted(known, pairs)])
+        return np.hstack([matches, align(rivals)])
 
     def _align(
         self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray

@@ -74,6 +74,34 @@ def test_a_long_part_of_an_item_is_a_leak_but_a_phrase_or_a_split_copy_is_not(sp
     assert [row["contaminated"] for row in result] == [True, False, False, False]
 
 
+def test_an_excerpt_is_found_wherever_it_starts(spark):
+    spaced, solid = sentence(2, 70)[:-1], sentence(3, 50)[:-1].replace(" ", "")
+    words = spaced.split()
+    texts = [item[at : at + 100] for item in (spaced, solid) for at in range(len(item) - 99)]
+    texts += [" ".join(words[at : at + 13]) for at in range(len(words) - 12)]
+    docs = texts_frame(spark, [f"0000000000 {text} 0000000000" for text in texts]).coalesce(2)
+    result = records(find_leaks(docs, items_frame(spark, [spaced, solid])))
+    assert [row["contaminated"] for row in result] == [True] * len(texts)
+
+
+def test_the_best_of_all_passages_is_reported(spark):
+    chance = random.Random(0)
+    rules = LeakRules(passage_chars=30, edit_percent=12, min_chars=10, passage_words=4)
+    items = [sentence(n, 9)[:-1] for n in range(3)]
+    excerpts = [items[n % 3][chance.randrange(25) :][: chance.randint(20, 45)] for n in range(90)]
+    texts = [" ".join(corrupt(chance, text, chance.randint(0, 7)).split()) for text in excerpts]
+    docs = texts_frame(spark, texts).coalesce(1)
+    for row in records(find_leaks(docs, items_frame(spark, items), rules)):
+        expected = []
+        for number, item in enumerate(items):
+            passages = [item[at : at + 30] for at in range(len(item) - 29)]
+            passages += [" ".join(item.split()[at : at + 4]) for at in range(6)]
+            distances = [(distance_within(own, row["text"]), len(own)) for own in passages]
+            if within := [edits for edits, size in distances if edits <= size * 12 // 100]:
+                expected.append((number, min(within)))
+        assert [(leak["item_id"], leak["edits"]) for leak in row["leaks"]] == expected
+
+
 def test_repetitive_text_is_searched_in_pieces_without_loss(spark):
     docs = texts_frame(spark, ["ab" * 20_000 + ITEM])
     (row,) = records(find_leaks(docs, items_frame(spark, ["ab" * 40, ITEM])))
