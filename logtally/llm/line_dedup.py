@@ -31,16 +31,17 @@ class LineSimilarity:
     Attributes:
         percent: The least Jaccard similarity of their sets of shingles, ignoring case and outer
             spaces. A line shorter than a shingle is its own only shingle.
-        shingle_chars: Characters per shingle. Short shingles make unrelated lines collide.
+        shingle_chars: Characters per shingle. A changed character alters as many shingles, so by
+            default a line of 49 characters that repeats no shingle still matches such a copy.
         bands: A pair of similarity s becomes a candidate with a probability of
-            1 - (1 - s ** band_rows) ** bands: by default 99.7% at 0.8, and 99.997% at 0.9.
-        band_rows: The hashes in a band.
+            1 - (1 - s ** band_rows) ** bands: by default 99.7% at 0.8, and 99.99% at 0.85.
+        band_rows: The hashes in a band. With fewer, more unrelated lines collide.
     """
 
     percent: int = 80
-    shingle_chars: int = 12
-    bands: int = 8
-    band_rows: int = 3
+    shingle_chars: int = 5
+    bands: int = 25
+    band_rows: int = 7
 
     def __post_init__(self) -> None:
         check_percent(self.percent)

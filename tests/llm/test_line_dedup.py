@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from logtally.llm.line_dedup import LineSimilarity, deduplicate_lines
 from logtally.llm.queries import deduplicated_lines
@@ -20,9 +21,9 @@ from tests.llm.support import (
 WIDTH = LineSimilarity().shingle_chars
 
 
-def shingles(line):
+def shingles(line, width=WIDTH):
     line = line.strip().lower()
-    return {line[at : at + WIDTH] for at in range(max(len(line) - WIDTH + 1, 1))}
+    return {line[at : at + width] for at in range(max(len(line) - width + 1, 1))}
 
 
 def corrupt(chance, line, edits):
@@ -38,7 +39,8 @@ def kept_ids(spark, lines, similarity):
     return [own[0]["kept_doc_id"] if own else n for n, own in enumerate(removals)]
 
 
-def test_crowded_buckets_lose_no_link(spark):
+@pytest.mark.parametrize("width", [WIDTH, 12])
+def test_crowded_buckets_lose_no_link(spark, width):
     chance = random.Random(0)
     lines = [corrupt(chance, sentence(0), chance.randint(2, 5)) for _ in range(200)]
     lines += [sentence(100 + n, chance.randint(4, 20)) + sentence(1) for n in range(100)]
@@ -47,14 +49,16 @@ def test_crowded_buckets_lose_no_link(spark):
         lines.append(corrupt(chance, lines[-1], 2))
     chance.shuffle(lines)
     # With such short bands, the chance that banding misses a pair is below one in 100,000.
-    found = kept_ids(spark, lines, LineSimilarity(bands=12, band_rows=2))
-    assert found == components(list(map(shingles, lines)), 80)
+    found = kept_ids(spark, lines, LineSimilarity(shingle_chars=width, bands=12, band_rows=2))
+    assert found == components([shingles(line, width) for line in lines], 80)
 
 
 def test_default_bands_find_pairs_at_the_threshold_and_none_below(spark):
     lines = []
-    for n in range(600):
-        text = sentence(n).replace(" ", "_")
+    texts = [sentence(n).replace(" ", "_") for n in range(610)]
+    # A repeated shingle would lift a pair from 80 in 101 to the threshold.
+    texts = [text for text in texts if len(shingles(text[: WIDTH + 100])) == 101]
+    for n, text in enumerate(texts[:600]):
         lines += [text[: WIDTH + 79], text[: WIDTH + 99 + n % 2]]
     found = kept_ids(spark, lines, LineSimilarity())
     linked = Counter(n % 2 for n in range(600) if found[2 * n + 1] == 2 * n)
@@ -62,6 +66,17 @@ def test_default_bands_find_pairs_at_the_threshold_and_none_below(spark):
     assert linked[1] == 0
 
 
+def test_short_lines_match_despite_a_changed_letter_or_a_dropped_word(spark):
+    lines = []
+    for length in range(50, 121, 5):
+        one, other = (sentence(seed)[: length - 1] + "." for seed in (length, length + 1))
+        middle = length // 2
+        lines += [one, f"{one[:middle]}é{one[middle + 1 :]}"]
+        gap = other.index(" ", middle)
+        lines += [f"{other[:gap]} to{other[gap:]}", other]
+    assert kept_ids(spark, lines, LineSimilarity()) == [n - n % 2 for n in range(len(lines))]
+
+
 def test_first_lines_stay_among_odd_rows_and_clashing_columns(spark):
     long_line = sentence(0, 30_000)
     rows = [(2, "Menu\n\nown\n \nown\n"), (1, " MENU\r"), (3, "menu"), (4, long_line)]
