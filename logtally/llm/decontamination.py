@@ -17,12 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.arrays import fold, offsets, ranges, run_starts
-from logtally.llm.frames import annotate, keep_rows, unused_name, valid_text
+from logtally.llm.arrays import fold, offsets, ranges, run_starts, slices
+from logtally.llm.frames import annotate, keep_rows, stage, unused_name, valid_text
+from logtally.operators.joins import look_up
 
 _LEAKS_TYPE = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: int>>"
+_GRAMS_SCHEMA = "key bigint, gram bigint, position bigint"
+_ITEM_GRAMS_SCHEMA = "item bigint, gram bigint, place bigint, q bigint, needed bigint"
+_MATCH_COLUMNS = ("key", "item_id", "edits", "start", "shortness", "end")
 _ALPHANUMERIC = "LMN"
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_WIDE_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MAX_FILTER_BITS = 26
 _LOW_HALF = 0xFFFFFFFF
 # How many q-gram hits are counted, and how many regions aligned, at a time.
@@ -67,27 +72,31 @@ def find_leaks(
 
     Both sides are folded: case is ignored, and whatever is not a letter or digit only separates
     words. Null and empty texts match nothing, on either side, and repeated rows get the same
-    answer. The documents are read once and not shuffled.
+    answer. The benchmark is read twice: to measure it, and to use it.
 
     Args:
         docs: The documents.
         benchmark: The evaluation items.
         rules: What counts as a leak.
-        block_chars: The items are sent to the executors in blocks of about this many characters,
-            each of which is indexed and searched for on its own.
+        block_chars: A benchmark of at most this many characters is sent to every task, and the
+            documents are read once and not shuffled. A larger one stays a table and is joined to
+            the documents' q-grams, which gives the same result but shuffles a row per character.
 
     Returns:
         ``docs`` with ``contaminated`` and ``leaks``. For each item found, the latter has the best
         match of any of its passages, on a tie the earliest and then that of the longest passage:
         its ``edits``, and its ``start`` and exclusive ``end`` in code points.
     """
-    earlier = unused_name(docs, "earlier_leaks")
-    docs = docs.withColumn(earlier, F.array().cast(_LEAKS_TYPE))
-    for items in _blocks(benchmark, block_chars):
-        docs = annotate(docs, f"leaks {_LEAKS_TYPE}", partial(_PassageSearch, items, rules))
-        docs = docs.withColumn(earlier, F.concat(earlier, "leaks"))
-    found = {"leaks": F.sort_array(earlier), "contaminated": F.size(earlier) > 0}
-    return docs.drop("leaks").withColumns(found).drop(earlier)
+    items = benchmark.select("item_id", valid_text()).where(F.length("text") >= rules.min_chars)
+    chars = items.agg(F.sum(F.length("text"))).first()[0]
+    if not chars:
+        docs = docs.drop("leaks").withColumn("leaks", F.array().cast(_LEAKS_TYPE))
+    elif chars <= block_chars:
+        search = partial(_PassageSearch, [tuple(row) for row in items.collect()], rules)
+        docs = annotate(docs, f"leaks {_LEAKS_TYPE}", search)
+    else:
+        docs = _join_leaks(docs.drop("leaks"), items, rules)
+    return docs.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
 
 
 def drop_contaminated(
@@ -97,25 +106,89 @@ def drop_contaminated(
     return keep_rows(docs, lambda own: find_leaks(own, benchmark, rules).where("NOT contaminated"))
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Item]]:
-    items, chars = [], 0
-    rows = benchmark.select("item_id", valid_text()).where("text <> ''")
-    for item_id, text in rows.toLocalIterator():
-        items.append((item_id, text))
-        chars += len(text)
-        if chars >= block_chars:
-            yield items
-            items, chars = [], 0
-    if items:
-        yield items
-
-
-def _gram_hashes(points: np.ndarray, q: int) -> np.ndarray:
+def _join_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """``docs`` with ``leaks``, found without any machine holding all ``items``."""
+    texts = docs.select(valid_text()).where("text <> ''").distinct()
+    texts = stage(texts.withColumn("key", F.xxhash64("text")), "leak-texts")
+    items = stage(items.distinct().withColumn("item", F.xxhash64("item_id", "text")), "leak-items")
+    pairs = look_up(stage(_candidates(texts, items, rules), "leak-candidates"), texts, ["key"])
+    pairs = look_up(pairs, items.withColumnRenamed("text", "item_text"), ["item"])
+    schema = ", ".join(f"{name} bigint" for name in _MATCH_COLUMNS)
+    matches = pairs.sortWithinPartitions("item").mapInArrow(partial(_verified, rules), schema)
+
+    best = matches.groupBy("key", "item_id").agg(F.min(F.struct(*_MATCH_COLUMNS[2:])).alias("best"))
+    leak = F.struct("item_id", "best.start", "best.end", "best.edits")
+    key = unused_name(docs, "key")
+    found = best.groupBy(F.col("key").alias(key)).agg(F.collect_list(leak).alias("leaks"))
+    joined = look_up(docs.withColumn(key, F.xxhash64(valid_text())), found, [key], "left")
+    return joined.withColumn("leaks", F.coalesce("leaks", F.array()).cast(_LEAKS_TYPE)).drop(key)
+
+
+def _candidates(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each text's ``key`` with every ``item`` that shares enough q-grams with it in some band."""
+    known = stage(items.mapInArrow(partial(_item_grams, rules), _ITEM_GRAMS_SCHEMA), "item-grams")
+    widths = [row["q"] for row in known.select("q").distinct().collect()]
+    hits = look_up(texts.mapInArrow(partial(_text_grams, widths), _GRAMS_SCHEMA), known, ["gram"])
+    step = max(rules.passage_chars * rules.edit_percent // 100, 1)
+    cell = F.floor((F.col("position") - F.col("place")) / step)
+    hits = hits.withColumn("band", F.explode(F.array(cell - 1, cell)))
+    bands = hits.groupBy("key", "item", "needed", "band").agg(F.count("*").alias("hits"))
+    return bands.where("hits >= needed").select("key", "item").distinct()
+
+
+def _grams(points: np.ndarray, owners: np.ndarray, q: int) -> tuple[np.ndarray, ...]:
+    """For each q-gram of some folded texts: its text, its 64-bit hash and its place in the text."""
+    hashes = _gram_hashes(points, q, _WIDE_MULTIPLIER).view(np.int64)
+    at = np.flatnonzero(owners[: len(hashes)] == owners[q - 1 :])
+    return owners[at], hashes[at], at - offsets(np.bincount(owners))[owners[at]]
+
+
+def _text_grams(widths: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _sliced(batches):
+        points, owners, _ = fold(rows["text"], _ALPHANUMERIC)
+        for q in widths:
+            own, hashes, places = _grams(points, owners, q)
+            keys = rows["key"].take(own)
+            yield pa.record_batch({"key": keys, "gram": hashes, "position": places})
+
+
+def _item_grams(rules: LeakRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _sliced(batches):
+        points, owners, _ = fold(rows["text"], _ALPHANUMERIC)
+        starts, sizes = _passages(points, owners, rules)
+        grams, needed = _thresholds(len(rows), owners[starts], sizes, rules)
+        for q in np.unique(grams[grams > 0]).tolist():
+            own, hashes, places = _grams(points, owners, q)
+            found = {"item": rows["item"].take(own), "gram": hashes, "place": places}
+            found |= {"q": grams[own], "needed": needed[own]}
+            yield pa.record_batch(found).filter(pa.array(grams[own] == q))
+
+
+def _verified(rules: LeakRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best match, if any, for each pair of a text and an item. An item's pairs are adjacent."""
+    for rows in _sliced(batches):
+        cuts = np.flatnonzero(run_starts(rows["item"].to_numpy())).tolist()
+        found = []
+        for start, end in pairwise([*cuts, len(rows)]):
+            item = rows["item_id"][start].as_py(), rows["item_text"][start].as_py()
+            best = _PassageSearch([item], rules).best_matches(rows["text"][start:end])
+            for key, own in zip(rows["key"][start:end].to_pylist(), best):
+                found += [(key, item_id, *match) for item_id, match in own.items()]
+        if found:
+            columns = [pa.array(column, pa.int64()) for column in zip(*found)]
+            yield pa.record_batch(columns, names=_MATCH_COLUMNS)
+
+
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in slices(batch["text"]))
+
+
+def _gram_hashes(points: np.ndarray, q: int, multiplier: np.integer = _MULTIPLIER) -> np.ndarray:
     """A hash per q-gram. A collision adds a hit to a band, so it can hide no match."""
-    hashes = np.zeros(max(len(points) - q + 1, 0), dtype=np.uint32)
+    hashes = np.zeros(max(len(points) - q + 1, 0), dtype=multiplier.dtype)
     for step in range(q):
         hashes += points[step : step + len(hashes)]
-        hashes *= _MULTIPLIER
+        hashes *= multiplier
     return hashes
 
 
@@ -138,6 +211,22 @@ def _passages(points: np.ndarray, owners: np.ndarray, rules: LeakRules) -> tuple
     return starts[order], sizes[order]
 
 
+def _thresholds(
+    count: int, items: np.ndarray, sizes: np.ndarray, rules: LeakRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """For ``count`` items, q and the fewest hits that a copy of any passage leaves in a band.
+
+    ``items`` and ``sizes`` describe the passages. An item without any has a q of 0.
+    """
+    pieces = sizes * rules.edit_percent // 100 + 1
+    grams, needed = np.zeros(count, np.int64), np.full(count, rules.passage_chars, np.int64)
+    grams[items] = rules.gram_chars
+    while (too_long := grams[items] * pieces > sizes).any():
+        grams[np.unique(items[too_long])] //= 2
+    np.minimum.at(needed, items, sizes + 1 - grams[items] * pieces)
+    return grams, needed
+
+
 class _GramIndex:
     """The q-grams of some items, sorted by hash, each with its item and its place in it."""
 
@@ -181,21 +270,20 @@ class _PassageSearch:
         self._step = max(int(self._budgets.max(initial=0)), 1)
         self._reach = rules.passage_chars + self._step
 
-        grams = np.full(len(items), rules.gram_chars)
-        while (too_long := grams[self._items] * (self._budgets + 1) > self._sizes).any():
-            grams[np.unique(self._items[too_long])] //= 2
-        # The fewest hits that a copy of any passage of an item leaves in a band.
-        self._needed = lengths.copy()
-        needed = self._sizes + 1 - grams[self._items] * (self._budgets + 1)
-        np.minimum.at(self._needed, self._items, needed)
-        searched = lengths >= rules.min_chars
+        grams, self._needed = _thresholds(len(items), self._items, self._sizes, rules)
         self._indexes = []
-        for q in np.unique(grams[searched]).tolist():
-            own = np.flatnonzero(searched & (grams == q))
+        for q in np.unique(grams[grams > 0]).tolist():
+            own = np.flatnonzero(grams == q)
             index = _GramIndex(q, self._points, own, self._item_starts[own], lengths[own])
             self._indexes.append(index)
 
     def __call__(self, texts: pa.Array) -> dict[str, list]:
+        best = self.best_matches(texts)
+        leaks = [[(i, s, e, edits) for i, (edits, s, _, e) in own.items()] for own in best]
+        return {"leaks": leaks}
+
+    def best_matches(self, texts: pa.Array) -> list[dict]:
+        """Per text and item id, the least of all [edits, start, minus the passage's size, end]."""
         folded = fold(texts, _ALPHANUMERIC)
         # The texts are laid end to end, with gaps too wide for an alignment to cross.
         gap = self._step + 1
@@ -213,8 +301,7 @@ class _PassageSearch:
                 for owner, item, *match in np.column_stack([*found, *spans]).tolist():
                     item_id = self._item_ids[item]
                     best[owner][item_id] = min(match, best[owner].get(item_id, match))
-        leaks = [[(i, s, e, edits) for i, (edits, s, _, e) in own.items()] for own in best]
-        return {"leaks": leaks}
+        return best
 
     def _regions(
         self, index: _GramIndex, text: np.ndarray, start: int, end: int

@@ -102,6 +102,29 @@ def test_the_best_of_all_passages_is_reported(spark):
         assert [(leak["item_id"], leak["edits"]) for leak in row["leaks"]] == expected
 
 
+def test_a_large_benchmark_is_never_collected_and_gives_the_same_leaks(spark, monkeypatch):
+    chance = random.Random(1)
+    rows = [(n % 5, sentence(n, 40)) for n in range(8)] + [(None, ITEM), (9, None), (9, "?" * 30)]
+    texts = [corrupt(chance, rows[n % 8][1][n * 2 :][:130], n % 12) for n in range(40)]
+    docs = texts_frame(spark, [*texts, ITEM, ITEM, "?!", *ODD_ROWS])
+    docs, items = with_extras(docs, "key", "leaks"), frame(spark, rows * 2, BENCHMARK_SCHEMA)
+    expected = records(find_leaks(docs, items))
+    assert sum(row["contaminated"] for row in expected) > 30
+
+    def guarded(fetch):
+        def without_texts(table, *args, **options):
+            assert "string" not in dict(table.dtypes).values()
+            return fetch(table, *args, **options)
+
+        return without_texts
+
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(items), name, guarded(getattr(type(items), name)))
+        joined = find_leaks(docs, items, block_chars=500)
+    assert sorted(map(repr, records(joined))) == sorted(map(repr, expected))
+
+
 def test_repetitive_text_is_searched_in_pieces_without_loss(spark):
     docs = texts_frame(spark, ["ab" * 20_000 + ITEM])
     (row,) = records(find_leaks(docs, items_frame(spark, ["ab" * 40, ITEM])))
