@@ -5,23 +5,44 @@ expressions, those two steps alone cost more than all others together.
 """
 
 import random
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.arrays import offsets, run_starts, slices
-from logtally.llm.frames import annotate, broadcast_if_small, row_key, stage, unused_name
+from logtally.llm.frames import (
+    annotate,
+    broadcast_if_small,
+    row_key,
+    shuffle_partitions,
+    stage,
+    unused_name,
+)
 from logtally.llm.prefix_filter import check_percent, connect, with_prefixes
 from logtally.llm.union_find import empty_forest, find, unite
 from logtally.operators.joins import look_up
 
 # The hashes of this much text stay in a core's cache while each permutation passes over them.
 _SLICE_BYTES = 1 << 17
+# About how many band hashes a task sorts at a time.
+_PART_HASHES = 1 << 19
+# A task compares up to two blocks at a time. Each line counts for its text and some bytes more,
+# which bounds the number of pairs too.
+_BLOCK_BYTES = 1 << 20
+_LINE_BYTES = 256
+# Copying a line to more blocks than this costs more than ranking its shingles by rarity.
+_PAIRED_BLOCKS = 64
+_LINKS_PER_BATCH = 10_000
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -58,9 +79,9 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
         ``docs`` with the remaining lines as ``text``, and ``removed_lines``: for each its
         ``line`` number from 0 and where its class was kept, as ``kept_doc_id`` and ``kept_line``.
     """
-    bands = stage(_bands(docs, similarity), "bands")
-    members = stage(_bucket_members(bands), "buckets")
-    suspects = stage(_suspect_lines(docs, bands, members), "suspect-lines")
+    uses = stage(_lines(docs).groupBy("node").agg(F.count("*").alias("uses")), "uses")
+    members = stage(_bucket_members(docs, uses, similarity), "buckets")
+    suspects = stage(_suspect_lines(docs, uses, members), "suspect-lines")
     contents = suspects.where("content IS NOT NULL").select("node", "content").distinct()
     forest = _classes(members, stage(contents, "contents"), similarity)
 
@@ -91,26 +112,122 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
 def _classes(members: DataFrame, contents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The forest of distinct lines that chains of near copies connect.
 
-    Each line is verified against the leader of each of its buckets: the line that collides most,
-    and so is likely the original. That settles most buckets. The lines of the others meet on their
-    rarest shingles, so no bucket loses a link or pairs all its lines, whatever its size.
+    Most circles fit in one block, whose lines one task compares. A larger circle is cut into
+    blocks that each get its leader, which unites a crowd of near copies in linear work. Only the
+    lines that this leaves apart from the leader have yet to meet the other blocks. If they are
+    very many, the circle's lines meet on their rarest shingles instead. No bucket loses a link.
     """
-    verify = partial(_verified, contents, similarity)
-    collisions = members.groupBy("node").agg(F.sum(F.col("lines") - 1).alias("collisions"))
+    compare = partial(_links_within, contents, similarity)
+    circles = stage(_circles(members, contents), "circles")
+    own = F.expr("if(node = leader, sequence(0L, blocks - 1), array(pmod(node, blocks)))")
+    blocks = circles.withColumn("block", F.explode(own))
+    tiles = blocks.selectExpr("xxhash64(leader, block) AS tile", "node", "node AS root")
+    forest = unite(empty_forest(members.sparkSession), compare(tiles))
+    if (parted := circles.where("blocks > 1")).isEmpty():
+        return forest
+
+    rooted = find(find(parted, forest), forest, "leader", "leader_root")
+    apart = rooted.where("root <> leader_root").groupBy("leader").agg(_blocks().alias("apart"))
+    unsettled = stage(look_up(rooted, apart, ["leader"]), "open-circles")
+    few = F.col("apart") <= _PAIRED_BLOCKS
+    forest = unite(forest, compare(_block_pairs(unsettled.where(few))))
+    if (crowded := unsettled.where(~few)).isEmpty():
+        return forest
+    return _unite_by_prefixes(forest, look_up(contents, crowded, ["node"], "left_semi"), similarity)
+
+
+def _circles(members: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each ``leader`` with the lines of all buckets that it leads, and the ``blocks`` they fill.
+
+    A bucket's leader is the line that collides most, and so is likely the original. Lines that
+    share many buckets therefore share few circles.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("lines"))
+    sized = look_up(members, sizes, ["bucket"])
+    collisions = sized.groupBy("node").agg(F.sum(F.col("lines") - 1).alias("collisions"))
     ranked = look_up(members, collisions, ["node"])
-    leaders = ranked.groupBy("bucket").agg(F.expr("max((collisions, node)).node AS other"))
-    followers = stage(look_up(members, leaders, ["bucket"]).where("node <> other"), "followers")
-    forest = unite(empty_forest(members.sparkSession), verify(followers.select("node", "other")))
-
-    rooted = find(followers.drop("other"), forest)
-    spans = rooted.groupBy("bucket").agg(F.expr("min(root) < max(root) AS open"))
-    unsettled = look_up(followers, spans.where("open"), ["bucket"], "left_semi")
-    texts = look_up(contents, unsettled, ["node"], "left_semi").toDF("node", "text")
+    leaders = ranked.groupBy("bucket").agg(F.expr("max((collisions, node)).node AS leader"))
+    circles = look_up(members, leaders, ["bucket"]).select("leader", "node").distinct()
+    weights = contents.select("node", (F.octet_length("content") + _LINE_BYTES).alias("bytes"))
+    circles = stage(look_up(circles, weights, ["node"]), "leaders")
+    return look_up(circles, circles.groupBy("leader").agg(_blocks().alias("blocks")), ["leader"])
+
+
+def _blocks() -> Column:
+    return F.least(F.count("*"), F.ceil(F.sum("bytes") / _BLOCK_BYTES))
+
+
+def _block_pairs(circles: DataFrame) -> DataFrame:
+    """A tile for each of a circle's ``apart`` blocks of stray lines with each other block."""
+    stray, settled = "root <> leader_root", "greatest(blocks - apart, 1)"
+    own = F.expr(f"if({stray}, pmod(node, apart), apart + pmod(node, {settled}))")
+    others = F.expr(f"sequence(0L, apart - 1 + if({stray}, {settled}, 0))")
+    pairs = circles.withColumn("other", F.explode(others)).where(own != F.col("other"))
+    tile = F.xxhash64("leader", F.least(own, "other"), F.greatest(own, "other"))
+    return pairs.select(tile.alias("tile"), "node", "root")
+
+
+def _links_within(contents: DataFrame, similarity: LineSimilarity, tiles: DataFrame) -> DataFrame:
+    """Links that connect the ``root`` of all near copies that share a ``tile``."""
+
+    def lines(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
+        for batch in batches:
+            sets = _shingle_sets(batch["content"], similarity.shingle_chars)
+            yield from zip(batch["tile"].to_pylist(), batch["root"].to_pylist(), sets)
+
+    def links(batches: Batches) -> Iterator[tuple[int, int]]:
+        for _, tile in groupby(lines(batches), itemgetter(0)):
+            _, roots, sets = zip(*tile)
+            yield from _links(roots, sets, similarity.percent)
+
+    def compare(batches: Batches) -> Batches:
+        found = links(batches)
+        while some := list(islice(found, _LINKS_PER_BATCH)):
+            yield pa.record_batch(list(np.array(some, np.int64).T), ["node", "other"])
+
+    texts = look_up(tiles, contents, ["node"]).select("tile", "root", "content")
+    ordered = texts.repartition("tile").sortWithinPartitions("tile")
+    return ordered.mapInArrow(compare, "node bigint, other bigint")
+
+
+def _links(roots: Sequence[int], sets: Sequence[np.ndarray], percent: int) -> set[tuple[int, int]]:
+    """Pair each root with the smallest that chains of similar ``sets`` connect it to."""
+    classes, sizes = np.array(roots), np.array([len(own) for own in sets])
+    # A bit says whether a set has an odd number of the shingles that hash to it. Two sets differ
+    # in at least as many shingles as bits, which rules out most pairs and never a similar one.
+    bits = 64 * (int(sizes.mean()) // 24 + 1)
+    odd = (np.bincount(own % bits, minlength=bits) & 1 for own in sets)
+    parities = np.array([np.packbits(own) for own in odd]).view(np.uint64)
+    for one in range(1, len(sets)):
+        rivals = np.flatnonzero(classes[:one] != classes[one])
+        differing = np.bitwise_count(parities[rivals] ^ parities[one]).sum(axis=1, dtype=np.int64)
+        allowed = (sizes[rivals] + sizes[one]) * (100 - percent) // (100 + percent)
+        rivals = rivals[differing <= allowed]
+        while len(rivals):
+            other, rivals = rivals[0], rivals[1:]
+            if _similar(sets[one], sets[other], percent):
+                low, high = sorted(classes[[one, other]])
+                classes[classes == high] = low
+                rivals = rivals[classes[rivals] != low]
+    return {(root, least) for root, least in zip(roots, classes.tolist()) if root != least}
+
+
+def _similar(own: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    united = len(_distinct(np.concatenate([own, other])))
+    return 100 * (len(own) + len(other) - united) >= percent * united
+
+
+def _unite_by_prefixes(
+    forest: DataFrame, contents: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    """Unite all near copies among ``contents``, comparing those that share a rare shingle."""
 
     def shingle(lines: pa.Array) -> dict[str, list]:
         return {"tokens": list(_shingle_sets(lines, similarity.shingle_chars))}
 
-    sets = annotate(stage(texts, "unsettled"), "tokens array<bigint>", lambda: shingle)
+    contents = stage(contents, "unsettled")
+    verify = partial(_verified, contents, similarity)
+    sets = annotate(contents.toDF("node", "text"), "tokens array<bigint>", lambda: shingle)
     sets = stage(with_prefixes(sets, similarity.percent), "line-prefixes")
     return connect(forest, sets.withColumn("holder", F.col("node")), verify)
 
@@ -121,27 +238,57 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("content").rlike(r"\S")).withColumn("node", F.xxhash64("content"))
 
 
-def _bands(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per distinct line, its ``uses`` and the ``buckets`` that its signature's bands hash to."""
-    lines = _lines(docs).selectExpr("node", "content AS text")
-    sign = partial(_band_hashes, similarity)
-    signed = annotate(lines, "buckets array<bigint>", lambda: sign, _SLICE_BYTES)
-    # Copies agree in every band. Picking numbers rather than the array spares Spark a sort.
-    buckets = F.array(*(F.max(F.col("buckets")[band]) for band in range(similarity.bands)))
-    return signed.groupBy("node").agg(F.count("*").alias("uses"), buckets.alias("buckets"))
+def _bucket_members(docs: DataFrame, uses: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """``bucket`` and ``node``, wherever a band of different lines' signatures is the same.
 
-
-def _bucket_members(bands: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's number of ``lines``, where that is more than one."""
-    members = bands.select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("lines")).where("lines > 1")
-    shared = stage(shared, "shared-buckets")
-    return look_up(members, broadcast_if_small(shared, shared.count()), ["bucket"])
-
-
-def _suspect_lines(docs: DataFrame, bands: DataFrame, members: DataFrame) -> DataFrame:
+    Nearly all band hashes are unique, so they travel in arrays rather than in a row each. A batch
+    sends one line per bucket to the bucket's home, however crowded that is. Lines that collide
+    within the batch prove that wherever they go together, so they are spread over other parts.
+    """
+    total = uses.agg(F.sum("uses")).first()[0] or 0
+    parts = max(total * similarity.bands // _PART_HASHES, shuffle_partitions(docs))
+
+    def addressed(buckets: np.ndarray, nodes: np.ndarray, shift: int) -> pa.RecordBatch:
+        homes = (buckets >> 32) * parts >> 32
+        starts = np.flatnonzero(run_starts(homes))
+        bounds = np.append(starts, len(homes))
+        lists = (pa.ListArray.from_arrays(bounds, own) for own in (buckets, nodes))
+        targets = (homes[starts] + shift) % parts
+        return pa.record_batch([targets, *lists], ["target", "buckets", "nodes"])
+
+    def sign(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            texts, own = batch["text"], batch["node"].to_numpy().repeat(similarity.bands)
+            hashes = [_band_hashes(similarity, texts[part]) for part in slices(texts, _SLICE_BYTES)]
+            buckets, nodes, shared = _by_bucket(np.concatenate(hashes), own)
+            first = run_starts(buckets)
+            yield addressed(buckets[first], nodes[first], 0)
+            yield addressed(buckets[shared], nodes[shared], own[-1] % parts)
+
+    def collide(received: pa.Table) -> pa.Table:
+        flat = (pc.list_flatten(received[name]).to_numpy() for name in ("buckets", "nodes"))
+        buckets, nodes, shared = _by_bucket(*flat)
+        return pa.table({"bucket": buckets[shared], "node": nodes[shared]})
+
+    lines = _lines(docs).select("node", F.make_valid_utf8("content").alias("text"))
+    signed = lines.mapInArrow(sign, "target bigint, buckets array<bigint>, nodes array<bigint>")
+    return signed.groupBy("target").applyInArrow(collide, "bucket bigint, node bigint").distinct()
+
+
+def _by_bucket(buckets: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Both in the order of the buckets, and whether each one's bucket holds different nodes."""
+    order = np.argsort(buckets)
+    buckets, nodes = buckets[order], nodes[order]
+    first = run_starts(buckets)
+    runs = np.cumsum(first)
+    shared = np.zeros(len(runs) + 1, dtype=bool)
+    shared[runs[run_starts(nodes) & ~first]] = True
+    return buckets, nodes, shared[runs]
+
+
+def _suspect_lines(docs: DataFrame, uses: DataFrame, members: DataFrame) -> DataFrame:
     """Every use of the lines that repeat or collide; only the latter keep their ``content``."""
-    repeated = bands.where("uses > 1").selectExpr("node", "false AS collides")
+    repeated = uses.where("uses > 1").selectExpr("node", "false AS collides")
     suspects = repeated.union(members.selectExpr("node", "true")).groupBy("node")
     suspects = stage(suspects.agg(F.bool_or("collides").alias("collides")), "suspects")
     lines = look_up(_lines(docs), broadcast_if_small(suspects, suspects.count()), ["node"])
@@ -154,11 +301,8 @@ def _verified(contents: DataFrame, similarity: LineSimilarity, pairs: DataFrame)
 
     @F.arrow_udf("boolean")
     def similar(*sides: pa.Array) -> pa.Array:
-        verdicts = []
-        for own, other in zip(*(_shingle_sets(side, similarity.shingle_chars) for side in sides)):
-            united = len(_distinct(np.concatenate([own, other])))
-            verdicts.append(100 * (len(own) + len(other) - united) >= similarity.percent * united)
-        return pa.array(verdicts, pa.bool_())
+        sets = zip(*(_shingle_sets(side, similarity.shingle_chars) for side in sides))
+        return pa.array([_similar(*pair, similarity.percent) for pair in sets], pa.bool_())
 
     pairs = pairs.toDF("node", "other").where("node <> other").distinct()
     pairs = look_up(pairs, contents.toDF("other", "other_content"), ["other"])
@@ -195,14 +339,17 @@ def _shingle_sets(lines: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield from (_distinct(hashes[start:end]).view(np.int64) for start, end in bounds.tolist())
 
 
-def _band_hashes(similarity: LineSimilarity, lines: pa.Array) -> dict[str, pa.Array]:
+def _band_hashes(similarity: LineSimilarity, lines: pa.Array) -> np.ndarray:
+    """The bucket of each band, line after line."""
     hashes, bounds = _shingles(lines, similarity.shingle_chars)
     hashes, chance = _scrambled(hashes).astype(np.uint32), random.Random(0)
-    buckets = np.tile(np.arange(similarity.bands, dtype=np.uint64), (len(lines), 1))
-    for band in buckets.T:
-        for _ in range(similarity.band_rows):
-            # An odd multiplier permutes the 32-bit hashes.
-            permuted = hashes * np.uint32(chance.getrandbits(32) | 1)
-            band[:] = _scrambled(band) + np.minimum.reduceat(permuted, bounds.ravel())[::2]
-    starts = np.arange(len(lines) + 1) * similarity.bands
-    return {"buckets": pa.ListArray.from_arrays(starts, buckets.ravel().view(np.int64))}
+    permuted, bounds = np.empty_like(hashes), bounds.ravel()
+    minima = np.empty((similarity.bands * similarity.band_rows, len(bounds)), np.uint32)
+    for row in minima:
+        # An odd multiplier permutes the 32-bit hashes.
+        np.multiply(hashes, np.uint32(chance.getrandbits(32) | 1), out=permuted)
+        np.minimum.reduceat(permuted, bounds, out=row)
+    buckets = np.arange(similarity.bands, dtype=np.uint64)[:, None]
+    for row in range(similarity.band_rows):
+        buckets = _scrambled(buckets) + minima[row :: similarity.band_rows, ::2]
+    return buckets.T.ravel().view(np.int64)

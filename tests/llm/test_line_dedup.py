@@ -6,8 +6,10 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from logtally.llm import line_dedup
 from logtally.llm.line_dedup import LineSimilarity, deduplicate_lines
 from logtally.llm.queries import deduplicated_lines
+from logtally.sources import scratch
 from tests.llm.support import (
     ODD_ROWS,
     by_id,
@@ -53,6 +55,29 @@ def test_crowded_buckets_lose_no_link(spark, width):
     assert found == components([shingles(line, width) for line in lines], 80)
 
 
+@pytest.mark.parametrize("paired_blocks", [0, 64])
+def test_circles_of_many_blocks_lose_no_link(spark, monkeypatch, paired_blocks):
+    monkeypatch.setattr(line_dedup, "_BLOCK_BYTES", 4000)
+    monkeypatch.setattr(line_dedup, "_PAIRED_BLOCKS", paired_blocks)
+    chance = random.Random(1)
+    lines = [corrupt(chance, sentence(0), chance.randint(2, 10)) for _ in range(80)]
+    lines += [corrupt(chance, line, 4) for line in lines]
+    found = kept_ids(spark, lines, LineSimilarity(bands=12, band_rows=1))
+    assert found == components([shingles(line) for line in lines], 80)
+    assert 1 < len(set(found)) < 80
+
+
+def test_lines_that_just_miss_each_other_are_not_stored_as_pairs(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    chance = random.Random(0)
+    phrases = [[sentence(2 * place + n, 4) for n in range(2)] for place in range(24)]
+    lines = [sentence(99) + " ".join(map(chance.choice, phrases)) for _ in range(300)]
+    found = kept_ids(spark, lines, LineSimilarity())
+    stored = sum(pq.read_metadata(own).num_rows for own in tmp_path.rglob("*.parquet"))
+    assert found == components([shingles(line) for line in lines], 80)
+    assert 0 < stored < 50 * len(lines)
+
+
 def test_default_bands_find_pairs_at_the_threshold_and_none_below(spark):
     lines = []
     texts = [sentence(n).replace(" ", "_") for n in range(610)]
