@@ -130,6 +130,18 @@ def test_a_request_trends_in_four_windows_even_across_midnight(feed):
     )
 
 
+def test_trends_add_up_across_batches_and_a_crash(feed):
+    stream = feed(TrendingUrls, k=1)
+    stream.fields([fields(endpoint=name) for name in ("/a", "/a", "/b")])
+    with failing_after(PartitionedTable, "replace_partitions"):
+        stream.fields([fields(seconds=1800, endpoint="/b")] * 2)
+    assert stream.fields([fields(endpoint="")]) == bag(
+        [(at(start), "/a", 2) for start in (-2700, -1800)]
+        + [(at(start), "/b", 3) for start in (-900, 0)]
+        + [(at(start), "/b", 2) for start in (900, 1800)]
+    )
+
+
 def test_requests_are_routed_by_their_own_delay(feed, tmp_path):
     stream = feed(LateRequests)
     stream.lines([line(), line(seconds=5 * DAY)], arrived=3 * DAY - 1)
