@@ -1,37 +1,20 @@
 """Remove the lines that repeat across a corpus, exactly or nearly, by MinHash.
 
-Signatures and exact similarities are computed with NumPy on batches of lines. As Spark SQL
-expressions, those two steps alone cost more than all others together.
+Every step is a DataFrame operation, so the executors run no Python.
 """
 
-import random
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.llm.arrays import offsets, run_starts, slices
-from logtally.llm.frames import (
-    annotate,
-    broadcast_if_small,
-    row_key,
-    shuffle_partitions,
-    stage,
-    unused_name,
-)
-from logtally.llm.prefix_filter import check_percent, connect, with_prefixes
+from logtally.llm.frames import broadcast_if_small, row_key, shuffle_partitions, stage, unused_name
+from logtally.llm.prefix_filter import check_percent, connect
 from logtally.llm.union_find import empty_forest, find, unite
 from logtally.operators.joins import look_up
 
-# The hashes of this much text stay in a core's cache while each permutation passes over them.
-_SLICE_BYTES = 1 << 17
 # About how many band hashes a task sorts at a time.
 _PART_HASHES = 1 << 19
 # A task compares up to two blocks at a time. Each line counts for its text and some bytes more,
@@ -40,9 +23,8 @@ _BLOCK_BYTES = 1 << 20
 _LINE_BYTES = 256
 # Copying a line to more blocks than this costs more than ranking its shingles by rarity.
 _PAIRED_BLOCKS = 64
-_LINKS_PER_BATCH = 10_000
-
-Batches = Iterator[pa.RecordBatch]
+# A line's parities folded into a few columns, which a join compares far faster than an array.
+_FOLDS = [f"fold_{number}" for number in range(16)]
 
 
 @dataclass(frozen=True)
@@ -54,7 +36,7 @@ class LineSimilarity:
             spaces. A line shorter than a shingle is its own only shingle.
         shingle_chars: Characters per shingle. A changed character alters as many shingles, so by
             default a line of 49 characters that repeats no shingle still matches such a copy.
-        bands: A pair of similarity s becomes a candidate with a probability of
+        bands: A pair of similarity s becomes a candidate with a probability of about
             1 - (1 - s ** band_rows) ** bands: by default 99.7% at 0.8, and 99.99% at 0.85.
         band_rows: The hashes in a band. With fewer, more unrelated lines collide.
     """
@@ -79,7 +61,7 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
         ``docs`` with the remaining lines as ``text``, and ``removed_lines``: for each its
         ``line`` number from 0 and where its class was kept, as ``kept_doc_id`` and ``kept_line``.
     """
-    uses = stage(_lines(docs).groupBy("node").agg(F.count("*").alias("uses")), "uses")
+    uses = stage(_uses(docs), "uses")
     members = stage(_bucket_members(docs, uses, similarity), "buckets")
     suspects = stage(_suspect_lines(docs, uses, members), "suspect-lines")
     contents = suspects.where("content IS NOT NULL").select("node", "content").distinct()
@@ -112,178 +94,253 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
 def _classes(members: DataFrame, contents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The forest of distinct lines that chains of near copies connect.
 
-    Most circles fit in one block, whose lines one task compares. A larger circle is cut into
-    blocks that each get its leader, which unites a crowd of near copies in linear work. Only the
-    lines that this leaves apart from the leader have yet to meet the other blocks. If they are
-    very many, the circle's lines meet on their rarest shingles instead. No bucket loses a link.
+    Each line is first compared with its leaders, which unites a crowd of near copies in linear
+    work. Only the lines that this leaves apart from a leader have yet to meet the rest of its
+    circle, block by block. If they are very many, the circle's lines meet on their rarest shingles
+    instead. No bucket loses a link.
     """
-    compare = partial(_links_within, contents, similarity)
-    circles = stage(_circles(members, contents), "circles")
-    own = F.expr("if(node = leader, sequence(0L, blocks - 1), array(pmod(node, blocks)))")
-    blocks = circles.withColumn("block", F.explode(own))
-    tiles = blocks.selectExpr("xxhash64(leader, block) AS tile", "node", "node AS root")
-    forest = unite(empty_forest(members.sparkSession), compare(tiles))
-    if (parted := circles.where("blocks > 1")).isEmpty():
-        return forest
-
-    rooted = find(find(parted, forest), forest, "leader", "leader_root")
-    apart = rooted.where("root <> leader_root").groupBy("leader").agg(_blocks().alias("apart"))
-    unsettled = stage(look_up(rooted, apart, ["leader"]), "open-circles")
+    circles = stage(_circles(members), "circles")
+    forest = unite(empty_forest(members.sparkSession), _verified(contents, similarity, circles))
+    unsettled = stage(_open_circles(circles, contents, forest), "open-circles")
     few = F.col("apart") <= _PAIRED_BLOCKS
-    forest = unite(forest, compare(_block_pairs(unsettled.where(few))))
+    if not (paired := unsettled.where(few)).isEmpty():
+        forest = _unite_by_blocks(forest, paired, contents, similarity)
     if (crowded := unsettled.where(~few)).isEmpty():
         return forest
     return _unite_by_prefixes(forest, look_up(contents, crowded, ["node"], "left_semi"), similarity)
 
 
-def _circles(members: DataFrame, contents: DataFrame) -> DataFrame:
-    """Each ``leader`` with the lines of all buckets that it leads, and the ``blocks`` they fill.
+def _circles(members: DataFrame) -> DataFrame:
+    """Each ``leader`` with the other lines of all buckets that it leads.
 
     A bucket's leader is the line that collides most, and so is likely the original. Lines that
     share many buckets therefore share few circles.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("lines"))
-    sized = look_up(members, sizes, ["bucket"])
-    collisions = sized.groupBy("node").agg(F.sum(F.col("lines") - 1).alias("collisions"))
+    collisions = members.groupBy("node").agg(F.sum(F.col("lines") - 1).alias("collisions"))
     ranked = look_up(members, collisions, ["node"])
     leaders = ranked.groupBy("bucket").agg(F.expr("max((collisions, node)).node AS leader"))
-    circles = look_up(members, leaders, ["bucket"]).select("leader", "node").distinct()
-    weights = contents.select("node", (F.octet_length("content") + _LINE_BYTES).alias("bytes"))
-    circles = stage(look_up(circles, weights, ["node"]), "leaders")
-    return look_up(circles, circles.groupBy("leader").agg(_blocks().alias("blocks")), ["leader"])
-
-
-def _blocks() -> Column:
-    return F.least(F.count("*"), F.ceil(F.sum("bytes") / _BLOCK_BYTES))
-
-
-def _block_pairs(circles: DataFrame) -> DataFrame:
-    """A tile for each of a circle's ``apart`` blocks of stray lines with each other block."""
-    stray, settled = "root <> leader_root", "greatest(blocks - apart, 1)"
-    own = F.expr(f"if({stray}, pmod(node, apart), apart + pmod(node, {settled}))")
-    others = F.expr(f"sequence(0L, apart - 1 + if({stray}, {settled}, 0))")
-    pairs = circles.withColumn("other", F.explode(others)).where(own != F.col("other"))
-    tile = F.xxhash64("leader", F.least(own, "other"), F.greatest(own, "other"))
-    return pairs.select(tile.alias("tile"), "node", "root")
-
-
-def _links_within(contents: DataFrame, similarity: LineSimilarity, tiles: DataFrame) -> DataFrame:
-    """Links that connect the ``root`` of all near copies that share a ``tile``."""
-
-    def lines(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
-        for batch in batches:
-            sets = _shingle_sets(batch["content"], similarity.shingle_chars)
-            yield from zip(batch["tile"].to_pylist(), batch["root"].to_pylist(), sets)
-
-    def links(batches: Batches) -> Iterator[tuple[int, int]]:
-        for _, tile in groupby(lines(batches), itemgetter(0)):
-            _, roots, sets = zip(*tile)
-            yield from _links(roots, sets, similarity.percent)
-
-    def compare(batches: Batches) -> Batches:
-        found = links(batches)
-        while some := list(islice(found, _LINKS_PER_BATCH)):
-            yield pa.record_batch(list(np.array(some, np.int64).T), ["node", "other"])
-
-    texts = look_up(tiles, contents, ["node"]).select("tile", "root", "content")
-    ordered = texts.repartition("tile").sortWithinPartitions("tile")
-    return ordered.mapInArrow(compare, "node bigint, other bigint")
-
-
-def _links(roots: Sequence[int], sets: Sequence[np.ndarray], percent: int) -> set[tuple[int, int]]:
-    """Pair each root with the smallest that chains of similar ``sets`` connect it to."""
-    classes, sizes = np.array(roots), np.array([len(own) for own in sets])
-    # A bit says whether a set has an odd number of the shingles that hash to it. Two sets differ
-    # in at least as many shingles as bits, which rules out most pairs and never a similar one.
-    bits = 64 * (int(sizes.mean()) // 24 + 1)
-    odd = (np.bincount(own % bits, minlength=bits) & 1 for own in sets)
-    parities = np.array([np.packbits(own) for own in odd]).view(np.uint64)
-    for one in range(1, len(sets)):
-        rivals = np.flatnonzero(classes[:one] != classes[one])
-        differing = np.bitwise_count(parities[rivals] ^ parities[one]).sum(axis=1, dtype=np.int64)
-        allowed = (sizes[rivals] + sizes[one]) * (100 - percent) // (100 + percent)
-        rivals = rivals[differing <= allowed]
-        while len(rivals):
-            other, rivals = rivals[0], rivals[1:]
-            if _similar(sets[one], sets[other], percent):
-                low, high = sorted(classes[[one, other]])
-                classes[classes == high] = low
-                rivals = rivals[classes[rivals] != low]
-    return {(root, least) for root, least in zip(roots, classes.tolist()) if root != least}
-
-
-def _similar(own: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    united = len(_distinct(np.concatenate([own, other])))
-    return 100 * (len(own) + len(other) - united) >= percent * united
+    circles = look_up(members, leaders, ["bucket"]).select("leader", "node")
+    return circles.where("node <> leader").distinct()
+
+
+def _open_circles(circles: DataFrame, contents: DataFrame, forest: DataFrame) -> DataFrame:
+    """The circles with pairs left to compare, cut into ``blocks``, and each line's ``block``.
+
+    The first ``apart`` blocks hold the stray lines, which are not in their leader's tree.
+    """
+
+    def blocks(chosen: Column) -> Column:
+        size = F.sum(F.when(chosen, F.col("bytes") + _LINE_BYTES))
+        return F.least(F.count_if(chosen), F.ceil(size / _BLOCK_BYTES))
+
+    stray = F.col("root") != F.col("leader_root")
+    weights = contents.select("node", F.octet_length("content").alias("bytes"))
+    lines = find(find(look_up(circles, weights, ["node"]), forest), forest, "leader", "leader_root")
+    totals = lines.groupBy("leader").agg(
+        F.count("*").alias("lines"),
+        F.avg("bytes").alias("mean_bytes"),
+        blocks(stray).alias("apart"),
+        (blocks(stray) + blocks(~stray)).alias("blocks"),
+    )
+    lines = look_up(lines, totals.where("apart > 0 AND lines > 1"), ["leader"])
+    settled = F.expr("apart + pmod(node, blocks - apart)")
+    block = F.when(stray, F.pmod("node", "apart")).otherwise(settled)
+    return lines.withColumn("block", block).drop("bytes", "lines", "leader_root")
+
+
+def _unite_by_blocks(
+    forest: DataFrame, circles: DataFrame, contents: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    """Unite the stray lines of ``circles`` with all their near copies there.
+
+    Each first tries its most promising partner in each tile. Then every remaining chance of a link
+    between different trees is tried. A text travels to the tiles where it has such a chance, once
+    per tile rather than once per pair.
+    """
+
+    def chances(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+        return _only(_tile_pairs(ours, theirs, similarity.percent), F.col("slack") >= 0)
+
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.selectExpr("tile", "explode(array(node, other_node)) AS node")
+
+    def among(rows: DataFrame, chosen: DataFrame, *on: str) -> DataFrame:
+        return look_up(rows, chosen, on, "left_semi")
+
+    tiles = _tiles(stage(_with_parities(circles, contents, similarity), "parities"))
+    pairs = _tile_pairs(tiles, tiles, similarity.percent)
+    best = pairs.groupBy("tile", "node").agg(F.expr("max((slack, other_node)) AS best"))
+    best = stage(best.where("best.slack >= 0").select("tile", "node", "best.other_node"), "best")
+    if best.isEmpty():
+        return forest
+    texts = among(contents, ends(best), "node")
+    forest = unite(forest, _verified(texts, similarity, best.drop("tile")))
+
+    tiles = find(among(tiles, best, "tile"), forest)
+    rest = stage(ends(chances(among(tiles, best, "tile", "node"), tiles)).distinct(), "chances")
+    if rest.isEmpty():
+        return forest
+    tiles = look_up(among(tiles, rest, "tile", "node"), among(contents, rest, "node"), ["node"])
+    tiles = stage(tiles, "tiles")
+    return unite(forest, _links(chances(tiles, tiles), similarity))
+
+
+def _with_parities(
+    circles: DataFrame, contents: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    """Add the ``size`` of each line's set, its ``parities`` in words of 64 bits, and their folds.
+
+    A bit says whether a set has an odd number of the shingles that hash to it. Two sets differ in
+    at least as many shingles as bits, which rules out most pairs and never a similar one.
+    """
+    words = len(_FOLDS) + F.floor(F.col("mean_bytes") / 24)
+    # All lines of a circle get the same filler for each word, so that no word is missing.
+    fillers = F.sequence(F.lit(0), 64 * (words - 1), F.lit(64))
+    own = F.concat(_shingle_set("content", similarity), fillers)
+    # A line is in few circles, and the partitions of this join serve both aggregations.
+    lines = circles.join(contents.hint("merge"), "node").withColumn("tokens", own)
+    tokens = lines.withColumn("token", F.explode_outer("tokens"))
+    word = F.pmod(F.shiftright("token", 6), words).alias("word")
+    filled = tokens.groupBy("node", "leader", word).agg(
+        F.expr("bit_xor(shiftleft(1L, int(token & 63))) AS bits"), F.expr("count(*) - 1 AS size")
+    )
+    folds = (
+        F.expr(f"bit_xor(if(word % {len(_FOLDS)} = {number}, bits, 0)) AS {name}")
+        for number, name in enumerate(_FOLDS)
+    )
+    parities = F.expr("sort_array(collect_list((word, bits))).bits AS parities")
+    sets = filled.groupBy("leader", "node").agg(F.sum("size").alias("size"), parities, *folds)
+    return circles.join(sets, ["leader", "node"])
+
+
+def _tiles(lines: DataFrame) -> DataFrame:
+    """Each block of stray lines has a ``tile`` with every block of its circle, itself included."""
+    facing = F.expr("explode(sequence(0L, if(block < apart, blocks, apart) - 1))")
+    tile = F.xxhash64("leader", F.least("block", "facing"), F.greatest("block", "facing"))
+    return lines.withColumn("facing", facing).withColumn("tile", tile)
+
+
+def _tile_pairs(ours: DataFrame, theirs: DataFrame, percent: int) -> DataFrame:
+    """Pair ``ours`` in the first block of each tile with ``theirs`` in its second block.
+
+    Pairs within a tree, and pairs that the folds rule out, are never made.
+    The partner's columns begin with ``other_``. A pair with negative ``slack`` is not similar.
+    """
+    strays, others = ours.where("block <= facing"), theirs.where("block >= facing")
+    others = others.toDF(*(f"other_{name}" for name in others.columns))
+
+    allowed = f"(size + other_size) * {100 - percent} DIV {100 + percent}"
+    folded = " + ".join(f"bit_count({name} ^ other_{name})" for name in _FOLDS)
+    meet = (
+        "tile = other_tile AND root <> other_root AND (block < other_block OR node < other_node)"
+        f" AND greatest(abs(size - other_size), {folded}) <= {allowed}"
+    )
+    differing = "zip_with(parities, other_parities, (own, other) -> bit_count(own ^ other))"
+    slack = F.expr(f"aggregate({differing}, {allowed}, (rest, bits) -> rest - bits)")
+    return strays.join(others.hint("merge"), F.expr(meet)).withColumn("slack", slack)
 
 
 def _unite_by_prefixes(
     forest: DataFrame, contents: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
     """Unite all near copies among ``contents``, comparing those that share a rare shingle."""
-
-    def shingle(lines: pa.Array) -> dict[str, list]:
-        return {"tokens": list(_shingle_sets(lines, similarity.shingle_chars))}
-
     contents = stage(contents, "unsettled")
     verify = partial(_verified, contents, similarity)
-    sets = annotate(contents.toDF("node", "text"), "tokens array<bigint>", lambda: shingle)
-    sets = stage(with_prefixes(sets, similarity.percent), "line-prefixes")
+    sets = stage(_prefixes(contents, similarity), "line-prefixes")
     return connect(forest, sets.withColumn("holder", F.col("node")), verify)
 
 
+def _prefixes(contents: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line's ``size``, ``prefix`` and ``rooms``, as ``prefix_filter`` defines them."""
+    percent = similarity.percent
+    sets = contents.select("node", _shingle_set("content", similarity).alias("tokens"))
+    tokens = sets.selectExpr("node", "bigint(size(tokens)) AS size", "explode_outer(tokens) token")
+    counts = tokens.groupBy("token").agg(F.count("*").alias("holders"), F.min("size").alias("low"))
+    shared = look_up(tokens, counts.where("holders > 1"), ["token"])
+    # How many shared tokens are left from each place on, in the order of rarity.
+    backwards = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("token"))
+    ranked = shared.withColumn("rest", F.row_number().over(backwards).cast("bigint"))
+    ranked = ranked.withColumn("room", F.expr(f"rest * {100 + percent} DIV {percent} - size"))
+    early = ranked.where(f"100 * rest >= {percent} * size AND room >= low")
+    listed = early.groupBy("node", "size").agg(F.expr("collect_list((token, room)) AS entries"))
+    return listed.selectExpr("node", "size", "entries.token AS prefix", "entries.room AS rooms")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", row_key().alias("key"), F.split("text", "\n").alias("lines"))
     lines = keyed.select("doc_id", "key", F.posexplode_outer("lines").alias("line", "content"))
     return lines.where(F.col("content").rlike(r"\S")).withColumn("node", F.xxhash64("content"))
 
 
+def _use() -> Column:
+    return F.xxhash64("key", "line")
+
+
+def _uses(docs: DataFrame) -> DataFrame:
+    """Each distinct line's number of ``uses`` and, if there are several, a ``chosen`` one."""
+    chosen = F.when(F.count("*") > 1, F.min(_use()))
+    return _lines(docs).groupBy("node").agg(F.count("*").alias("uses"), chosen.alias("chosen"))
+
+
 def _bucket_members(docs: DataFrame, uses: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``bucket`` and ``node``, wherever a band of different lines' signatures is the same.
+    """``bucket``, its number of ``lines`` and each ``node``, wherever different lines share a band.
 
-    Nearly all band hashes are unique, so they travel in arrays rather than in a row each. A batch
-    sends one line per bucket to the bucket's home, however crowded that is. Lines that collide
-    within the batch prove that wherever they go together, so they are spread over other parts.
+    A repeated line is signed at one of its uses, so its copies do not crowd its buckets.
     """
-    total = uses.agg(F.sum("uses")).first()[0] or 0
-    parts = max(total * similarity.bands // _PART_HASHES, shuffle_partitions(docs))
-
-    def addressed(buckets: np.ndarray, nodes: np.ndarray, shift: int) -> pa.RecordBatch:
-        homes = (buckets >> 32) * parts >> 32
-        starts = np.flatnonzero(run_starts(homes))
-        bounds = np.append(starts, len(homes))
-        lists = (pa.ListArray.from_arrays(bounds, own) for own in (buckets, nodes))
-        targets = (homes[starts] + shift) % parts
-        return pa.record_batch([targets, *lists], ["target", "buckets", "nodes"])
-
-    def sign(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            texts, own = batch["text"], batch["node"].to_numpy().repeat(similarity.bands)
-            hashes = [_band_hashes(similarity, texts[part]) for part in slices(texts, _SLICE_BYTES)]
-            buckets, nodes, shared = _by_bucket(np.concatenate(hashes), own)
-            first = run_starts(buckets)
-            yield addressed(buckets[first], nodes[first], 0)
-            yield addressed(buckets[shared], nodes[shared], own[-1] % parts)
-
-    def collide(received: pa.Table) -> pa.Table:
-        flat = (pc.list_flatten(received[name]).to_numpy() for name in ("buckets", "nodes"))
-        buckets, nodes, shared = _by_bucket(*flat)
-        return pa.table({"bucket": buckets[shared], "node": nodes[shared]})
-
-    lines = _lines(docs).select("node", F.make_valid_utf8("content").alias("text"))
-    signed = lines.mapInArrow(sign, "target bigint, buckets array<bigint>, nodes array<bigint>")
-    return signed.groupBy("target").applyInArrow(collide, "bucket bigint, node bigint").distinct()
-
-
-def _by_bucket(buckets: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Both in the order of the buckets, and whether each one's bucket holds different nodes."""
-    order = np.argsort(buckets)
-    buckets, nodes = buckets[order], nodes[order]
-    first = run_starts(buckets)
-    runs = np.cumsum(first)
-    shared = np.zeros(len(runs) + 1, dtype=bool)
-    shared[runs[run_starts(nodes) & ~first]] = True
-    return buckets, nodes, shared[runs]
+    parts = max(uses.count() * similarity.bands // _PART_HASHES, shuffle_partitions(docs))
+    repeated = uses.where("uses > 1").select("node", "chosen")
+    lines = look_up(_lines(docs), broadcast_if_small(repeated, repeated.count()), ["node"], "left")
+    lines = lines.where(F.isnull("chosen") | (F.col("chosen") == _use()))
+    signed = _bands(lines.select("node", F.make_valid_utf8("content").alias("content")), similarity)
+
+    bucket = Window.partitionBy("bucket")
+    counted = signed.repartition(parts, "bucket").select(
+        "bucket",
+        "node",
+        F.count("*").over(bucket).alias("lines"),
+        (F.min("node").over(bucket) < F.max("node").over(bucket)).alias("shared"),
+    )
+    return counted.where("shared").drop("shared").distinct()
+
+
+def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """``node`` and the ``bucket`` of each of its bands.
+
+    The bands start at evenly spaced points of the ring of all hashes, and each takes the
+    ``band_rows`` smallest hashes of the line from there on. So one hash per shingle and one sort
+    serve all bands, where a permutation for each row would pass over the shingles again.
+    """
+    band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band")
+    bands = _rings(lines, similarity).select("*", band, F.lit(0).alias("at"))
+    bands = bands.withColumn("start", F.expr(f"band * {(1 << 32) // similarity.bands}L"))
+    # A binary search for the first hash from the start on, one bit of its place at a time.
+    for step in (1 << bit for bit in reversed(range(29))):
+        further = F.expr(f"if(get(ring, at | {step - 1}) < start, at | {step}, at)")
+        bands = bands.withColumn("at", further)
+    rows = (F.expr(f"get(ring, (at + {row}) % size(ring))") for row in range(similarity.band_rows))
+    return bands.select("node", F.xxhash64("band", *rows).alias("bucket"))
+
+
+def _rings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """``node`` and its ``ring``: the sorted, distinct 32-bit hashes of its shingles.
+
+    On a short ring the bands would overlap and fail together. So the hashes per shingle are
+    doubled until the ring is long enough, which changes no similarity. A line whose largest
+    possible partner needs fewer doublings has a ring for those too.
+    """
+    rows = similarity.band_rows
+    enough = max(3 * similarity.bands * rows // 4, 2 * rows * rows)
+
+    def doublings(size: Column) -> Column:
+        return sum((size * (1 << done) < enough).cast("int") for done in range(enough.bit_length()))
+
+    hashes = _shingle_set("content", similarity, F.crc32).alias("hashes")
+    size = F.size("hashes").cast("bigint")
+    needed = F.sequence(doublings(F.floor(size * 100 / similarity.percent)), doublings(size))
+    sets = lines.select("node", hashes).withColumn("doublings", F.explode(needed))
+    rehashed = "transform(hashes, own -> shiftrightunsigned(xxhash64(own, copy), 32))"
+    doubled = f"flatten(transform(sequence(1, shiftleft(1, doublings)), copy -> {rehashed}))"
+    return sets.selectExpr("node", f"sort_array(if(doublings = 0, hashes, {doubled})) AS ring")
 
 
 def _suspect_lines(docs: DataFrame, uses: DataFrame, members: DataFrame) -> DataFrame:
@@ -298,58 +355,38 @@ def _suspect_lines(docs: DataFrame, uses: DataFrame, members: DataFrame) -> Data
 
 def _verified(contents: DataFrame, similarity: LineSimilarity, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` of different lines whose exact Jaccard similarity is high enough."""
+    pairs = pairs.toDF("node", "other_node").where("node <> other_node").distinct()
+    pairs = look_up(pairs, contents.toDF("other_node", "other_content"), ["other_node"])
+    return _links(look_up(pairs, contents, ["node"]), similarity)
+
+
+def _links(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """``node`` and ``other`` of the ``pairs`` whose two contents are near copies."""
+    sides = (_shingle_set(name, similarity) for name in ("content", "other_content"))
+    sets = pairs.select("node", "other_node", *sides).toDF("node", "other", "ours", "theirs")
+    common = F.size(F.array_intersect("ours", "theirs")).cast("bigint")
+    sizes = F.size("ours").cast("bigint") + F.size("theirs")
+    similar = (100 + similarity.percent) * common >= similarity.percent * sizes
+    return _only(sets, similar).select("node", "other")
+
+
+def _only(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter behind a generator, so that Spark does not push costly work into an earlier join."""
+    return rows.withColumn("holds", F.explode(F.array(condition))).where("holds").drop("holds")
+
+
+def _shingle_set(
+    line: str, similarity: LineSimilarity, hashed: Callable[[Column], Column] = F.xxhash64
+) -> Column:
+    """The distinct hashes of the shingles of the column ``line``."""
+    # In UTF-32 a shingle is cut out without counting the characters before it.
+    encoded = F.encode(F.lower(F.btrim(line, F.lit(" \t\r"))), "UTF-32")
+    width = 4 * similarity.shingle_chars
+
+    def shingles(points: Column) -> Column:
+        last = F.greatest(F.length(points) - width + 1, F.lit(1))
+        starts = F.sequence(F.lit(1), last, F.lit(4))
+        return F.transform(starts, lambda at: hashed(F.substring(points, at, width)))
 
-    @F.arrow_udf("boolean")
-    def similar(*sides: pa.Array) -> pa.Array:
-        sets = zip(*(_shingle_sets(side, similarity.shingle_chars) for side in sides))
-        return pa.array([_similar(*pair, similarity.percent) for pair in sets], pa.bool_())
-
-    pairs = pairs.toDF("node", "other").where("node <> other").distinct()
-    pairs = look_up(pairs, contents.toDF("other", "other_content"), ["other"])
-    pairs = look_up(pairs, contents, ["node"])
-    return pairs.where(similar("content", "other_content")).select("node", "other")
-
-
-def _scrambled(values: np.ndarray) -> np.ndarray:
-    values = values * np.uint64(0x9E3779B97F4A7C15)
-    return values ^ values >> 32
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[run_starts(values)]
-
-
-def _shingles(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all windows of the joined lines, and each line's start and end among them."""
-    # No line holds a line break, so padding with them makes a short line a shingle like no other.
-    texts = [line.strip(" \t\r").lower().ljust(width, "\n") for line in lines.to_pylist()]
-    points = np.frombuffer("".join([*texts, "\n" * width]).encode("utf-32-le"), np.uint32)
-    hashes, covered = points + np.uint64(1), 1
-    while covered < width:
-        step = min(covered, width - covered)
-        hashes, covered = _scrambled(hashes[:-step]) + hashes[step:], covered + step
-    starts = offsets([len(text) for text in texts])
-    return hashes, np.column_stack([starts[:-1], starts[1:] - width + 1])
-
-
-def _shingle_sets(lines: pa.Array, width: int) -> Iterator[np.ndarray]:
-    for part in slices(lines, _SLICE_BYTES):
-        hashes, bounds = _shingles(lines[part], width)
-        yield from (_distinct(hashes[start:end]).view(np.int64) for start, end in bounds.tolist())
-
-
-def _band_hashes(similarity: LineSimilarity, lines: pa.Array) -> np.ndarray:
-    """The bucket of each band, line after line."""
-    hashes, bounds = _shingles(lines, similarity.shingle_chars)
-    hashes, chance = _scrambled(hashes).astype(np.uint32), random.Random(0)
-    permuted, bounds = np.empty_like(hashes), bounds.ravel()
-    minima = np.empty((similarity.bands * similarity.band_rows, len(bounds)), np.uint32)
-    for row in minima:
-        # An odd multiplier permutes the 32-bit hashes.
-        np.multiply(hashes, np.uint32(chance.getrandbits(32) | 1), out=permuted)
-        np.minimum.reduceat(permuted, bounds, out=row)
-    buckets = np.arange(similarity.bands, dtype=np.uint64)[:, None]
-    for row in range(similarity.band_rows):
-        buckets = _scrambled(buckets) + minima[row :: similarity.band_rows, ::2]
-    return buckets.T.ravel().view(np.int64)
+    # Binding the bytes to a variable encodes the line once, rather than once for each shingle.
+    return F.array_distinct(F.transform(F.array(encoded), shingles)[0])

@@ -1,12 +1,13 @@
 """Fuzzy line removal against comparisons of all pairs. The corrupted lines are made up."""
 
 import random
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
-from logtally.llm import line_dedup
+from logtally.llm import frames, line_dedup
 from logtally.llm.line_dedup import LineSimilarity, deduplicate_lines
 from logtally.llm.queries import deduplicated_lines
 from logtally.sources import scratch
@@ -91,6 +92,38 @@ def test_default_bands_find_pairs_at_the_threshold_and_none_below(spark):
     assert linked[1] == 0
 
 
+def test_bands_find_pairs_at_the_threshold_whatever_their_length(spark):
+    chance, lines = random.Random(2), []
+    letters = [chr(point) for point in range(0x4E00, 0x4E40)]
+    sizes = [5, 10, 25, 70, 130, 135, 160, 400] * 250
+    for size in sizes:
+        text = "".join(chance.choices(letters, k=size + WIDTH - 1))
+        lines += [text, text[size // 5 :]]
+    found = kept_ids(spark, lines, LineSimilarity())
+    missed = Counter(size for n, size in enumerate(sizes) if found[2 * n + 1] != 2 * n)
+    assert missed.total() <= 0.01 * len(sizes)
+    assert all(count <= 0.02 * 250 for count in missed.values())
+
+
+@pytest.mark.parametrize(("paired_blocks", "step"), [(0, "line-prefixes"), (64, "parities")])
+def test_no_step_runs_python_on_the_executors(spark, monkeypatch, paired_blocks, step):
+    steps = []
+
+    def materialize(rows, label):
+        steps.append((label, rows))
+        return scratch.materialize(rows, label)
+
+    monkeypatch.setattr(frames, "materialize", materialize)
+    monkeypatch.setattr(line_dedup, "_PAIRED_BLOCKS", paired_blocks)
+    chance = random.Random(3)
+    lines = [corrupt(chance, sentence(0), chance.randint(2, 10)) for _ in range(20)]
+    result = deduplicate_lines(texts_frame(spark, lines))
+    for label, rows in [*steps, ("result", result)]:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("EvalPython|InArrow|InPandas", plan), label
+    assert step in dict(steps)
+
+
 def test_short_lines_match_despite_a_changed_letter_or_a_dropped_word(spark):
     lines = []
     for length in range(50, 121, 5):
