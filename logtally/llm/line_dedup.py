@@ -294,13 +294,11 @@ def _bucket_members(docs: DataFrame, uses: DataFrame, similarity: LineSimilarity
     signed = _bands(lines.select("node", F.make_valid_utf8("content").alias("content")), similarity)
 
     bucket = Window.partitionBy("bucket")
-    counted = signed.repartition(parts, "bucket").select(
-        "bucket",
-        "node",
-        F.count("*").over(bucket).alias("lines"),
-        (F.min("node").over(bucket) < F.max("node").over(bucket)).alias("shared"),
-    )
-    return counted.where("shared").drop("shared").distinct()
+    counted = signed.repartition(parts, "bucket").withColumn("lines", F.count("*").over(bucket))
+    # Nearly every bucket has one row. Only the others need telling from a repeated document's.
+    shared = F.min("node").over(bucket) < F.max("node").over(bucket)
+    members = counted.where("lines > 1").withColumn("shared", shared).where("shared")
+    return members.select("bucket", "node", "lines").distinct()
 
 
 def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -334,7 +332,7 @@ def _rings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     def doublings(size: Column) -> Column:
         return sum((size * (1 << done) < enough).cast("int") for done in range(enough.bit_length()))
 
-    hashes = _shingle_set("content", similarity, F.crc32).alias("hashes")
+    hashes = F.array_distinct(_shingles("content", similarity, F.crc32)).alias("hashes")
     size = F.size("hashes").cast("bigint")
     needed = F.sequence(doublings(F.floor(size * 100 / similarity.percent)), doublings(size))
     sets = lines.select("node", hashes).withColumn("doublings", F.explode(needed))
@@ -362,12 +360,11 @@ def _verified(contents: DataFrame, similarity: LineSimilarity, pairs: DataFrame)
 
 def _links(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``node`` and ``other`` of the ``pairs`` whose two contents are near copies."""
-    sides = (_shingle_set(name, similarity) for name in ("content", "other_content"))
+    sides = (_shingles(name, similarity) for name in ("content", "other_content"))
     sets = pairs.select("node", "other_node", *sides).toDF("node", "other", "ours", "theirs")
     common = F.size(F.array_intersect("ours", "theirs")).cast("bigint")
-    sizes = F.size("ours").cast("bigint") + F.size("theirs")
-    similar = (100 + similarity.percent) * common >= similarity.percent * sizes
-    return _only(sets, similar).select("node", "other")
+    either = F.size(F.array_union("ours", "theirs")).cast("bigint")
+    return _only(sets, 100 * common >= similarity.percent * either).select("node", "other")
 
 
 def _only(rows: DataFrame, condition: Column) -> DataFrame:
@@ -375,12 +372,19 @@ def _only(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("holds", F.explode(F.array(condition))).where("holds").drop("holds")
 
 
-def _shingle_set(
+def _shingle_set(line: str, similarity: LineSimilarity) -> Column:
+    """The distinct hashes of the shingles of the column ``line``."""
+    return F.array_distinct(_shingles(line, similarity))
+
+
+def _shingles(
     line: str, similarity: LineSimilarity, hashed: Callable[[Column], Column] = F.xxhash64
 ) -> Column:
-    """The distinct hashes of the shingles of the column ``line``."""
+    """The hash of each shingle of the column ``line``."""
     # In UTF-32 a shingle is cut out without counting the characters before it.
     encoded = F.encode(F.lower(F.btrim(line, F.lit(" \t\r"))), "UTF-32")
+    # No line is null, but Spark sorts hashes as plain numbers only if their type says so.
+    encoded = F.coalesce(encoded, F.lit(b""))
     width = 4 * similarity.shingle_chars
 
     def shingles(points: Column) -> Column:
@@ -389,4 +393,4 @@ def _shingle_set(
         return F.transform(starts, lambda at: hashed(F.substring(points, at, width)))
 
     # Binding the bytes to a variable encodes the line once, rather than once for each shingle.
-    return F.array_distinct(F.transform(F.array(encoded), shingles)[0])
+    return F.transform(F.array(encoded), shingles)[0]

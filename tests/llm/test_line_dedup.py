@@ -124,6 +124,19 @@ def test_no_step_runs_python_on_the_executors(spark, monkeypatch, paired_blocks,
     assert step in dict(steps)
 
 
+def test_rings_have_the_type_that_spark_sorts_as_plain_numbers(spark):
+    lines = texts_frame(spark, ["short", sentence(0)]).toDF("node", "content")
+    rings = line_dedup._rings(lines, LineSimilarity())
+    assert lines.schema["content"].nullable
+    assert not rings.schema["ring"].dataType.containsNull
+
+
+def test_a_repeated_shingle_counts_once(spark):
+    one, other = sentence(0, 30), sentence(1, 30)
+    lines = [one, one * 5, other * 20, other * 20 + sentence(2, 12)]
+    assert kept_ids(spark, lines, LineSimilarity(bands=12, band_rows=1)) == [0, 0, 2, 3]
+
+
 def test_short_lines_match_despite_a_changed_letter_or_a_dropped_word(spark):
     lines = []
     for length in range(50, 121, 5):
