Count and rank once in cached_requests_reports

Symptom: all_reports counted hosts and URLs three times each over the cached requests, and ranked the counts twice.
Evidence: Spark reuses no shuffle above a cache, so each branch of the ranking ran its own aggregation: on 3.0 million lines, six stages shuffled 103 MB where two need 34 MB.
Fix: all_reports keeps its intermediate results: it caches the daily counts and stores their top levels through the new levels_path of top_ranked. It now returns a checkpointed table, so on a cluster it needs spark.checkpoint.dir.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 889 -> 750 s, shuffle 3.00 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 4.66 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3622 -> 3177 s, shuffle 17.97 -> 13.95 GB, spill 0.21 -> 0.00 GB, read 43.78 -> 27.91 GB, longest task 164 -> 174 s, peak JVM execution memory of a task 436 -> 519 MB; with hot keys, at 1 GB of input CPU 843 -> 871 s, shuffle 3.00 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 4.66 GB, longest task 37 -> 43 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -16,7 +16,7 @@ from logtally.operators.ranking import check_top, count_hits, daily_hits, report
 from logtally.sinks.reports import print_figures, print_report, read_csv_report, write_csv_report
 from logtally.sources.filesystem import join_path
 from logtally.sources.logs import read_logs
-from logtally.sources.scratch import cached, checkpoint
+from logtally.sources.scratch import cached, checkpoint, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -96,14 +96,20 @@ def cached_requests(spark: SparkSession, log_folder: str) -> Iterator[DataFrame]
 
 
 def all_reports(requests: DataFrame, k: int) -> DataFrame:
-    """Every kind of report in one table: ``report``, ``date``, ``name`` and ``hits``."""
+    """Every kind of report in one table: ``report``, ``date``, ``name`` and ``hits``.
+
+    The table is computed now and kept in the shared folder, so it outlasts cached ``requests``.
+    """
     counts = [
         daily_hits(requests, key).select(
             F.lit(kind).alias("report"), "date", F.col(key).alias("name"), "hits"
         )
         for kind, key in REPORT_KEYS.items()
     ]
-    return top_rows(reduce(DataFrame.unionByName, counts), ["report", "date"], k)
+    levels_path = scratch_folder(requests.sparkSession, "levels")
+    # Spark shares no shuffle above cached requests, so each step of the ranking would count anew.
+    with cached(reduce(DataFrame.unionByName, counts)) as hits:
+        return checkpoint(top_rows(hits, ["report", "date"], k, levels_path=levels_path))
 
 
 def _tally(lines: DataFrame, key: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators.columns import computed_once
 from logtally.operators.joins import look_up
+from logtally.sources.scratch import save_table
 
 # Groups share this many floors, which bounds what every task is sent however many groups there are.
 _FLOORS = 4096
@@ -47,16 +48,27 @@ def dense_ranked(rows: DataFrame, within: Sequence[str], by: str = "hits") -> Da
     return look_up(rows, _ranked_levels(rows, within, by), [*within, by])
 
 
-def top_ranked(rows: DataFrame, within: Sequence[str], k: int, by: str = "hits") -> DataFrame:
-    """The rows of ``dense_ranked`` with a rank of ``k`` or better."""
+def top_ranked(
+    rows: DataFrame, within: Sequence[str], k: int, by: str = "hits", levels_path: str | None = None
+) -> DataFrame:
+    """The rows of ``dense_ranked`` with a rank of ``k`` or better.
+
+    Each group's ``k`` highest values, its levels, serve both a filter and a join. Spark shares
+    their shuffles between the two, except above a cache. For cached ``rows``, name a new folder as
+    ``levels_path``: the levels are then computed now, once, and stored there for the result to use.
+    """
     check_top(k)
     levels = _ranked_levels(rows, within, by).where(F.col("rank") <= k)
+    if levels_path:
+        levels = save_table(levels, levels_path)
     return look_up(rows.where(_may_reach(levels, within, by)), levels, [*within, by])
 
 
-def top_rows(rows: DataFrame, within: Sequence[str], k: int, by: str = "hits") -> DataFrame:
+def top_rows(
+    rows: DataFrame, within: Sequence[str], k: int, by: str = "hits", levels_path: str | None = None
+) -> DataFrame:
     """``top_ranked`` without the rank column."""
-    return top_ranked(rows, within, k, by).drop("rank")
+    return top_ranked(rows, within, k, by, levels_path).drop("rank")
 
 
 def report_order(key: str) -> list[Column]:

@@ -12,6 +12,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -118,6 +119,16 @@ def final_plan(result):
     return re.sub(r"(?m)^(.*)\+- == Initial Plan ==\n(?:\1 .*\n)*", "", text.getvalue())
 
 
+def metered(rows, reads):
+    """``rows``, adding 1 to the accumulator ``reads`` whenever one of them is read."""
+
+    def note_read():
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(note_read, "boolean").asNondeterministic()())
+
+
 @contextmanager
 def failing_after(owner, method):
     """Expect the block to fail because ``method`` did its work and then raised, as in a crash."""

@@ -15,7 +15,18 @@ from logtally.jobs.daily_report import all_reports
 from logtally.jobs.delivery import deliver_logs
 from logtally.sinks.reports import read_csv_report, write_csv_report
 from logtally.sources import logs
-from tests.support import bag, day, frame, line, rows_of, write_log
+from logtally.sources.scratch import cached
+from tests.support import (
+    bag,
+    day,
+    frame,
+    line,
+    metered,
+    request,
+    requests_frame,
+    rows_of,
+    write_log,
+)
 
 UNDATED = line("u.example", time="30/Feb/2024:00:00:00 -0500")
 
@@ -168,6 +179,26 @@ def test_cached_requests_answer_without_the_files(spark, folder):
     assert not requests.is_cached
 
 
+def test_cached_requests_are_counted_once_per_report(spark):
+    reads = spark.sparkContext.accumulator(0)
+    with cached(requests_frame(spark, [request(f"h{n}.example") for n in range(10)])) as requests:
+        assert len(all_reports(metered(requests, reads), 3).collect()) == 11
+    assert reads.value == 2 * 10
+
+
+def test_all_reports_keep_null_keys_repeats_and_ties(spark):
+    rows = [request(None, None, None)] * 2 + [request("", None, "")] * 2 + [request("x", None, "x")]
+    rows += [request("same", 0, "same")]
+    assert bag(all_reports(requests_frame(spark, rows), 1)) == bag(
+        [
+            (kind, *leader)
+            for kind in ("hosts", "urls")
+            for leader in [(None, None, 2), (None, "", 2), (day(0), "same", 1)]
+        ]
+    )
+    assert all_reports(requests_frame(spark, []), 1).collect() == []
+
+
 def test_delivery_copies_only_new_names(spark, folder, tmp_path):
     sources = [tmp_path / "outbox" / name for name in ("a.gz", "né w%.gz")]
     for source in sources:

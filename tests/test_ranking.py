@@ -3,8 +3,8 @@
 import pytest
 
 from logtally import top_hosts, top_urls
-from logtally.operators.ranking import daily_hits, dense_ranked
-from tests.support import day, request, requests_frame, rows_of
+from logtally.operators.ranking import daily_hits, dense_ranked, top_ranked
+from tests.support import bag, day, final_plan, request, requests_frame, rows_of
 
 
 def with_counts(counts, days=0):
@@ -52,6 +52,17 @@ def test_ranks_leave_no_gap(spark):
     assert [row.rank for row in ranks.collect()] == [1, 1, 2, 3]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_stored_levels_give_the_same_ranks(spark, settings, tmp_path, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    year_one = 1 - day(0).toordinal()
+    rows = with_counts([4, 4, 2, 1]) + with_counts([1, 2, 3], None) + with_counts([1], year_one)
+    counts = daily_hits(requests_frame(spark, rows), "host")
+    ranked = top_ranked(counts, ["date"], 2, levels_path=str(tmp_path / "levels"))
+    assert bag(ranked) == bag(top_ranked(counts, ["date"], 2))
+    assert "Window" not in final_plan(ranked)
+
+
 def test_spellings_and_failures_all_count(spark):
     rows = [request(endpoint=endpoint, status=500) for endpoint in ("/a", "/A", "/a/", "/a?x=1")]
     assert top_urls(requests_frame(spark, rows), 1).count() == 4
