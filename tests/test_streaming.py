@@ -12,6 +12,7 @@ from logtally.jobs.delivery import deliver_logs
 from logtally.sinks.tables import BatchTable, PartitionedTable
 from logtally.sources.logs import stream_logs
 from logtally.sources.streams import stream_log_fields, stream_log_lines
+from logtally.streaming import leaders
 from logtally.streaming.alerts import ErrorAlerts, ScannerAlerts
 from logtally.streaming.ingest import CleanRequests, LateRequests
 from logtally.streaming.leaders import DeduplicatedHits, TopHosts, TrendingUrls
@@ -25,6 +26,7 @@ from tests.support import (
     failing_after,
     fields,
     line,
+    metered,
     request,
     requests_frame,
     write_log,
@@ -142,6 +144,28 @@ def test_trends_add_up_across_batches_and_a_crash(feed):
     )
 
 
+def test_window_totals_are_read_once_for_levels_and_once_for_leaders(spark, feed, monkeypatch):
+    reads, top_ranked = spark.sparkContext.accumulator(0), leaders.top_ranked
+
+    def metered_ranking(totals, *args, **options):
+        return top_ranked(metered(totals, reads), *args, **options)
+
+    monkeypatch.setattr(leaders, "top_ranked", metered_ranking)
+    assert len(feed(TrendingUrls).fields([fields()])) == 4
+    assert reads.value == 2 * 4
+
+
+def test_trends_of_odd_rows_survive_a_crash_while_ranking(feed, tmp_path):
+    stream = feed(TrendingUrls, k=1)
+    incomplete = [fields(endpoint=None), fields(endpoint=""), fields(host=None), (None,) * 7]
+    with failing_after(leaders, "top_ranked"):
+        stream.fields(incomplete * 3 + [fields(endpoint=f"/{name}") for name in "aabbc"])
+    assert stream.fields([]) == bag(
+        [(at(start), name, 2) for start in (-2700, -1800, -900, 0) for name in ("/a", "/b")]
+    )
+    assert sorted(os.listdir(tmp_path / "job")) == ["checkpoint", "leaders", "slots"]
+
+
 def test_requests_are_routed_by_their_own_delay(feed, tmp_path):
     stream = feed(LateRequests)
     stream.lines([line(), line(seconds=5 * DAY)], arrived=3 * DAY - 1)
