@@ -48,6 +48,7 @@ def run_report(
 
     The logs are read once: a single aggregation counts the hits of the lines that are kept and
     the missing fields of those that are not. What cleaning cost is shown on standard error.
+    Each day's top counts are found once too, and kept in the session's shared folder.
 
     Args:
         spark: The session to run in.
@@ -70,11 +71,12 @@ def run_report(
     if output not in OUTPUTS:
         raise ValueError(f"The output must be one of {list(OUTPUTS)}, not {output!r}")
 
-    key = REPORT_KEYS[kind]
+    key, levels_path = REPORT_KEYS[kind], scratch_folder(spark, "levels")
     with cached(_tally(read_logs(spark, log_folder, spread), key)) as tally:
         cleaning = summarize_counts(tally, F.col("hits"))
         print_figures(cleaning)
-        leaders = top_rows(tally.where("missing = ''").drop("missing"), ["date"], k)
+        hits = tally.where("missing = ''").drop("missing")
+        leaders = top_rows(hits, ["date"], k, levels_path=levels_path)
         if output == "console":
             report = checkpoint(leaders.orderBy(report_order(key)))
             print_report(report)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logtally import cached_requests, read_logs, run_report
 from logtally.__main__ import main
-from logtally.jobs import delivery
+from logtally.jobs import daily_report, delivery
 from logtally.jobs.daily_report import all_reports
 from logtally.jobs.delivery import deliver_logs
 from logtally.sinks.reports import read_csv_report, write_csv_report
@@ -156,6 +156,26 @@ def test_a_second_run_replaces_the_report(spark, folder):
     assert bag(report) == bag([(None, "u.example", 1), (day(0), "b.example", 4)])
 
 
+def test_counts_are_read_once_for_levels_and_once_for_leaders(spark, folder, monkeypatch):
+    reads, top_rows = spark.sparkContext.accumulator(0), daily_report.top_rows
+
+    def metered_ranking(counts, *args, **options):
+        return top_rows(metered(counts, reads), *args, **options)
+
+    monkeypatch.setattr(daily_report, "top_rows", metered_ranking)
+    report = run_report(spark, folder, "urls", 3, "csv").report
+    assert rows_of(report) == [(None, "/", 1), (day(0), "/", 4)]
+    assert reads.value == 2 * 2
+
+
+def test_logs_without_a_request_give_an_empty_report(spark, tmp_path):
+    write_log(tmp_path / "a.gz", ["", "junk", line("localhost")])
+    run = run_report(spark, tmp_path, "urls", 3, "csv")
+    assert run.report.collect() == [] and run.cleaning.rows_dropped == 3
+    (part,) = (tmp_path / "top3urlsperday.csv").glob("*.csv")
+    assert part.read_text() == "date,endpoint,hits\n"
+
+
 def test_a_report_replaces_nothing_but_a_report(spark, folder):
     for path in (folder, folder / "a.gz"):
         with pytest.raises(FileExistsError):
